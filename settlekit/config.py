@@ -20,11 +20,22 @@ class Run:
     user: str
     run_ts: dt.datetime
     partners: tuple[str, ...] | None = None
+    also: tuple[dt.date, ...] = ()
 
     @property
     def scoped(self) -> bool:
         return self.partners is not None
 
+    @property
+    def cutoffs(self) -> tuple[dt.date, ...]:
+        """The cutoffs this run settles: its own plus ``also`` (several periods'
+        lines can be built in one pass when they do not depend on each other)."""
+        return tuple(sorted({self.cutoff, *self.also}))
+
+    def for_cutoffs(self, cutoffs) -> "Run":
+        cs = sorted(set(cutoffs))
+        return replace(self, cutoff=cs[0], also=tuple(cs[1:]))
+
     def with_cutoff(self, cutoff: dt.date) -> "Run":
         return replace(self, cutoff=cutoff)
 

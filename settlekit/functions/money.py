@@ -13,8 +13,16 @@ from pyspark.sql import functions as F
 
 from settlekit.schemas import FRACTION, MONEY
 
-ONE_PERCENT = F.lit(0.01).cast("decimal(3,2)")
-ZERO = F.lit(0).cast(MONEY)
+
+
+def one_percent() -> Column:
+    """The decimal literal 0.01."""
+    return F.lit(0.01).cast("decimal(3,2)")
+
+
+def zero() -> Column:
+    """Zero as money."""
+    return F.lit(0).cast(MONEY)
 
 
 def money(c: Column) -> Column:
@@ -27,7 +35,7 @@ def fraction(c: Column) -> Column:
 
 def z(c: Column) -> Column:
     """The value, or 0 when NULL."""
-    return F.coalesce(c, ZERO)
+    return F.coalesce(c, zero())
 
 
 def whole(c: Column) -> Column:
@@ -41,4 +49,4 @@ def percent_of(base: Column, percent: Column) -> Column:
     Both operands are narrowed to ``decimal(18,2)`` first so that the product
     keeps every digit instead of being cut to six places.
     """
-    return base.cast("decimal(18,2)") * percent.cast("decimal(18,2)") * ONE_PERCENT
+    return base.cast("decimal(18,2)") * percent.cast("decimal(18,2)") * one_percent()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from settlekit.config import Run
 from settlekit.functions.holds import hold_active_at
-from settlekit.functions.money import ONE_PERCENT, fraction, money, percent_of, whole, z
+from settlekit.functions.periods import cutoff_array, in_periods
+from settlekit.functions.money import one_percent, fraction, money, percent_of, whole, z
 from settlekit.operators.scope import scope_filter
 
 INCOME_TYPE_HOLD = "02"  # holds one income type of the partner
@@ -25,9 +26,14 @@ HOLD_COLUMNS = [
 
 
 def active_holds(holds: DataFrame, run: Run) -> DataFrame:
-    """Partner-level hold rules (both holding types) in force at the cutoff."""
-    active = holds.where(hold_active_at(F.lit(run.cutoff)))
-    return scope_filter(active, run).select(*HOLD_COLUMNS)
+    """Partner-level hold rules (both holding types) in force at the cutoff.
+
+    ``pay_date`` is the cutoff; a run over several cutoffs gets one row per
+    hold and cutoff at which it is in force (the run's cutoffs are a small
+    literal array, so no join against a calendar is needed).
+    """
+    periods = F.filter(cutoff_array(run), lambda d: hold_active_at(d))
+    return scope_filter(holds, run).select(*HOLD_COLUMNS, F.explode(periods).alias("pay_date"))
 
 
 def hold_base(lines: Sequence[DataFrame]) -> DataFrame:
@@ -35,9 +41,9 @@ def hold_base(lines: Sequence[DataFrame]) -> DataFrame:
     and adjustment lines across channels: the base of percent holds."""
     stacked = None
     for part in lines:
-        p = part.select("partner_code", "type_code", "amount")
+        p = part.select("pay_date", "partner_code", "type_code", "amount")
         stacked = p if stacked is None else stacked.unionByName(p)
-    return stacked.groupBy("partner_code", "type_code").agg(
+    return stacked.groupBy("pay_date", "partner_code", "type_code").agg(
         money(F.sum("amount")).alias("total_amount")
     )
 
@@ -50,12 +56,12 @@ def component_hold_lines(active: DataFrame, base: DataFrame, run: Run) -> DataFr
     the same type each use the whole base.
     """
     holds = active.where(F.col("holding_type") == INCOME_TYPE_HOLD)
-    joined = holds.join(base, ["partner_code", "type_code"], "left")
+    joined = holds.join(base, ["pay_date", "partner_code", "type_code"], "left")
     base_amount = z(F.col("total_amount"))
     held = F.when(F.col("value_type") == FIXED_AMOUNT, F.col("hold_value")).otherwise(
         F.when(base_amount > 0, whole(percent_of(base_amount, F.col("hold_value")))).otherwise(F.lit(0))
     )
-    d = F.lit(run.cutoff)
+    d = F.col("pay_date")
     return joined.select(
         F.col("id").alias("ref_id"),
         d.alias("cutoff_date"), d.alias("calculate_date"), d.alias("pay_date"),
@@ -74,12 +80,12 @@ def release_lines(
     Income-type releases carry the hold's type (``RELEASE_COMP``); payout-hold
     releases are untyped (``RELEASE_PARTNER``).
     """
-    rel = scope_filter(releases.where(F.col("cutoff_date") == F.lit(run.cutoff)), run)
+    rel = scope_filter(releases.where(in_periods(F.col("cutoff_date"), run)), run)
     h = holds.where(
         (F.col("holding_type") == holding_type) & F.col("agent_code").isNull()
     ).select(F.col("id").alias("hold_ref_id"), F.col("type_code").alias("hold_type_code"))
     joined = rel.join(h, "hold_ref_id", "inner")
-    d = F.lit(run.cutoff)
+    d = F.col("cutoff_date")
     income = holding_type == INCOME_TYPE_HOLD
     return joined.select(
         F.col("id").alias("ref_id"),
@@ -102,15 +108,15 @@ def partner_hold_lines(active: DataFrame, summary: DataFrame, partners: DataFram
         partners.select(F.col("code").alias("partner_code")), "partner_code", "left_semi"
     )
     s = summary.select(
-        "partner_code", "channel",
+        "pay_date", "partner_code", "channel",
         F.col("partner_name").alias("summary_partner_name"),
         (F.col("taxable_income_m") - z(F.col("tax_m"))).alias("after_tax"),
     )
-    joined = holds.join(s, ["partner_code", "channel"], "inner")
+    joined = holds.join(s, ["pay_date", "partner_code", "channel"], "inner")
     held = F.when(F.col("value_type") == FIXED_AMOUNT, F.col("hold_value")).otherwise(
         F.when(F.col("after_tax") > 0, whole(percent_of(F.col("after_tax"), F.col("hold_value")))).otherwise(F.lit(0))
     )
-    d = F.lit(run.cutoff)
+    d = F.col("pay_date")
     return joined.select(
         F.col("id").alias("ref_id"),
         d.alias("cutoff_date"), d.alias("calculate_date"), d.alias("pay_date"),
@@ -118,7 +124,7 @@ def partner_hold_lines(active: DataFrame, summary: DataFrame, partners: DataFram
         F.col("summary_partner_name").alias("partner_name"),
         F.lit(None).cast("string").alias("type_code"),
         money(held).alias("amount"),
-        F.when(F.col("value_type") == PERCENT, fraction(F.col("hold_value") * ONE_PERCENT)).alias("percentage"),
+        F.when(F.col("value_type") == PERCENT, fraction(F.col("hold_value") * one_percent())).alias("percentage"),
         F.lit("HOLD_PARTNER").alias("data_type"),
     )
 

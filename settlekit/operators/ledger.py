@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.functions.buckets import TAXABLE
-from settlekit.functions.money import ONE_PERCENT, fraction, money, whole
+from settlekit.functions.periods import in_periods
+from settlekit.functions.money import one_percent, fraction, money, whole
 from settlekit.operators.scope import in_scope, scope_filter
 from settlekit.schemas import LEDGER_SCHEMA, MONEY
 from settlekit.sources.inputs import distinct_items, payable_bonus_results
@@ -26,17 +27,13 @@ ADJUSTMENT_REFERENCES = [f"l{i}" for i in range(1, 11)] + [
 ]
 
 
-def _d(run: Run):
-    return F.lit(run.cutoff)
-
-
 def bonus_lines(bonus_results: DataFrame, schemes: DataFrame, run: Run) -> DataFrame:
     """One line per scheme result paid at the cutoff that belongs to a partner scheme.
 
     Results are matched to schemes on code, channel and partner; result type is
     not looked at.  The value is rounded to cents, then to whole units.
     """
-    results = payable_bonus_results(bonus_results).where(F.col("calculate_date") == _d(run))
+    results = payable_bonus_results(bonus_results).where(in_periods(F.col("calculate_date"), run))
     results = scope_filter(results, run)
     partner_schemes = scope_filter(schemes.where(F.col("cnb_type") == PARTNER_SCHEME), run).select(
         F.col("code").alias("result_code"), "channel", "partner_code",
@@ -45,8 +42,8 @@ def bonus_lines(bonus_results: DataFrame, schemes: DataFrame, run: Run) -> DataF
     joined = results.join(partner_schemes, ["result_code", "channel", "partner_code"], "inner")
     return joined.select(
         "cutoff_date",
-        _d(run).alias("calculate_date"),
-        _d(run).alias("pay_date"),
+        "calculate_date",
+        F.col("calculate_date").alias("pay_date"),
         "channel",
         F.col("scheme_channel_name").alias("channel_name"),
         "partner_code",
@@ -65,8 +62,9 @@ def commission_eligibility(
     s = scope_filter(schemes.where(F.col("cnb_type") == PARTNER_SCHEME), run).select(
         F.col("code").alias("scheme_code"), "partner_code", "channel_name", "bonus_type"
     )
-    c = scope_filter(scheme_calendar.where(F.col("cutoff_date") == _d(run)), run).select(
+    c = scope_filter(scheme_calendar.where(in_periods(F.col("cutoff_date"), run)), run).select(
         F.col("cnb_code").alias("scheme_code"),
+        F.col("cutoff_date").alias("pay_date"),
         F.col("partner_code").alias("calendar_partner"),
         F.col("channel").alias("calendar_channel"),
     )
@@ -76,7 +74,7 @@ def commission_eligibility(
     return (
         s.join(c, "scheme_code", "inner")
         .join(g, ["bonus_type", "calendar_channel"], "inner")
-        .select("partner_code", "channel_name", "scheme_code", "calendar_partner", "calendar_channel")
+        .select("partner_code", "channel_name", "scheme_code", "calendar_partner", "calendar_channel", "pay_date")
     )
 
 
@@ -90,7 +88,7 @@ def commission_type():
 
 def commission_classify(commissions: DataFrame, run: Run) -> DataFrame:
     """Commission items paid at the cutoff, one per id, with their commission type."""
-    paid = scope_filter(commissions.where(F.col("pay_date") == _d(run)), run)
+    paid = scope_filter(commissions.where(in_periods(F.col("pay_date"), run)), run)
     return distinct_items(paid).select(
         "id", "partner_code", "channel", "cutoff_date", "pay_date", "frequency",
         "component_year", "com_amount", commission_type().alias("com_type"),
@@ -109,21 +107,21 @@ def commission_lines(
     carrying the least channel name.
     """
     if policy.dedupe_commission:
-        matches = eligibility.groupBy("partner_code").agg(
+        matches = eligibility.groupBy("pay_date", "partner_code").agg(
             F.min("channel_name").alias("channel_name"), F.lit(1).cast("bigint").alias("matches")
         )
     else:
-        matches = eligibility.groupBy("partner_code", "channel_name").agg(
+        matches = eligibility.groupBy("pay_date", "partner_code", "channel_name").agg(
             F.count(F.lit(1)).alias("matches")
         )
-    sums = classified.groupBy("cutoff_date", "channel", "partner_code", "com_type").agg(
+    sums = classified.groupBy("pay_date", "cutoff_date", "channel", "partner_code", "com_type").agg(
         F.sum("com_amount").alias("amount")
     )
-    lines = sums.join(matches, "partner_code", "inner")
+    lines = sums.join(matches, ["pay_date", "partner_code"], "inner")
     return lines.select(
         "cutoff_date",
         F.col("cutoff_date").alias("calculate_date"),
-        _d(run).alias("pay_date"),
+        "pay_date",
         "channel",
         "channel_name",
         "partner_code",
@@ -143,7 +141,7 @@ def adhoc_lines(
     also books agents' entries to the partner, while a scoped run leaves them
     out; ``exclude_agent_adhoc`` leaves them out always.
     """
-    rows = adjustments.where(F.col("cutoff_date") == _d(run))
+    rows = adjustments.where(in_periods(F.col("cutoff_date"), run))
     scope = in_scope(run, F.col("partner_code"))
     if scope is not None:
         rows = rows.where(scope & F.col("agent_code").isNull())
@@ -153,9 +151,9 @@ def adhoc_lines(
     joined = rows.join(names, "partner_code", "left")
     return joined.select(
         F.col("id").alias("ref_id"),
-        _d(run).alias("cutoff_date"),
-        _d(run).alias("calculate_date"),
-        _d(run).alias("pay_date"),
+        "cutoff_date",
+        F.col("cutoff_date").alias("calculate_date"),
+        F.col("cutoff_date").alias("pay_date"),
         "channel", "channel_name", "partner_code", "partner_name", "type_code", "type_group",
         "amount",
         F.lit("ADHOC").alias("data_type"),
@@ -231,7 +229,7 @@ def line_tax(enriched: DataFrame) -> DataFrame:
     flagged exactly ``'Taxable'`` and 0 otherwise.  Both use the pre-update
     values, so the rate is scaled once.
     """
-    rate = fraction(F.coalesce(F.col("tax_rate").cast("decimal(12,6)"), F.col(MAPPED_RATE).cast("decimal(12,6)")) * ONE_PERCENT)
+    rate = fraction(F.coalesce(F.col("tax_rate").cast("decimal(12,6)"), F.col(MAPPED_RATE).cast("decimal(12,6)")) * one_percent())
     applied = F.when(F.col("tax_nontax") == TAXABLE, rate).otherwise(F.lit(0).cast("decimal(12,6)"))
     out = enriched.withColumns({
         "tax_rate": rate,

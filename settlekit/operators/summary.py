@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.functions.buckets import BUCKET_RULES, bucket_amount, taxable_income_amount
-from settlekit.functions.money import ZERO, money, z
+from settlekit.functions.periods import cutoff_array
+from settlekit.functions.money import zero, money, z
 from settlekit.operators.scope import scope_filter
 from settlekit.schemas import BUCKETS, MONEY, SUMMARY_SCHEMA
 
@@ -19,20 +20,26 @@ _SUMMED = [*BUCKETS, "taxable_income_m"]
 
 
 def previous_cutoff(cutoff_calendar: DataFrame, run: Run) -> DataFrame:
-    """Each partner's latest settlement cutoff strictly before the run's cutoff."""
-    rows = cutoff_calendar.where(
-        (F.col("cutoff_type") == SETTLEMENT_CUTOFF) & (F.col("cutoff_date") < F.lit(run.cutoff))
-    )
-    return scope_filter(rows, run).groupBy("partner_code").agg(
-        F.max("cutoff_date").alias("prev_cutoff_date")
+    """Each partner's latest settlement cutoff strictly before the run's cutoff.
+
+    ``pay_date`` is the cutoff being settled; a run over several cutoffs gets
+    one row per partner and cutoff (each calendar row is matched to the run's
+    later cutoffs through a small literal array, not a join).
+    """
+    rows = scope_filter(cutoff_calendar.where(F.col("cutoff_type") == SETTLEMENT_CUTOFF), run)
+    later = F.filter(cutoff_array(run), lambda d: d > F.col("cutoff_date"))
+    return (
+        rows.select("partner_code", "cutoff_date", F.explode(later).alias("pay_date"))
+        .groupBy("partner_code", "pay_date")
+        .agg(F.max("cutoff_date").alias("prev_cutoff_date"))
     )
 
 
-def year_to_date_resets(run: Run, policy: Policy):
-    """Whether the opening's year-to-date values are cleared."""
+def year_to_date_resets(policy: Policy):
+    """Whether an opening's year-to-date values are cleared for the period it opens."""
     if policy.ytd_by_year:
-        return F.year(F.col("pay_date")) != F.lit(run.cutoff.year)
-    return F.lit(run.cutoff.month == 1)
+        return F.year(F.col("pay_date")) != F.year(F.col("period"))
+    return F.month(F.col("period")) == 1
 
 
 def opening_balances(
@@ -42,15 +49,19 @@ def opening_balances(
 
     Year-to-date income and tax are zeroed at a January cutoff as written, or
     when the previous cutoff lies in another year with ``ytd_by_year``.
+    ``pay_date`` is the stored row's date and ``period`` the cutoff it opens.
     """
-    prev = previous.select("partner_code", F.col("prev_cutoff_date").alias("pay_date"))
+    prev = previous.select(
+        "partner_code", F.col("pay_date").alias("period"), F.col("prev_cutoff_date").alias("pay_date")
+    )
     rows = history.join(prev, ["partner_code", "pay_date"], "inner")
-    reset = year_to_date_resets(run, policy)
+    reset = year_to_date_resets(policy)
     return rows.select(
         "partner_code", "channel", "pay_date", "ending_balance", "payment_bank_transfer",
         "hold_payment_y",
-        F.when(reset, ZERO).otherwise(F.col("taxable_income_y")).cast(MONEY).alias("taxable_income_y"),
-        F.when(reset, ZERO).otherwise(F.col("tax_y")).cast(MONEY).alias("tax_y"),
+        F.when(reset, zero()).otherwise(F.col("taxable_income_y")).cast(MONEY).alias("taxable_income_y"),
+        F.when(reset, zero()).otherwise(F.col("tax_y")).cast(MONEY).alias("tax_y"),
+        "period",
     )
 
 
@@ -85,23 +96,23 @@ def period_summary(
     if policy.carry_dormant:
         raise ValueError("carry_dormant needs carry_by_channel")
     sums = bucketed.groupBy(*AS_WRITTEN_KEY).agg(*[F.sum(c).alias(c) for c in _SUMMED])
-    carried = opening.groupBy("partner_code").agg(
+    carried = opening.groupBy(F.col("period").alias("pay_date"), "partner_code").agg(
         F.count(F.lit(1)).alias("openings"),
         *[F.max(c).alias(f"o_{c}") for c in OPENING_VALUES],
     )
-    joined = sums.join(carried, "partner_code", "left")
+    joined = sums.join(carried, ["pay_date", "partner_code"], "left")
     k = F.coalesce(F.col("openings"), F.lit(1)).cast("decimal(18,0)")
     taxable_m = money(z(F.col("taxable_income_m") * k))
     return joined.select(
         *AS_WRITTEN_KEY,
-        F.lit(run.cutoff).alias("cutoff_date"),
+        F.col("pay_date").alias("cutoff_date"),
         money(z(F.col("o_ending_balance"))).alias("balance_forward"),
         money(-z(F.col("o_payment_bank_transfer"))).alias("paid"),
         *[money(F.col(b) * k).alias(b) for b in BUCKETS],
         taxable_m.alias("taxable_income_m"),
         money(taxable_m + z(F.col("o_taxable_income_y"))).alias("taxable_income_y"),
-        ZERO.alias("tax_m"),
-        ZERO.alias("tax_y"),
+        zero().alias("tax_m"),
+        zero().alias("tax_y"),
         money(z(F.col("o_hold_payment_y"))).alias("hold_payment_y"),
     )
 
@@ -113,28 +124,28 @@ def _summary_by_channel(bucketed: DataFrame, opening: DataFrame, run: Run, polic
         *[F.sum(c).alias(c) for c in _SUMMED],
         F.lit(True).alias("has_lines"),
     )
-    carried = opening.groupBy("partner_code", "channel").agg(
+    carried = opening.groupBy(F.col("period").alias("pay_date"), "partner_code", "channel").agg(
         *[F.sum(c).alias(f"o_{c}") for c in OPENING_VALUES],
     )
     how = "full_outer" if policy.carry_dormant else "left"
-    joined = sums.join(carried, ["partner_code", "channel"], how)
+    joined = sums.join(carried, ["pay_date", "partner_code", "channel"], how)
     has_lines = F.col("has_lines").isNotNull()
     taxable_m = money(z(F.col("taxable_income_m")))
 
     def bucket(b: str):
-        return money(F.when(has_lines, F.col(b)).otherwise(ZERO))
+        return money(F.when(has_lines, F.col(b)).otherwise(zero()))
 
     return joined.select(
-        F.coalesce(F.col("pay_date"), F.lit(run.cutoff)).alias("pay_date"),
+        "pay_date",
         "channel", "channel_name", "partner_code", "partner_name",
-        F.lit(run.cutoff).alias("cutoff_date"),
+        F.col("pay_date").alias("cutoff_date"),
         money(z(F.col("o_ending_balance"))).alias("balance_forward"),
         money(-z(F.col("o_payment_bank_transfer"))).alias("paid"),
         *[bucket(b).alias(b) for b in BUCKETS],
         taxable_m.alias("taxable_income_m"),
         money(taxable_m + z(F.col("o_taxable_income_y"))).alias("taxable_income_y"),
-        ZERO.alias("tax_m"),
-        ZERO.alias("tax_y"),
+        zero().alias("tax_m"),
+        zero().alias("tax_y"),
         money(z(F.col("o_hold_payment_y"))).alias("hold_payment_y"),
     )
 
@@ -169,8 +180,8 @@ def payout_and_debt(summary: DataFrame) -> DataFrame:
         s = s.withColumn("tax_hold_y", F.lit(None).cast(MONEY))
     free = z(F.col("ending_balance")) - z(F.col("tax_hold_y")) - z(F.col("hold_payment_y"))
     return s.withColumns({
-        "payment_bank_transfer": money(F.greatest(free, ZERO)),
-        "debt_m": money(F.when(F.col("ending_balance") < 0, F.col("ending_balance")).otherwise(ZERO)),
+        "payment_bank_transfer": money(F.greatest(free, zero())),
+        "debt_m": money(F.when(F.col("ending_balance") < 0, F.col("ending_balance")).otherwise(zero())),
     })
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.functions.holds import hold_active_at
-from settlekit.functions.money import ZERO, money
+from settlekit.functions.money import zero, money
 from settlekit.operators.holds import INCOME_TYPE_HOLD
 from settlekit.operators.keys import DuplicateLookupKey, key_violations
 from settlekit.operators.ledger import (
@@ -186,8 +186,8 @@ def commission_fanout_audit(inputs: Inputs, run: Run) -> DataFrame:
     )
     return counts.join(source, "partner_code", "left").join(paid, "partner_code", "left").select(
         "partner_code", "eligibility_rows",
-        money(F.coalesce("source_amount", ZERO)).alias("source_amount"),
-        money(F.coalesce("paid_amount", ZERO)).alias("paid_amount"),
+        money(F.coalesce("source_amount", zero())).alias("source_amount"),
+        money(F.coalesce("paid_amount", zero())).alias("paid_amount"),
     )
 
 
@@ -318,7 +318,7 @@ def positive_deduction_audit(inputs: Inputs) -> DataFrame:
 
 def stored_transfer_audit(inputs: Inputs) -> DataFrame:
     """Stored summaries whose transfer is not the ending balance less held money, floored at zero."""
-    expected = money(F.greatest(F.col("ending_balance") - F.col("hold_payment_y"), ZERO))
+    expected = money(F.greatest(F.col("ending_balance") - F.col("hold_payment_y"), zero()))
     rows = inputs.prior_summaries.withColumn("expected_transfer", expected)
     wrong = F.col("payment_bank_transfer").isNull() | (F.col("payment_bank_transfer") != F.col("expected_transfer"))
     return rows.where(wrong).select(
@@ -372,6 +372,6 @@ def request_scope_totals(inputs: Inputs, scope: DataFrame) -> DataFrame:
     return requests.join(totals, "request_id", "left").select(
         "request_id", "cutoff_date",
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_in_scope"),
-        money(F.coalesce(F.col("amt"), ZERO)).alias("amount_in_scope"),
+        money(F.coalesce(F.col("amt"), zero())).alias("amount_in_scope"),
     )
 

@@ -8,15 +8,17 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.summary import SETTLEMENT_CUTOFF
-from settlekit.plans.settle import Settlement, settle_period
-from settlekit.schemas import HISTORY_SCHEMA, names
-from settlekit.sources.inputs import Inputs, write_normalised
+from settlekit.operators.keys import assert_unique_lookups
+from settlekit.plans.settle import Settlement, publish_period, settle_period, typed_ledger
+from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, names
+from settlekit.sources.inputs import Inputs, load_inputs
 from settlekit.sources.store import SettlementStore, checkpoint_root
 
 # Called after each completed period with its cutoff; lets callers observe or stop a run.
@@ -43,6 +45,17 @@ def rerun(
     return settle_period(spark, inputs, run, store, policy)
 
 
+def history_view(inputs: Inputs, store: SettlementStore, done: Sequence[dt.date]) -> DataFrame:
+    """What a period opens from: the delivered summaries, with every pay date
+    already settled in this store replaced by the store's summary rows."""
+    done = sorted(done)
+    delivered = inputs.prior_summaries.select(*names(HISTORY_SCHEMA))
+    if not done:
+        return delivered
+    settled = store.summary.read().where(F.col("pay_date").isin(*done)).select(*names(HISTORY_SCHEMA))
+    return delivered.where(~F.col("pay_date").isin(*done)).unionByName(settled)
+
+
 def settle_sequence(
     spark: SparkSession,
     inputs: Inputs,
@@ -51,28 +64,58 @@ def settle_sequence(
     policy: Policy = AS_WRITTEN,
     on_period: PeriodHook | None = None,
 ) -> DataFrame:
-    """Settle consecutive cutoffs in order, each opening from the history the
-    periods before it wrote.
-
-    The store's history starts as the delivered summaries (unless the store
-    already has progress); every completed period replaces its pay date in the
-    history and is then recorded as done.  A restart skips recorded periods and
-    redoes an interrupted one in full: each period only reads history at
-    earlier pay dates, which are final once recorded.
+    """Settle consecutive cutoffs in order, each opening from the summaries the
+    periods before it stored.
+
+    The typed lines of a period do not depend on earlier periods, so those of
+    all periods are built in one pass, written once (partitioned by pay date)
+    and checked for ambiguous lookups before any period is published.  Then
+    each period in turn is summarised from its own lines and the history so
+    far, its ledger and summary are stored, and it is recorded as completed.
+    A restart skips completed periods and redoes an interrupted one in full:
+    a period only reads history at earlier pay dates, which are final once
+    recorded.
     """
+    runs = sorted(runs, key=lambda r: r.cutoff)
+    if not runs:
+        return store.summary.read()
+    first = runs[0]
+    if any(r.partners is not None or (r.user, r.run_ts) != (first.user, first.run_ts) for r in runs):
+        raise ValueError("a period sequence settles all partners with one user and run time")
     done = set(store.completed())
-    if not done:
-        start_history(store, inputs)
-    for run in sorted(runs, key=lambda r: r.cutoff):
-        if run.cutoff in done:
-            continue
-        settle_period(spark, inputs, run, store, policy, history=store.history.read(), update_history=True)
-        store.mark_completed(run.cutoff)
-        if on_period is not None:
-            on_period(run.cutoff)
+    todo = [r for r in runs if r.cutoff not in done]
+    if todo:
+        lines = _period_lines(spark, inputs, first.for_cutoffs([r.cutoff for r in runs]), store, policy)
+        for run in todo:
+            typed = lines.where(F.col("pay_date") == F.lit(run.cutoff))
+            publish_period(spark, inputs, run, store, typed, policy, history=history_view(inputs, store, done))
+            store.mark_completed(run.cutoff)
+            done.add(run.cutoff)
+            if on_period is not None:
+                on_period(run.cutoff)
     return store.summary.read()
 
 
+def _period_lines(spark: SparkSession, inputs: Inputs, batch: Run, store: SettlementStore, policy: Policy) -> DataFrame:
+    """Typed lines of every cutoff of ``batch``, written once per store."""
+    path = f"{store.root}/lines"
+    marker = f"{store.root}/lines_complete"
+    if not _exists(spark, marker):
+        typed_ledger(inputs, batch, policy).write.mode("overwrite").partitionBy("pay_date").parquet(path)
+        lines = spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*names(LEDGER_SCHEMA))
+        assert_unique_lookups(lines, inputs.partners, inputs.gl_mapping)
+        spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(marker)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*names(LEDGER_SCHEMA))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def settlement_cutoffs(cutoff_calendar: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
     """Distinct settlement cutoffs of the calendar within ``[first, last]``, in order.
 
@@ -122,37 +165,17 @@ def restate(
 ) -> DataFrame:
     """Restate every settlement cutoff between ``first`` and ``last``, resumable.
 
-    The inputs are first written once as typed copies with the fact tables
-    partitioned by settlement date, so each period reads only its own files
-    instead of scanning the full history again.  Completed periods are recorded
-    in the store; starting again with the same arguments continues after the
-    last completed cutoff.
+    The fact tables are scanned once, when the typed lines of all periods are
+    built together; each period then only reads its own lines.  Completed
+    periods are recorded in the store; starting again with the same arguments
+    continues after the last completed cutoff.
     """
     store = store or durable_store(spark, "restate", os.path.abspath(input_dir), first, last, user, run_ts, policy)
-    inputs = staged_inputs(spark, input_dir, store)
+    inputs = load_inputs(spark, input_dir)
     runs = [Run(c, user, run_ts) for c in settlement_cutoffs(inputs.cutoff_calendar, first, last)]
     return settle_sequence(spark, inputs, runs, store, policy, on_period)
 
 
-def staged_inputs(spark: SparkSession, input_dir: str, store: SettlementStore) -> Inputs:
-    """Typed copies of the inputs inside the store, written once per store."""
-    from settlekit.sources.inputs import read_written
-    from settlekit.schemas import SETTLEMENT_INPUTS
-
-    folder = f"{store.root}/inputs"
-    marker = f"{folder}/_complete"
-    try:
-        spark.read.parquet(marker)
-        ready = True
-    except Exception:
-        ready = False
-    if not ready:
-        write_normalised(spark, input_dir, folder)
-        spark.createDataFrame([(True,)], "ready boolean").write.mode("overwrite").parquet(marker)
-    tables = {n: read_written(spark, f"{folder}/{n}", n) for n in SETTLEMENT_INPUTS}
-    return Inputs(**tables)
-
-
 def process_requests(
     spark: SparkSession, inputs: Inputs, requests: DataFrame, store: SettlementStore,
     policy: Policy = AS_WRITTEN,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.buckets import TAXABLE, TAXABLE_INCOME_GROUPS
-from settlekit.functions.money import ZERO, money
+from settlekit.functions.money import zero, money
 
 SUMMARY_KEY = ["pay_date", "channel", "channel_name", "partner_code", "partner_name"]
 
@@ -103,7 +103,7 @@ def ledger_summary_reconciliation(ledger: DataFrame, summary: DataFrame, opening
         cond = c if cond is None else cond & c
     rows = opening.groupBy("partner_code").agg(F.count(F.lit(1)).alias("opening_rows"))
     j = summary.join(led, cond, "left").join(rows, "partner_code", "left")
-    ledger_income = money(F.coalesce(F.col("ledger_amount"), ZERO))
+    ledger_income = money(F.coalesce(F.col("ledger_amount"), zero()))
     return j.select(
         *SUMMARY_KEY,
         ledger_income.alias("ledger_taxable_income"),

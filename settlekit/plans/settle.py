@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from settlekit.config import AS_WRITTEN, Policy, Run
@@ -79,18 +80,36 @@ def _final_summary(closed: DataFrame, extra: DataFrame | None, run: Run) -> Data
     return finish_summary(payout_and_debt(s), run)
 
 
-def settle(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, history: DataFrame | None = None) -> Settlement:
-    """The ledger and summary of one cutoff as lazy DataFrames (nothing is stored).
+@dataclass(frozen=True)
+class SettlementParts:
+    """The stages of one lazily settled cutoff."""
 
-    ``history`` is what openings are read from; by default the stored
-    summaries of the inputs.
-    """
+    typed: DataFrame  # enriched, taxed lines
+    closed: DataFrame  # summary after closing balance, before payout holds and transfer
+    payout_lines: DataFrame | None  # payout-hold and payout-release lines, when applied
+    ledger: DataFrame
+    summary: DataFrame
+
+
+def settle_parts(
+    inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, history: DataFrame | None = None
+) -> SettlementParts:
     history = inputs.prior_summaries if history is None else history
     typed = typed_ledger(inputs, run, policy)
     closed = _closed_summary(typed, inputs, run, policy, history)
     extra = payout_lines(closed, inputs, run) if policy.partner_holds else None
     ledger = typed if extra is None else typed.unionByName(extra)
-    return Settlement(ledger=ledger, summary=_final_summary(closed, extra, run))
+    return SettlementParts(typed, closed, extra, ledger, _final_summary(closed, extra, run))
+
+
+def settle(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, history: DataFrame | None = None) -> Settlement:
+    """The ledger and summary of one cutoff as lazy DataFrames (nothing is stored).
+
+    ``history`` is what openings are read from; by default the stored
+    summaries of the inputs.
+    """
+    parts = settle_parts(inputs, run, policy, history)
+    return Settlement(ledger=parts.ledger, summary=parts.summary)
 
 
 def settle_period(
@@ -106,34 +125,58 @@ def settle_period(
 
     The typed lines are staged first; the run fails before anything is
     published when a line looks up an ambiguous partner or mapping key.  The
-    summary is computed from the staged lines and staged too; then the ledger
-    and the summary are published, in that order, and the staged copies are
-    removed once both succeeded.  With ``update_history`` the summary history
-    that later periods open from is replaced for the same pay date and scope.
+    summary is computed from the staged lines; then the ledger and the summary
+    are published, in that order, and the staged copies are removed once both
+    succeeded.  With ``update_history`` the summary history that later periods
+    open from is replaced for the same pay date and scope.
     """
-    history = inputs.prior_summaries if history is None else history
-    staged: list[str] = []
     path, typed = store.stage(typed_ledger(inputs, run, policy), LEDGER_SCHEMA)
-    staged.append(path)
     try:
         assert_unique_lookups(typed, inputs.partners, inputs.gl_mapping)
     except DuplicateLookupKey:
         store.remove_staging(path)
         raise
+    return publish_period(spark, inputs, run, store, typed, policy, history, update_history, [path])
+
+
+def publish_period(
+    spark: SparkSession,
+    inputs: Inputs,
+    run: Run,
+    store: SettlementStore,
+    typed: DataFrame,
+    policy: Policy = AS_WRITTEN,
+    history: DataFrame | None = None,
+    update_history: bool = False,
+    staged: list[str] | None = None,
+) -> Settlement:
+    """Summarise already materialised typed lines of one cutoff and publish
+    ledger and summary for the run's scope."""
+    history = inputs.prior_summaries if history is None else history
+    staged = list(staged or [])
     closed = _closed_summary(typed, inputs, run, policy, history)
+    if policy.partner_holds:
+        # Payout-hold lines and the final summary both read the closed summary;
+        # keep it for the period instead of computing it twice (recomputed from
+        # lineage if an executor is lost).
+        closed = closed.persist(StorageLevel.MEMORY_AND_DISK)
     extra = None
     if policy.partner_holds:
         path, extra = store.stage(payout_lines(closed, inputs, run), LEDGER_SCHEMA)
         staged.append(path)
-    path, summary = store.stage(_final_summary(closed, extra, run), SUMMARY_SCHEMA)
-    staged.append(path)
+    summary = _final_summary(closed, extra, run)
     fresh_ledger = typed if extra is None else typed.unionByName(extra)
     if run.partners is None:
         store.ledger.overwrite_period(run.cutoff, fresh_ledger)
+        if update_history:
+            path, summary = store.stage(summary, SUMMARY_SCHEMA)
+            staged.append(path)
         store.summary.overwrite_period(run.cutoff, summary)
         if update_history:
             store.history.overwrite_period(run.cutoff, history_rows(summary))
     else:
+        path, summary = store.stage(summary, SUMMARY_SCHEMA)
+        staged.append(path)
         ledger_path = store.replace(store.ledger, fresh_ledger, run)
         summary_path = store.replace(store.summary, summary, run)
         staged += [ledger_path, summary_path]
@@ -144,6 +187,7 @@ def settle_period(
         store.publish(store.summary, summary_path, run.cutoff)
         if history_path:
             store.publish(store.history, history_path, run.cutoff)
+    closed.unpersist()
     # Staged copies are only dropped once everything is published; after a
     # failure they stay behind for inspection and recovery.
     for path in staged:

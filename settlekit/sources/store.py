@@ -148,10 +148,10 @@ class SettlementStore:
 
     def mark_completed(self, cutoff: dt.date) -> None:
         """Durably record one completed cutoff (a small append)."""
-        row = self.spark.createDataFrame(
-            [(cutoff, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], PROGRESS_SCHEMA
+        row = self.spark.range(1).select(
+            F.lit(cutoff).alias("cutoff"), F.localtimestamp().alias("completed_at")
         )
-        row.coalesce(1).write.mode("append").parquet(self.progress_path)
+        row.write.mode("append").parquet(self.progress_path)
 
 
 def history_rows(summary: DataFrame) -> DataFrame:
