@@ -134,21 +134,32 @@ taxed AS (
          g.type_group_name, g.kpi_type, l.bonus_code, g.tax_nontax, l.amount,
          CAST(g.tax_rate * 0.01 AS DECIMAL(12, 6)) AS tax_rate,
          CAST(round(CASE WHEN g.tax_nontax = 'Taxable' THEN CAST(g.tax_rate * 0.01 AS DECIMAL(12, 6)) ELSE 0 END
-                    * l.amount, 0) AS DECIMAL(20, 2)) AS tax_amount
+                    * l.amount, 0) AS DECIMAL(20, 2)) AS tax_amount,
+         CAST(NULL AS DECIMAL(12, 6)) AS percentage,
+         r.l1, r.l2, r.l3, r.l4, r.l5, r.l6, r.l7, r.l8, r.l9, r.l10, r.rfa_no, r.memo_no, r.memo_name,
+         r.scheme_no, r.epayment_no, CAST(NULL AS VARCHAR) AS policy_no, r.note,
+         'settle' AS created_by, TIMESTAMP '2024-07-01 00:00:00' AS created_date
   FROM raw_lines l
   LEFT JOIN p ON p.code = l.partner_code
   LEFT JOIN g ON g.type = l.type_code AND g.channel = l.channel
+  LEFT JOIN adj r ON l.data_type = 'ADHOC' AND r.id = l.ref_id
 )
 """
 
 # Every ledger line the standard run stores.
 SETTLE_PERIOD_LEDGER_SQL = (
     "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + "," + TAXED_LINES_SQL
-    + "SELECT data_type, ref_id, cutoff_date, calculate_date, pay_date, channel, channel_name, partner_code,\n"
-    "       partner_name, type_code, type_name, type_desc, type_group, type_group_name, kpi_type, bonus_code,\n"
-    "       tax_nontax, amount, tax_rate, tax_amount\nFROM taxed"
+    + "SELECT * FROM taxed"
 )
 
+
+def _over_settlement(select: str, summary: bool = False) -> str:
+    """A statement over the standard run's taxed lines (and summary rows as ``summary``)."""
+    if summary:
+        body = SETTLE_PERIOD_SUMMARY_SQL.replace("\nSELECT pay_date, DATE '2024-06-30' AS cutoff_date", ",\nsummary AS (SELECT pay_date, DATE '2024-06-30' AS cutoff_date", 1)
+        return body + ")\n" + select
+    return "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + "," + TAXED_LINES_SQL + select
+
 # The summary rows the standard run stores for its pay date.
 SETTLE_PERIOD_SUMMARY_SQL = (
     "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + "," + TAXED_LINES_SQL + r""",
@@ -226,3 +237,89 @@ SELECT pay_date, DATE '2024-06-30' AS cutoff_date, channel, channel_name, partne
        'settle' AS created_by, TIMESTAMP '2024-07-01 00:00:00' AS created_date
 FROM ended
 """)
+
+
+# Bonus lines of the standard cutoff.
+BONUS_LINES_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL
+    + "SELECT cutoff_date, calculate_date, DATE '2024-06-30' AS pay_date, channel, channel_name, partner_code,"
+    " type_code, bonus_code, amount, data_type FROM bonus"
+)
+
+# Commission lines of the standard cutoff, every eligibility match paying again.
+COMMISSION_LINES_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL
+    + "SELECT cutoff_date, calculate_date, DATE '2024-06-30' AS pay_date, channel, channel_name, partner_code,"
+    " type_code, amount, data_type FROM comm"
+)
+
+# Classified commission items paid at the standard cutoff.
+COMMISSION_CLASSIFY_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL
+    + "SELECT id, partner_code, channel, cutoff_date, pay_date, frequency, component_year, com_amount, com_type FROM classified"
+)
+
+# Component hold lines of the standard cutoff.
+COMPONENT_HOLD_LINES_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL
+    + "SELECT ref_id, cutoff_date, calculate_date, DATE '2024-06-30' AS pay_date, channel, channel_name, partner_code,"
+    " type_code, amount, data_type FROM comp"
+)
+
+# Per-line tax of the standard run.
+LINE_TAX_SQL = _over_settlement(
+    "SELECT data_type, ref_id, partner_code, channel, type_code, cutoff_date, amount, tax_nontax, tax_rate, tax_amount FROM taxed"
+)
+
+# Ledger amounts and tax per channel, type group and flag.
+TAX_BY_TYPE_GROUP_SQL = _over_settlement(
+    "SELECT channel, type_group, tax_nontax, count(*) AS lines, CAST(sum(amount) AS DECIMAL(20, 2)) AS amount,"
+    " CAST(sum(tax_amount) AS DECIMAL(20, 2)) AS tax_amount FROM taxed GROUP BY ALL"
+)
+
+# Ledger lines whose partner code the register does not know.
+MISSING_PARTNER_LOOKUP_SQL = _over_settlement(
+    "SELECT partner_code, count(*) AS lines, CAST(sum(amount) AS DECIMAL(20, 2)) AS amount FROM taxed"
+    " WHERE partner_code IS NOT NULL AND partner_code NOT IN (SELECT code FROM p WHERE code IS NOT NULL)"
+    " GROUP BY partner_code"
+)
+
+# Ledger lines without a type or a mapping for their channel.
+UNMAPPED_TYPE_LINES_SQL = _over_settlement(
+    "SELECT data_type, channel, type_code, count(*) AS lines, CAST(sum(amount) AS DECIMAL(20, 2)) AS amount"
+    " FROM taxed t WHERE type_code IS NULL OR NOT EXISTS"
+    " (SELECT 1 FROM g WHERE g.type = t.type_code AND g.channel = t.channel) GROUP BY ALL"
+)
+
+# Per-channel payout report of the settled standard cutoff.
+CHANNEL_PAYOUT_REPORT_SQL = _over_settlement(
+    "SELECT channel, count(*) AS summary_rows, count(DISTINCT partner_code) AS partners,"
+    " CAST(sum(taxable_income_m) AS DECIMAL(20, 2)) AS taxable_income,"
+    " CAST(sum(payment_bank_transfer) AS DECIMAL(20, 2)) AS transfers, CAST(sum(debt_m) AS DECIMAL(20, 2)) AS debt"
+    " FROM summary GROUP BY channel",
+    summary=True,
+)
+
+# Transfers to make for the settled standard cutoff.
+BANK_TRANSFER_LIST_SQL = _over_settlement(
+    "SELECT pay_date, partner_code, partner_name, channel, channel_name, payment_bank_transfer AS amount"
+    " FROM summary WHERE payment_bank_transfer > 0",
+    summary=True,
+)
+
+# Summary rows of the settled standard cutoff that end in debt.
+PARTNERS_IN_DEBT_SQL = _over_settlement(
+    "SELECT pay_date, channel, channel_name, partner_code, partner_name, debt_m, balance_forward, net_income,"
+    " debt_clearance FROM summary WHERE debt_m < 0",
+    summary=True,
+)
+
+# The ten partners with the largest total transfer.
+TOP_PARTNER_PAYOUTS_SQL = _over_settlement(
+    "SELECT CAST(row_number() OVER (ORDER BY total_transfer DESC, partner_code) AS INTEGER) AS payout_rank,"
+    " partner_code, total_transfer FROM (SELECT partner_code,"
+    " CAST(sum(payment_bank_transfer) AS DECIMAL(20, 2)) AS total_transfer FROM summary"
+    " WHERE partner_code IS NOT NULL GROUP BY partner_code HAVING sum(payment_bank_transfer) > 0)"
+    " QUALIFY payout_rank <= 10",
+    summary=True,
+)
