@@ -39,15 +39,21 @@ def used_violations(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame
     return used_partners, used_mapping
 
 
-def assert_unique_lookups(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame) -> None:
+def assert_unique_lookups(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame | None) -> None:
     """Fail when a line would look up an ambiguous partner or mapping key.
 
     The duplicate keys are found by grouping the (small) dimensions; only
     their existence among the lines is tested, so at most one row comes back.
+    Without a mapping only partner codes are checked.
     """
-    used_partners, used_mapping = used_violations(lines, partners, gl_mapping)
-    p = used_partners.limit(1).collect()
-    m = used_mapping.limit(1).collect()
+    if gl_mapping is None:
+        bad = key_violations(partners, ["code"])
+        used_partners = bad.join(lines.select(F.col("partner_code").alias("code")), "code", "left_semi")
+        p, m = used_partners.limit(1).collect(), []
+    else:
+        used_partners, used_mapping = used_violations(lines, partners, gl_mapping)
+        p = used_partners.limit(1).collect()
+        m = used_mapping.limit(1).collect()
     if p or m:
         detail = []
         if p:

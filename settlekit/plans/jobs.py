@@ -18,6 +18,7 @@ from settlekit.operators import summary as S
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.scope import partner_scope as scope_rows
 from settlekit.plans import analytics, audits, periods, reports
+from settlekit.operators.keys import assert_unique_lookups
 from settlekit.plans.settle import line_sets, settle_parts
 from settlekit.plans.settle import settle_period as store_period
 from settlekit.schemas import SETTLEMENT_INPUTS, names, LEDGER_SCHEMA
@@ -102,7 +103,9 @@ def commission_lines(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTO
 
 def adhoc_lines(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF, policy: Policy = AS_WRITTEN) -> DataFrame:
     i = read_inputs(spark, input_dir)
-    return L.adhoc_lines(i.adjustments, i.partners, _run(cutoff), policy)
+    lines = L.adhoc_lines(i.adjustments, i.partners, _run(cutoff), policy)
+    assert_unique_lookups(lines, i.partners, None)
+    return lines
 
 
 def active_holds(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
@@ -136,12 +139,14 @@ ENRICHED_COLUMNS = [
 def enrich_lines(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
     i = read_inputs(spark, input_dir)
     raw = L.assemble_ledger(line_sets(i, run).all(), run)
+    assert_unique_lookups(raw, i.partners, i.gl_mapping)
     return L.enrich_lines(raw, i.partners, i.gl_mapping).select(*ENRICHED_COLUMNS)
 
 
 def line_tax(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
     i = read_inputs(spark, input_dir)
     raw = L.assemble_ledger(line_sets(i, run).all(), run)
+    assert_unique_lookups(raw, i.partners, i.gl_mapping)
     taxed = L.line_tax(L.enrich_lines(raw, i.partners, i.gl_mapping))
     return taxed.select(
         "data_type", "ref_id", "partner_code", "channel", "type_code", "cutoff_date", "amount",
@@ -152,6 +157,14 @@ def line_tax(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> Data
 # ---------------------------------------------------------------- summary steps
 
 
+def checked_parts(inputs, run: Run, policy: Policy = AS_WRITTEN):
+    """The lazily settled cutoff, after failing on ambiguous lookups as a stored run would."""
+    parts = settle_parts(inputs, run, policy)
+    raw = L.assemble_ledger(line_sets(inputs, run, policy).all(), run)
+    assert_unique_lookups(raw, inputs.partners, inputs.gl_mapping)
+    return parts
+
+
 def previous_cutoff(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
     return S.previous_cutoff(read_inputs(spark, input_dir).cutoff_calendar, _run(cutoff)).select(
         "partner_code", "prev_cutoff_date"
@@ -165,35 +178,35 @@ def opening_balances(spark: SparkSession, input_dir: str, cutoff: dt.date = JANU
 
 
 def bucket_lines(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
-    return S.bucket_lines(settle_parts(read_inputs(spark, input_dir), run).typed)
+    return S.bucket_lines(checked_parts(read_inputs(spark, input_dir), run).typed)
 
 
 def period_summary(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN, policy: Policy = AS_WRITTEN) -> DataFrame:
     i = read_inputs(spark, input_dir)
-    typed = settle_parts(i, run, policy).typed
+    typed = checked_parts(i, run, policy).typed
     opening = S.opening_balances(i.prior_summaries, S.previous_cutoff(i.cutoff_calendar, run), run, policy)
     return S.period_summary(S.bucket_lines(typed), opening, run, policy)
 
 
 def closing_balance(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
-    closed = settle_parts(read_inputs(spark, input_dir), run).closed
+    closed = checked_parts(read_inputs(spark, input_dir), run).closed
     return closed.select(*S.AS_WRITTEN_KEY, "income_after_tax", "net_income", "ending_balance")
 
 
 def payout_and_debt(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
-    summary = settle_parts(read_inputs(spark, input_dir), run).summary
+    summary = checked_parts(read_inputs(spark, input_dir), run).summary
     return summary.select(*S.AS_WRITTEN_KEY, "ending_balance", "hold_payment_y", "payment_bank_transfer", "debt_m")
 
 
 def partner_hold_lines(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
     """Payout-hold lines of the corrected policy (as written there are none)."""
     i = read_inputs(spark, input_dir)
-    closed = settle_parts(i, run, CORRECTED).closed
+    closed = checked_parts(i, run, CORRECTED).closed
     return H.partner_hold_lines(H.active_holds(i.holds, run), closed, i.partners, run)
 
 
 def apply_partner_holds(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
-    summary = settle_parts(read_inputs(spark, input_dir), run, CORRECTED).summary
+    summary = checked_parts(read_inputs(spark, input_dir), run, CORRECTED).summary
     return summary.select("pay_date", "partner_code", "channel", "hold_payment_m", "release_payment", "hold_payment_y")
 
 
@@ -282,7 +295,7 @@ def process_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _as_written(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN):
     inputs = read_inputs(spark, input_dir)
-    return inputs, settle_parts(inputs, run, AS_WRITTEN)
+    return inputs, checked_parts(inputs, run, AS_WRITTEN)
 
 
 def hold_release_totals(spark: SparkSession, input_dir: str) -> DataFrame:

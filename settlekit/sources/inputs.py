@@ -41,8 +41,14 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def distinct_items(commissions: DataFrame) -> DataFrame:
-    """One row per commission id (re-delivered copies are identical)."""
-    return commissions.dropDuplicates(["id"])
+    """One row per commission id.
+
+    Re-delivered copies are identical rows, so removing exact repeats keeps one
+    row per id.  Grouping by the whole row keeps the work in a hash
+    aggregation (keeping the first row per id would need a sort), and the
+    shuffle is spread by the row hash, which the unique id dominates.
+    """
+    return commissions.distinct()
 
 
 def bonus_quarantine(bonus_results: DataFrame) -> DataFrame:
