@@ -12,14 +12,38 @@ DECIMAL_TEXT = r"^ *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *$"
 
 
 def blank_to_null(df: DataFrame) -> DataFrame:
-    """Turn ``''`` into NULL in every string column; other values are kept as they are."""
-    return df.select(*[
-        F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
-        else F.col(f.name)
+    """Turn ``''`` into NULL in every string column; other values are kept as they are.
+
+    The projection is passed as SQL expressions, one call for all columns.
+    """
+    return df.selectExpr(*[
+        f"nullif(`{f.name}`, '') AS `{f.name}`" if isinstance(f.dataType, T.StringType) else f"`{f.name}`"
         for f in df.schema.fields
     ])
 
 
+def sql_string(value: str) -> str:
+    """A SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def conform(df: DataFrame, schema: T.StructType, fixed: dict[str, str] | None = None) -> DataFrame:
+    """Project ``df`` onto ``schema``: present columns are cast, absent ones are
+    NULL, and ``fixed`` gives SQL expressions for some columns."""
+    fixed = fixed or {}
+    have = set(df.columns)
+    exprs = []
+    for f in schema.fields:
+        t = f.dataType.simpleString()
+        if f.name in fixed:
+            exprs.append(f"CAST({fixed[f.name]} AS {t}) AS `{f.name}`")
+        elif f.name in have:
+            exprs.append(f"CAST(`{f.name}` AS {t}) AS `{f.name}`")
+        else:
+            exprs.append(f"CAST(NULL AS {t}) AS `{f.name}`")
+    return df.selectExpr(*exprs)
+
+
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT)
 

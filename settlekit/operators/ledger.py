@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.functions.buckets import TAXABLE
 from settlekit.functions.periods import in_periods
+from settlekit.functions.text import conform, sql_string
 from settlekit.functions.money import one_percent, fraction, money, whole
 from settlekit.operators.scope import in_scope, scope_filter
 from settlekit.schemas import LEDGER_SCHEMA, MONEY
@@ -166,20 +167,11 @@ def assemble_ledger(parts: Sequence[DataFrame], run: Run) -> DataFrame:
 
     Every line is stamped with the run's user and time.
     """
-    stamped = []
-    for part in parts:
-        have = set(part.columns)
-        cols = []
-        for f in LEDGER_SCHEMA.fields:
-            if f.name == "created_by":
-                cols.append(F.lit(run.user).cast("string").alias(f.name))
-            elif f.name == "created_date":
-                cols.append(F.lit(run.run_ts).cast("timestamp_ntz").alias(f.name))
-            elif f.name in have:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        stamped.append(part.select(*cols))
+    stamp = {
+        "created_by": sql_string(run.user),
+        "created_date": f"TIMESTAMP_NTZ '{run.run_ts.isoformat(sep=' ')}'",
+    }
+    stamped = [conform(part, LEDGER_SCHEMA, stamp) for part in parts]
     out = stamped[0]
     for p in stamped[1:]:
         out = out.unionByName(p)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.functions.buckets import BUCKET_RULES, bucket_amount, taxable_income_amount
 from settlekit.functions.periods import cutoff_array
+from settlekit.functions.text import conform, sql_string
 from settlekit.functions.money import zero, money, z
 from settlekit.operators.scope import scope_filter
 from settlekit.schemas import BUCKETS, MONEY, SUMMARY_SCHEMA
@@ -187,15 +188,8 @@ def payout_and_debt(summary: DataFrame) -> DataFrame:
 
 def finish_summary(summary: DataFrame, run: Run) -> DataFrame:
     """The stored summary schema; columns the settlement never sets are NULL."""
-    have = set(summary.columns)
-    cols = []
-    for f in SUMMARY_SCHEMA.fields:
-        if f.name == "created_by":
-            cols.append(F.lit(run.user).cast("string").alias(f.name))
-        elif f.name == "created_date":
-            cols.append(F.lit(run.run_ts).cast("timestamp_ntz").alias(f.name))
-        elif f.name in have:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return summary.select(*cols)
+    stamp = {
+        "created_by": sql_string(run.user),
+        "created_date": f"TIMESTAMP_NTZ '{run.run_ts.isoformat(sep=' ')}'",
+    }
+    return conform(summary, SUMMARY_SCHEMA, stamp)

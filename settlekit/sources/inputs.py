@@ -33,11 +33,8 @@ PERIOD_COLUMN = {
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One input with its declared column types and ``''`` as NULL."""
-    schema = INPUT_SCHEMAS[name]
     path = os.path.join(input_dir, f"{name}.parquet")
-    raw = spark.read.parquet(path)
-    typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return blank_to_null(typed)
+    return blank_to_null(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
 
 
 def distinct_items(commissions: DataFrame) -> DataFrame:
