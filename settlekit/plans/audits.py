@@ -375,3 +375,47 @@ def request_scope_totals(inputs: Inputs, scope: DataFrame) -> DataFrame:
         money(F.coalesce(F.col("amt"), zero())).alias("amount_in_scope"),
     )
 
+
+
+def settlement_readiness(inputs: Inputs, run: Run) -> DataFrame:
+    """Checks to clear before settling a cutoff, one row per check.
+
+    Each row counts the cutoff's items a settlement would pay wrongly or not at
+    all, and totals their amount where they carry one: unparseable scheme
+    results, results matching no partner scheme, releases pointing at no hold,
+    agents' entries an all-partner run books to the partner, commission of
+    partners without an eligible scheme, and commission items that arrived
+    after the pay date.  All checks are aggregated lazily into one result.
+    """
+    d = F.lit(run.cutoff)
+    results = inputs.bonus_results.where(F.col("calculate_date") == d)
+    quarantined = bonus_quarantine(results)
+    unmatched = unmatched_bonus_results(inputs, run).where(F.col("reason") != "not a number")
+    orphans = orphan_releases(inputs).where(F.col("cutoff_date") == d)
+    agents = agent_adjustment_audit(inputs, run)
+    ineligible = ineligible_commissions(inputs, run)
+    late = late_commissions(inputs).where(F.col("pay_date") == d)
+
+    def check(name: str, df: DataFrame, count, amount) -> DataFrame:
+        return df.agg(
+            F.lit(name).alias("check"),
+            count.cast("bigint").alias("items"),
+            money(amount).alias("amount"),
+        )
+
+    parts = [
+        check("scheme results that are not numbers", quarantined, F.count(F.lit(1)), F.lit(None)),
+        check("scheme results matching no partner scheme", unmatched, F.count(F.lit(1)), F.lit(None)),
+        check("releases pointing at no hold", orphans, F.count(F.lit(1)), F.sum("amount")),
+        check("agents' entries booked to the partner", agents, F.count(F.lit(1)), F.sum("amount")),
+        check("commission of partners without an eligible scheme", ineligible, F.sum("items"), F.sum("amount")),
+        check("commission items arriving after the pay date", late, F.sum("late_items"), F.sum("late_amount")),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(
+        F.lit(run.cutoff).alias("cutoff_date"), "check",
+        F.coalesce("items", F.lit(0)).cast("bigint").alias("items"),
+        F.coalesce("amount", zero()).alias("amount"),
+    )

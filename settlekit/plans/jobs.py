@@ -442,6 +442,11 @@ def late_commissions(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.late_commissions(read_inputs(spark, input_dir))
 
 
+def settlement_readiness(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:
+    """Checks to clear before settling the cutoff (see ``audits.settlement_readiness``)."""
+    return audits.settlement_readiness(read_inputs(spark, input_dir), _run(cutoff))
+
+
 def arrival_lag_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.arrival_lag_profile(read_inputs(spark, input_dir))
 

@@ -108,3 +108,17 @@ def test_forecast_beats_a_zero_forecast_on_held_out_periods(spark, sf001):
     err = (merged.forecast_transfer.astype(float) - merged.actual.astype(float)).abs().mean()
     zero = merged.actual.astype(float).abs().mean()
     assert err < zero
+
+
+def test_settlement_readiness_adds_up_the_single_audits(spark, sf001):
+    from settlekit.config import Run
+    from settlekit.plans import audits
+
+    inputs = load_inputs(spark, sf001)
+    run = Run(D("2024-06-30"), "t", dt.datetime(2024, 7, 1))
+    got = {r["check"]: (r["items"], r["amount"]) for r in audits.settlement_readiness(inputs, run).collect()}
+    assert len(got) == 6
+    agents = audits.agent_adjustment_audit(inputs, run).toPandas()
+    assert got["agents' entries booked to the partner"] == (len(agents), M(agents.amount.dropna().sum() if len(agents) else 0))
+    ineligible = audits.ineligible_commissions(inputs, run).toPandas()
+    assert got["commission of partners without an eligible scheme"][0] == ineligible["items"].sum()
