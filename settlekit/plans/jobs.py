@@ -268,7 +268,7 @@ def replay_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = read_inputs(spark, input_dir)
     store = SettlementStore(spark, new_work_dir(spark, "replay"))
     runs = [Run(c, REPLAY_USER, REPLAY_TS) for c in REPLAY_CUTOFFS]
-    return periods.settle_sequence(spark, inputs, runs, store, AS_WRITTEN)
+    return periods.settle_periods(spark, inputs, runs, store, AS_WRITTEN)
 
 
 def restate_history(spark: SparkSession, input_dir: str, store: SettlementStore | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def history_view(inputs: Inputs, store: SettlementStore, done: Sequence[dt.date]
     return delivered.where(~F.col("pay_date").isin(*done)).unionByName(settled)
 
 
-def settle_sequence(
+def settle_periods(
     spark: SparkSession,
     inputs: Inputs,
     runs: Sequence[Run],
@@ -173,7 +173,7 @@ def restate(
     store = store or durable_store(spark, "restate", os.path.abspath(input_dir), first, last, user, run_ts, policy)
     inputs = load_inputs(spark, input_dir)
     runs = [Run(c, user, run_ts) for c in settlement_cutoffs(inputs.cutoff_calendar, first, last)]
-    return settle_sequence(spark, inputs, runs, store, policy, on_period)
+    return settle_periods(spark, inputs, runs, store, policy, on_period)
 
 
 def process_requests(

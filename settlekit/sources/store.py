@@ -154,6 +154,17 @@ class SettlementStore:
         row.write.mode("append").parquet(self.progress_path)
 
 
+def write_period(store: SettlementStore, table: Table, fresh: DataFrame, run: Run) -> None:
+    """Replace the run's pay date in ``table`` for its partner scope with ``fresh``.
+
+    The surviving and new rows are staged first, then exactly that pay date's
+    partition is overwritten; the staged copy is removed once published.
+    """
+    staged = store.replace(table, fresh, run)
+    store.publish(table, staged, run.cutoff)
+    store.remove_staging(staged)
+
+
 def history_rows(summary: DataFrame) -> DataFrame:
     """The part of a summary that later periods open from."""
     return summary.select(*names(HISTORY_SCHEMA))

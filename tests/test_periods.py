@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, CORRECTED, Run
-from settlekit.plans.periods import settle_sequence
+from settlekit.plans.periods import settle_periods
 from settlekit.plans.settle import settle_period
 from settlekit.sources.store import SettlementStore, new_work_dir
 
@@ -55,7 +55,7 @@ class Stop(RuntimeError):
 def test_restatement_resumes_to_the_same_result(spark):
     inputs = history_inputs(spark)
     runs = [Run(c, "restate", TS) for c in CUTS]
-    full = settle_sequence(spark, inputs, runs, _store(spark, "full"), CORRECTED).toPandas()
+    full = settle_periods(spark, inputs, runs, _store(spark, "full"), CORRECTED).toPandas()
 
     store = _store(spark, "stopped")
 
@@ -64,11 +64,11 @@ def test_restatement_resumes_to_the_same_result(spark):
             raise Stop(cutoff)
 
     with pytest.raises(Stop):
-        settle_sequence(spark, inputs, runs, store, CORRECTED, on_period=stop_after_first)
+        settle_periods(spark, inputs, runs, store, CORRECTED, on_period=stop_after_first)
     assert store.completed() == [CUTS[0]]
     # Simulate a stop in the middle of the second period: its ledger is already written.
     store.ledger.overwrite_period(CUTS[1], store.ledger.read_period(CUTS[0]).withColumn("pay_date", F.lit(CUTS[1])))
-    resumed = settle_sequence(spark, inputs, runs, store, CORRECTED).toPandas()
+    resumed = settle_periods(spark, inputs, runs, store, CORRECTED).toPandas()
     assert_same_rows(resumed, full)
     ledger = store.ledger.read()
     assert ledger.groupBy("pay_date").count().count() == 3
@@ -77,7 +77,7 @@ def test_restatement_resumes_to_the_same_result(spark):
 
 def test_balances_carry_forward_period_to_period(spark):
     inputs = history_inputs(spark)
-    rows = settle_sequence(spark, inputs, [Run(c, "r", TS) for c in CUTS], _store(spark, "carry"), CORRECTED).collect()
+    rows = settle_periods(spark, inputs, [Run(c, "r", TS) for c in CUTS], _store(spark, "carry"), CORRECTED).collect()
     by = {(r["partner_code"], r["pay_date"]): r for r in rows}
     for p in ("P1", "P2", "P3"):
         for before, after in zip(CUTS, CUTS[1:]):
@@ -115,3 +115,19 @@ def test_rerun_that_yields_nothing_clears_old_rows(spark):
     settle_period(spark, empty, Run(CUTS[2], "settle", TS, ("P2",)), store, AS_WRITTEN)
     left = store.summary.read_period(CUTS[2]).select("partner_code").toPandas()
     assert "P2" not in set(left.partner_code) and "P1" in set(left.partner_code)
+
+
+def test_write_period_keeps_other_dates_and_null_partners(spark):
+    from settlekit.schemas import HISTORY_SCHEMA
+    from settlekit.sources.store import write_period
+
+    store = _store(spark, "write")
+    rows = [("P1", "C", "N", CUTS[0]), ("P1", "C", "N", CUTS[1]), ("P2", "C", "N", CUTS[1]), (None, "C", "N", CUTS[1])]
+    data = [(p, c, n, d, M(1), M(0), M(0), M(0), M(0)) for p, c, n, d in rows]
+    store.history.initialise(spark.createDataFrame(data, HISTORY_SCHEMA))
+    fresh = spark.createDataFrame([("P1", "C", "N", CUTS[1], M(9), M(0), M(0), M(0), M(0))], HISTORY_SCHEMA)
+    run = Run(CUTS[1], "u", TS, ("P1", "P2"))
+    for _ in range(2):
+        write_period(store, store.history, fresh, run)
+    got = sorted((r["partner_code"] or "", r["pay_date"], r["ending_balance"]) for r in store.history.read().collect())
+    assert got == [("", CUTS[1], M(1)), ("P1", CUTS[0], M(1)), ("P1", CUTS[1], M(9))]
