@@ -114,7 +114,7 @@ def active_holds(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF)
 
 def hold_base(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF, policy: Policy = AS_WRITTEN) -> DataFrame:
     sets = line_sets(read_inputs(spark, input_dir), _run(cutoff), policy)
-    return H.hold_base([sets.bonus, sets.commission, sets.adhoc])
+    return H.hold_base([sets.bonus, sets.commission, sets.adhoc]).select("partner_code", "type_code", "total_amount")
 
 
 def component_hold_lines(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF, policy: Policy = AS_WRITTEN) -> DataFrame:
