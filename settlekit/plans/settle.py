@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.operators.holds import (
@@ -160,6 +161,21 @@ def publish_period(
         # keep it for the period instead of computing it twice (recomputed from
         # lineage if an executor is lost).
         closed = closed.persist(StorageLevel.MEMORY_AND_DISK)
+    if run.partners is None and not update_history:
+        # All partners: the published ledger partition itself holds the
+        # payout-hold lines the summary needs, so nothing else is staged.
+        fresh_ledger = typed.unionByName(payout_lines(closed, inputs, run)) if policy.partner_holds else typed
+        store.ledger.overwrite_period(run.cutoff, fresh_ledger)
+        extra = None
+        if policy.partner_holds:
+            extra = store.ledger.read_period(run.cutoff).where(
+                F.col("data_type").isin("HOLD_PARTNER", "RELEASE_PARTNER")
+            )
+        store.summary.overwrite_period(run.cutoff, _final_summary(closed, extra, run))
+        closed.unpersist()
+        for path in staged:
+            store.remove_staging(path)
+        return Settlement(ledger=store.ledger.read_period(run.cutoff), summary=store.summary.read_period(run.cutoff))
     extra = None
     if policy.partner_holds:
         path, extra = store.stage(payout_lines(closed, inputs, run), LEDGER_SCHEMA)
@@ -168,12 +184,10 @@ def publish_period(
     fresh_ledger = typed if extra is None else typed.unionByName(extra)
     if run.partners is None:
         store.ledger.overwrite_period(run.cutoff, fresh_ledger)
-        if update_history:
-            path, summary = store.stage(summary, SUMMARY_SCHEMA)
-            staged.append(path)
+        path, summary = store.stage(summary, SUMMARY_SCHEMA)
+        staged.append(path)
         store.summary.overwrite_period(run.cutoff, summary)
-        if update_history:
-            store.history.overwrite_period(run.cutoff, history_rows(summary))
+        store.history.overwrite_period(run.cutoff, history_rows(summary))
     else:
         path, summary = store.stage(summary, SUMMARY_SCHEMA)
         staged.append(path)

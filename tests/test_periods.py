@@ -131,3 +131,16 @@ def test_write_period_keeps_other_dates_and_null_partners(spark):
         write_period(store, store.history, fresh, run)
     got = sorted((r["partner_code"] or "", r["pay_date"], r["ending_balance"]) for r in store.history.read().collect())
     assert got == [("", CUTS[1], M(1)), ("P1", CUTS[0], M(1)), ("P1", CUTS[1], M(9))]
+
+
+@pytest.mark.parametrize("policy", [AS_WRITTEN, CORRECTED])
+def test_stored_run_equals_the_lazy_run(spark, sf001, policy):
+    from settlekit.plans.settle import settle
+    from settlekit.sources.inputs import load_inputs
+
+    inputs = load_inputs(spark, sf001)
+    run = Run(D("2024-06-30"), "settle", TS)
+    lazy = settle(inputs, run, policy)
+    stored = settle_period(spark, inputs, run, _store(spark, f"stored-{policy.name}"), policy)
+    assert_same_rows(stored.summary.toPandas(), lazy.summary.toPandas())
+    assert_same_rows(stored.ledger.toPandas(), lazy.ledger.toPandas())
