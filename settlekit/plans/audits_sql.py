@@ -161,3 +161,133 @@ SELECT source, lag_days, count(*) AS row_count FROM (
   UNION ALL SELECT 'bonus_results', CAST(CAST(created_date AS DATE) - calculate_date AS INTEGER) FROM bonus_results
 ) GROUP BY source, lag_days
 """
+
+# Partner schemes due at the standard cutoff whose type maps to commission on the calendar's channel.
+COMMISSION_ELIGIBILITY_SQL = _W + """
+SELECT s.partner_code, s.channel_name, s.code AS scheme_code, cal.partner_code AS calendar_partner,
+       cal.channel AS calendar_channel
+FROM s JOIN cal ON cal.cnb_code = s.code JOIN g ON g.type = s.bonus_type AND g.channel = cal.channel
+WHERE cal.cutoff_date = DATE '2024-06-30' AND s.cnb_type = 2 AND g.type_group = 'COMMISSION'
+"""
+
+# Releases at the standard cutoff against partner-level income-type holds.
+RELEASE_LINES_SQL = _W + """
+SELECT r.id AS ref_id, DATE '2024-06-30' AS cutoff_date, DATE '2024-06-30' AS calculate_date,
+       DATE '2024-06-30' AS pay_date, r.channel, r.channel_name, r.partner_code, h.type_code, r.amount,
+       'RELEASE_COMP' AS data_type
+FROM rl r JOIN h ON r.hold_ref_id = h.id
+WHERE r.cutoff_date = DATE '2024-06-30' AND h.holding_type = '02' AND h.agent_code IS NULL
+"""
+
+# Manual entries of the standard cutoff as ledger lines.
+ADHOC_LINES_SQL = _W + """
+SELECT a.id AS ref_id, a.cutoff_date, a.cutoff_date AS calculate_date, a.cutoff_date AS pay_date, a.channel,
+       a.channel_name, a.partner_code, p.name AS partner_name, a.type_code, a.type_group, a.amount,
+       'ADHOC' AS data_type, a.l1, a.l2, a.l3, a.l4, a.l5, a.l6, a.l7, a.l8, a.l9, a.l10, a.rfa_no, a.memo_no,
+       a.memo_name, a.scheme_no, a.epayment_no, a.note
+FROM adj a LEFT JOIN p ON p.code = a.partner_code
+WHERE a.cutoff_date = DATE '2024-06-30'
+"""
+
+# Commission items of the standard cutoff of partners without an eligible scheme.
+INELIGIBLE_COMMISSIONS_SQL = _W + """
+, elig AS (SELECT DISTINCT s.partner_code FROM s JOIN cal ON cal.cnb_code = s.code
+           JOIN g ON g.type = s.bonus_type AND g.channel = cal.channel
+           WHERE cal.cutoff_date = DATE '2024-06-30' AND s.cnb_type = 2 AND g.type_group = 'COMMISSION')
+SELECT cm.partner_code, count(*) AS items, CAST(sum(com_amount) AS DECIMAL(20, 2)) AS amount
+FROM cm WHERE pay_date = DATE '2024-06-30'
+  AND NOT EXISTS (SELECT 1 FROM elig WHERE elig.partner_code = cm.partner_code)
+GROUP BY cm.partner_code
+"""
+
+# Partners whose previous summary has several rows at the standard cutoff.
+OPENING_FANOUT_AUDIT_SQL = _W + """
+, prev AS (SELECT partner_code, max(cutoff_date) AS d FROM cc
+           WHERE cutoff_type = 'CNB_CUTOFF' AND cutoff_date < DATE '2024-06-30' GROUP BY partner_code)
+SELECT ps.partner_code, any_value(prev.d) AS prev_cutoff_date, count(*) AS opening_rows,
+       count(DISTINCT ps.channel) AS channels, CAST(sum(ps.ending_balance) AS DECIMAL(20, 2)) AS total_ending_balance,
+       max(ps.ending_balance) AS max_ending_balance
+FROM ps JOIN prev ON ps.partner_code = prev.partner_code AND ps.pay_date = prev.d
+GROUP BY ps.partner_code HAVING count(*) >= 2
+"""
+
+# Why scheme results of the standard cutoff give no bonus line.
+UNMATCHED_BONUS_RESULTS_SQL = """
+WITH br AS (SELECT NULLIF(result_code, '') AS result_code, NULLIF(channel, '') AS channel,
+                   NULLIF(partner_code, '') AS partner_code, cutoff_date, calculate_date,
+                   NULLIF(result_value, '') AS result_value, NULLIF(result_type, '') AS result_type
+            FROM bonus_results),
+s AS (SELECT NULLIF(code, '') AS code, NULLIF(channel, '') AS channel, NULLIF(partner_code, '') AS partner_code,
+             cnb_type FROM schemes),
+x AS (
+  SELECT br.*, CASE
+      WHEN s.code IS NULL THEN 'unknown scheme'
+      WHEN s.cnb_type IS DISTINCT FROM 2 THEN 'not a partner scheme'
+      WHEN NOT coalesce(s.channel = br.channel AND s.partner_code = br.partner_code, false)
+        THEN 'channel or partner differs'
+      WHEN br.result_value IS NOT NULL
+        AND NOT regexp_full_match(br.result_value, ' *[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)? *')
+        THEN 'not a number' END AS reason
+  FROM br LEFT JOIN s ON s.code = br.result_code
+  WHERE br.calculate_date = DATE '2024-06-30')
+SELECT result_code, channel, partner_code, cutoff_date, result_value, result_type, reason FROM x WHERE reason IS NOT NULL
+"""
+
+# Per settlement request, the adjustments at its cutoff inside its partner scope.
+REQUEST_SCOPE_TOTALS_SQL = """
+WITH req AS (SELECT request_id, cutoff_date, partner_list FROM run_requests),
+codes AS (SELECT DISTINCT request_id, trim(c, ' ') AS code
+          FROM req, unnest(string_split(partner_list, ',')) t(c)
+          WHERE partner_list IS NOT NULL AND partner_list <> '' AND trim(c, ' ') <> ''),
+adj AS (SELECT cutoff_date, NULLIF(partner_code, '') AS partner_code, amount FROM adjustments),
+hits AS (
+  SELECT r.request_id, a.amount FROM req r JOIN adj a ON a.cutoff_date = r.cutoff_date
+  WHERE r.partner_list IS NULL OR r.partner_list = ''
+     OR EXISTS (SELECT 1 FROM codes c WHERE c.request_id = r.request_id AND c.code = a.partner_code))
+SELECT r.request_id, r.cutoff_date, count(h.request_id) AS rows_in_scope,
+       CAST(coalesce(sum(h.amount), 0) AS DECIMAL(20, 2)) AS amount_in_scope
+FROM req r LEFT JOIN hits h ON h.request_id = r.request_id
+GROUP BY r.request_id, r.cutoff_date
+"""
+
+# One row per request and selected partner code.
+PARTNER_SCOPE_SQL = """
+SELECT request_id, cutoff_date, NULL::VARCHAR AS partner_code, true AS select_all
+FROM run_requests WHERE partner_list IS NULL OR partner_list = ''
+UNION ALL
+SELECT DISTINCT request_id, cutoff_date, trim(c, ' ') AS partner_code, false AS select_all
+FROM run_requests, unnest(string_split(partner_list, ',')) t(c)
+WHERE partner_list IS NOT NULL AND partner_list <> '' AND trim(c, ' ') <> ''
+"""
+
+# Month-end cutoffs of 2023-2025 at which each partner-level hold is in force.
+HOLD_ACTIVE_PERIODS_SQL = _W + """
+, months AS (SELECT CAST(last_day(gs) AS DATE) AS d
+             FROM generate_series(DATE '2023-01-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(gs)),
+act AS (SELECT h.id, h.partner_code, h.holding_type, m.d FROM h, months m
+        WHERE h.agent_code IS NULL AND h.start_date <= m.d
+          AND ((h.release_date IS NULL AND m.d <= coalesce(h.end_date, DATE '9999-01-01')) OR m.d < h.release_date))
+SELECT id AS hold_id, partner_code, holding_type, min(d) AS first_active, max(d) AS last_active,
+       count(*) AS active_cutoffs
+FROM act GROUP BY id, partner_code, holding_type
+"""
+
+# Rows read, quarantined, dropped and loaded per input.
+LOAD_INPUTS_SQL = """
+SELECT 'partners' AS table_name, count(*) AS rows_read, 0::BIGINT AS quarantined, 0::BIGINT AS dropped_copies, count(*) AS rows_loaded FROM partners
+UNION ALL SELECT 'gl_mapping', count(*), 0, 0, count(*) FROM gl_mapping
+UNION ALL SELECT 'schemes', count(*), 0, 0, count(*) FROM schemes
+UNION ALL SELECT 'scheme_calendar', count(*), 0, 0, count(*) FROM scheme_calendar
+UNION ALL SELECT 'cutoff_calendar', count(*), 0, 0, count(*) FROM cutoff_calendar
+UNION ALL SELECT 'bonus_results', count(*),
+  count(*) FILTER (WHERE NULLIF(result_value, '') IS NOT NULL
+    AND NOT regexp_full_match(result_value, ' *[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)? *')), 0,
+  count(*) - count(*) FILTER (WHERE NULLIF(result_value, '') IS NOT NULL
+    AND NOT regexp_full_match(result_value, ' *[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)? *'))
+  FROM bonus_results
+UNION ALL SELECT 'commissions', count(*), 0, count(*) - count(DISTINCT id), count(DISTINCT id) FROM commissions
+UNION ALL SELECT 'adjustments', count(*), 0, 0, count(*) FROM adjustments
+UNION ALL SELECT 'holds', count(*), 0, 0, count(*) FROM holds
+UNION ALL SELECT 'releases', count(*), 0, 0, count(*) FROM releases
+UNION ALL SELECT 'prior_summaries', count(*), 0, 0, count(*) FROM prior_summaries
+"""

@@ -157,6 +157,8 @@ def _over_settlement(select: str, summary: bool = False) -> str:
     """A statement over the standard run's taxed lines (and summary rows as ``summary``)."""
     if summary:
         body = SETTLE_PERIOD_SUMMARY_SQL.replace("\nSELECT pay_date, DATE '2024-06-30' AS cutoff_date", ",\nsummary AS (SELECT pay_date, DATE '2024-06-30' AS cutoff_date", 1)
+        if select.lstrip().startswith("WITH "):
+            return body + "),\n" + select.lstrip()[len("WITH "):]
         return body + ")\n" + select
     return "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + "," + TAXED_LINES_SQL + select
 
@@ -323,3 +325,115 @@ TOP_PARTNER_PAYOUTS_SQL = _over_settlement(
     " QUALIFY payout_rank <= 10",
     summary=True,
 )
+
+# Per partner and income type, the total of bonus, commission and adjustment lines.
+HOLD_BASE_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL
+    + "SELECT partner_code, type_code, CAST(total_amount AS DECIMAL(20, 2)) AS total_amount FROM base"
+)
+
+# The five line sets stacked into the ledger schema before enrichment.
+ASSEMBLE_LEDGER_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + r"""
+SELECT l.data_type, l.ref_id, l.cutoff_date, l.calculate_date, DATE '2024-06-30' AS pay_date, l.channel,
+       l.channel_name, l.partner_code, l.partner_name, NULL::VARCHAR AS agent_code, NULL::VARCHAR AS contract_type,
+       l.type_code, NULL::VARCHAR AS type_name, NULL::VARCHAR AS type_desc, l.type_group,
+       NULL::VARCHAR AS type_group_name, NULL::VARCHAR AS kpi_type, l.bonus_code, NULL::VARCHAR AS tax_nontax,
+       l.amount, NULL::DECIMAL(12, 6) AS tax_rate, NULL::DECIMAL(20, 2) AS tax_amount,
+       NULL::DECIMAL(12, 6) AS percentage, r.l1, r.l2, r.l3, r.l4, r.l5, r.l6, r.l7, r.l8, r.l9, r.l10, r.rfa_no,
+       r.memo_no, r.memo_name, r.scheme_no, r.epayment_no, NULL::VARCHAR AS policy_no, r.note,
+       'settle' AS created_by, TIMESTAMP '2024-07-01 00:00:00' AS created_date
+FROM raw_lines l LEFT JOIN adj r ON l.data_type = 'ADHOC' AND r.id = l.ref_id
+""")
+
+# Lines completed from the partner register and the type mapping.
+ENRICH_LINES_SQL = _over_settlement(
+    "SELECT data_type, ref_id, partner_code, channel, type_code, cutoff_date, amount, partner_name, type_name,"
+    " type_desc, type_group, type_group_name, tax_nontax, kpi_type, contract_type FROM taxed"
+)
+
+# Each typed line's amount in the bucket its group and tax flag select.
+BUCKET_LINES_SQL = _over_settlement(r"""
+SELECT pay_date, channel, channel_name, partner_code, partner_name, type_code, amount,
+  CAST(CASE WHEN upper(type_group) = 'BONUS' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS bonus,
+  CAST(CASE WHEN upper(type_group) = 'ALLOWANCE' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS allowance,
+  CAST(CASE WHEN upper(type_group) = 'COMMISSION' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS commission,
+  CAST(CASE WHEN upper(type_group) = 'CONTEST' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS contest,
+  CAST(CASE WHEN upper(type_group) = 'UPFRONT_FEE' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS upfront_fee,
+  CAST(CASE WHEN upper(type_group) = 'OTHER_INCOME' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS other_taxable_income,
+  CAST(CASE WHEN upper(type_group) = 'OTHER_DEDUCTION' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS other_taxable_deduction,
+  CAST(CASE WHEN upper(type_group) = 'OTHER_INCOME' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS other_non_taxable_income,
+  CAST(CASE WHEN upper(type_group) = 'OTHER_DEDUCTION' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS other_non_taxable_deduction,
+  CAST(CASE WHEN upper(type_group) = 'DEBT_CLEARANCE' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS debt_clearance,
+  CAST(CASE WHEN upper(type_group) = 'WOFF' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS woff,
+  CAST(CASE WHEN upper(type_group) = 'WON' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS won,
+  CAST(CASE WHEN upper(type_group) = 'ADVANCE' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS advance,
+  CAST(CASE WHEN upper(type_group) IN ('BONUS', 'ALLOWANCE', 'COMMISSION', 'CONTEST', 'OTHER_INCOME', 'OTHER_DEDUCTION')
+            AND tax_nontax = 'Taxable' THEN amount ELSE 0 END AS DECIMAL(20, 2)) AS taxable_income_m
+FROM taxed WHERE type_code IS NOT NULL
+""")
+
+_KEY = "pay_date, channel, channel_name, partner_code, partner_name"
+
+# Summary rows before closing balance.
+PERIOD_SUMMARY_SQL = _over_settlement(
+    f"SELECT {_KEY}, cutoff_date, balance_forward, paid, bonus, allowance, commission, contest, upfront_fee,"
+    " other_taxable_income, other_taxable_deduction, other_non_taxable_income, other_non_taxable_deduction,"
+    " debt_clearance, woff, won, taxable_income_m, taxable_income_y, tax_m, tax_y, hold_payment_y FROM summary",
+    summary=True,
+)
+
+# Income after tax, net income and ending balance per summary row.
+CLOSING_BALANCE_SQL = _over_settlement(
+    f"SELECT {_KEY}, income_after_tax, net_income, ending_balance FROM summary", summary=True
+)
+
+# Transfer and debt per summary row.
+PAYOUT_AND_DEBT_SQL = _over_settlement(
+    f"SELECT {_KEY}, ending_balance, hold_payment_y, payment_bank_transfer, debt_m FROM summary", summary=True
+)
+
+# Carried balances of partners without a typed line at the standard cutoff.
+DORMANT_PARTNER_BALANCES_SQL = _over_settlement(r"""
+SELECT o.partner_code, o.channel, o.pay_date AS prev_cutoff_date, o.ending_balance, o.hold_payment_y, o.taxable_income_y
+FROM opening o
+WHERE NOT EXISTS (SELECT 1 FROM taxed t WHERE t.type_code IS NOT NULL AND t.partner_code = o.partner_code)
+""", summary=True)
+
+# Summary taxable income against the ledger lines it came from.
+LEDGER_SUMMARY_RECONCILIATION_SQL = _over_settlement(r"""
+, led AS (SELECT pay_date, channel, channel_name, partner_code, partner_name, sum(amount) AS amt FROM taxed
+          WHERE type_code IS NOT NULL AND tax_nontax = 'Taxable'
+            AND upper(type_group) IN ('BONUS', 'ALLOWANCE', 'COMMISSION', 'CONTEST', 'OTHER_INCOME', 'OTHER_DEDUCTION')
+          GROUP BY ALL),
+orows AS (SELECT partner_code, count(*) AS n FROM opening GROUP BY partner_code)
+SELECT s.pay_date, s.channel, s.channel_name, s.partner_code, s.partner_name,
+       CAST(coalesce(l.amt, 0) AS DECIMAL(20, 2)) AS ledger_taxable_income,
+       s.taxable_income_m AS summary_taxable_income, coalesce(o.n, 0) AS opening_rows,
+       CAST(s.taxable_income_m - coalesce(l.amt, 0) AS DECIMAL(20, 2)) AS difference
+FROM summary s
+LEFT JOIN led l ON l.pay_date IS NOT DISTINCT FROM s.pay_date AND l.channel IS NOT DISTINCT FROM s.channel
+  AND l.channel_name IS NOT DISTINCT FROM s.channel_name AND l.partner_code IS NOT DISTINCT FROM s.partner_code
+  AND l.partner_name IS NOT DISTINCT FROM s.partner_name
+LEFT JOIN orows o ON o.partner_code = s.partner_code
+""".replace("\n, led AS", "\nWITH led AS"), summary=True)
+
+# Partners paid several times over because several eligibility rows match them.
+COMMISSION_FANOUT_AUDIT_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + r"""
+, counts AS (SELECT partner_code, count(*) AS n FROM elig GROUP BY partner_code HAVING count(*) > 1),
+src AS (SELECT partner_code, sum(com_amount) AS amt FROM classified GROUP BY partner_code),
+paid AS (SELECT partner_code, sum(amount) AS amt FROM comm GROUP BY partner_code)
+SELECT c.partner_code, c.n AS eligibility_rows, CAST(coalesce(src.amt, 0) AS DECIMAL(20, 2)) AS source_amount,
+       CAST(coalesce(paid.amt, 0) AS DECIMAL(20, 2)) AS paid_amount
+FROM counts c LEFT JOIN src ON src.partner_code = c.partner_code LEFT JOIN paid ON paid.partner_code = c.partner_code
+""")
+
+# Mapping keys with several rows and whether the standard cutoff's lines use them.
+MAPPING_KEY_VIOLATIONS_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + RAW_LINES_SQL + r"""
+SELECT g.type, g.channel, count(*) AS copies,
+       EXISTS (SELECT 1 FROM raw_lines l WHERE l.type_code = g.type AND l.channel = g.channel) AS used_at_cutoff
+FROM g WHERE g.type IS NOT NULL AND g.channel IS NOT NULL
+GROUP BY g.type, g.channel HAVING count(*) > 1
+""")

@@ -23,6 +23,17 @@ ORACLES = {
     "bank_transfer_list": settle_sql.BANK_TRANSFER_LIST_SQL,
     "partners_in_debt": settle_sql.PARTNERS_IN_DEBT_SQL,
     "top_partner_payouts": settle_sql.TOP_PARTNER_PAYOUTS_SQL,
+    "hold_base": settle_sql.HOLD_BASE_SQL,
+    "assemble_ledger": settle_sql.ASSEMBLE_LEDGER_SQL,
+    "enrich_lines": settle_sql.ENRICH_LINES_SQL,
+    "bucket_lines": settle_sql.BUCKET_LINES_SQL,
+    "period_summary": settle_sql.PERIOD_SUMMARY_SQL,
+    "closing_balance": settle_sql.CLOSING_BALANCE_SQL,
+    "payout_and_debt": settle_sql.PAYOUT_AND_DEBT_SQL,
+    "dormant_partner_balances": settle_sql.DORMANT_PARTNER_BALANCES_SQL,
+    "ledger_summary_reconciliation": settle_sql.LEDGER_SUMMARY_RECONCILIATION_SQL,
+    "commission_fanout_audit": settle_sql.COMMISSION_FANOUT_AUDIT_SQL,
+    "mapping_key_violations": settle_sql.MAPPING_KEY_VIOLATIONS_SQL,
     "orphan_releases": audits_sql.ORPHAN_RELEASES_SQL,
     "stored_transfer_audit": audits_sql.STORED_TRANSFER_AUDIT_SQL,
     "late_commissions": audits_sql.LATE_COMMISSIONS_SQL,
@@ -41,6 +52,16 @@ ORACLES = {
     "ytd_reset_audit": audits_sql.YTD_RESET_AUDIT_SQL,
     "cutoff_calendar_gaps": audits_sql.CUTOFF_CALENDAR_GAPS_SQL,
     "arrival_lag_profile": audits_sql.ARRIVAL_LAG_PROFILE_SQL,
+    "commission_eligibility": audits_sql.COMMISSION_ELIGIBILITY_SQL,
+    "release_lines": audits_sql.RELEASE_LINES_SQL,
+    "adhoc_lines": audits_sql.ADHOC_LINES_SQL,
+    "ineligible_commissions": audits_sql.INELIGIBLE_COMMISSIONS_SQL,
+    "opening_fanout_audit": audits_sql.OPENING_FANOUT_AUDIT_SQL,
+    "unmatched_bonus_results": audits_sql.UNMATCHED_BONUS_RESULTS_SQL,
+    "request_scope_totals": audits_sql.REQUEST_SCOPE_TOTALS_SQL,
+    "partner_scope": audits_sql.PARTNER_SCOPE_SQL,
+    "hold_active_periods": audits_sql.HOLD_ACTIVE_PERIODS_SQL,
+    "load_inputs": audits_sql.LOAD_INPUTS_SQL,
 }
 
 
