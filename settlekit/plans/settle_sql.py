@@ -437,3 +437,148 @@ SELECT g.type, g.channel, count(*) AS copies,
 FROM g WHERE g.type IS NOT NULL AND g.channel IS NOT NULL
 GROUP BY g.type, g.channel HAVING count(*) > 1
 """)
+
+# The corrected reading: one eligibility row per partner (least channel name)
+# and no agents' entries.
+_CORRECTED_LINES_SQL = RAW_LINES_SQL.replace(
+    """elig AS (
+  SELECT s.partner_code, s.channel_name
+  FROM s JOIN cal ON cal.cnb_code = s.code
+         JOIN g ON g.type = s.bonus_type AND g.channel = cal.channel
+  WHERE cal.cutoff_date = DATE '2024-06-30' AND s.cnb_type = 2 AND g.type_group = 'COMMISSION'
+),""",
+    """elig AS (
+  SELECT s.partner_code, min(s.channel_name) AS channel_name
+  FROM s JOIN cal ON cal.cnb_code = s.code
+         JOIN g ON g.type = s.bonus_type AND g.channel = cal.channel
+  WHERE cal.cutoff_date = DATE '2024-06-30' AND s.cnb_type = 2 AND g.type_group = 'COMMISSION'
+  GROUP BY s.partner_code
+),""",
+).replace(
+    "  WHERE a.cutoff_date = DATE '2024-06-30'\n),",
+    "  WHERE a.cutoff_date = DATE '2024-06-30' AND a.agent_code IS NULL\n),",
+)
+
+_CORRECTED_SUMMARY_CTES = r"""
+prev AS (
+  SELECT partner_code, max(cutoff_date) AS prev_cutoff_date FROM cc
+  WHERE cutoff_type = 'CNB_CUTOFF' AND cutoff_date < DATE '2024-06-30' GROUP BY partner_code
+),
+osum AS (
+  SELECT ps.partner_code, ps.channel, sum(ps.ending_balance) AS eb, sum(ps.payment_bank_transfer) AS tr,
+         sum(ps.hold_payment_y) AS hy,
+         sum(CASE WHEN year(ps.pay_date) <> 2024 THEN 0 ELSE ps.taxable_income_y END) AS ytd
+  FROM ps JOIN prev ON ps.partner_code = prev.partner_code AND ps.pay_date = prev.prev_cutoff_date
+  GROUP BY ps.partner_code, ps.channel
+),
+lsum AS (
+  SELECT partner_code, channel, max(channel_name) AS channel_name, max(partner_name) AS partner_name,
+    sum(CASE WHEN upper(type_group) = 'BONUS' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS bonus,
+    sum(CASE WHEN upper(type_group) = 'ALLOWANCE' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS allowance,
+    sum(CASE WHEN upper(type_group) = 'COMMISSION' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS commission,
+    sum(CASE WHEN upper(type_group) = 'CONTEST' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS contest,
+    sum(CASE WHEN upper(type_group) = 'UPFRONT_FEE' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS upfront_fee,
+    sum(CASE WHEN upper(type_group) = 'OTHER_INCOME' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS other_taxable_income,
+    sum(CASE WHEN upper(type_group) = 'OTHER_DEDUCTION' AND tax_nontax = 'Taxable' THEN amount ELSE 0 END) AS other_taxable_deduction,
+    sum(CASE WHEN upper(type_group) = 'OTHER_INCOME' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END) AS other_non_taxable_income,
+    sum(CASE WHEN upper(type_group) = 'OTHER_DEDUCTION' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END) AS other_non_taxable_deduction,
+    sum(CASE WHEN upper(type_group) = 'DEBT_CLEARANCE' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END) AS debt_clearance,
+    sum(CASE WHEN upper(type_group) = 'WOFF' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END) AS woff,
+    sum(CASE WHEN upper(type_group) = 'WON' AND tax_nontax = 'NonTaxable' THEN amount ELSE 0 END) AS won,
+    coalesce(sum(CASE WHEN upper(type_group) IN ('BONUS', 'ALLOWANCE', 'COMMISSION', 'CONTEST', 'OTHER_INCOME', 'OTHER_DEDUCTION')
+                      AND tax_nontax = 'Taxable' THEN amount ELSE 0 END), 0) AS tim
+  FROM taxed WHERE type_code IS NOT NULL GROUP BY partner_code, channel
+),
+rows0 AS (
+  SELECT coalesce(l.partner_code, o.partner_code) AS partner_code, coalesce(l.channel, o.channel) AS channel,
+         l.channel_name, l.partner_name, l.partner_code IS NOT NULL OR l.channel IS NOT NULL OR o.partner_code IS NULL AS has_lines,
+         coalesce(o.eb, 0) AS balance_forward, -coalesce(o.tr, 0) AS paid, coalesce(o.hy, 0) AS hold_y0,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.bonus ELSE 0 END AS bonus,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.allowance ELSE 0 END AS allowance,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.commission ELSE 0 END AS commission,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.contest ELSE 0 END AS contest,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.upfront_fee ELSE 0 END AS upfront_fee,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.other_taxable_income ELSE 0 END AS other_taxable_income,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.other_taxable_deduction ELSE 0 END AS other_taxable_deduction,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.other_non_taxable_income ELSE 0 END AS other_non_taxable_income,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.other_non_taxable_deduction ELSE 0 END AS other_non_taxable_deduction,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.debt_clearance ELSE 0 END AS debt_clearance,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.woff ELSE 0 END AS woff,
+         CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.won ELSE 0 END AS won,
+         coalesce(l.tim, 0) AS taxable_income_m, coalesce(l.tim, 0) + coalesce(o.ytd, 0) AS taxable_income_y
+  FROM lsum l FULL OUTER JOIN osum o ON l.partner_code = o.partner_code AND l.channel = o.channel
+),
+closed AS (
+  SELECT *, taxable_income_m AS income_after_tax,
+         taxable_income_m + coalesce(other_non_taxable_deduction, 0) + coalesce(other_non_taxable_income, 0)
+           + coalesce(won, 0) + coalesce(woff, 0) AS net_income
+  FROM rows0
+),
+closed2 AS (SELECT *, balance_forward + coalesce(debt_clearance, 0) + paid + net_income AS ending_balance FROM closed),
+payout_holds AS (
+  SELECT 'HOLD_PARTNER' AS data_type, h.id AS ref_id, h.channel, h.channel_name, h.partner_code, c.partner_name,
+         CAST(CASE WHEN h.value_type = '02' THEN h.hold_value
+                   WHEN c.taxable_income_m > 0
+                     THEN round(CAST(h.hold_value AS DECIMAL(18, 2)) * CAST(c.taxable_income_m AS DECIMAL(18, 2)) * 0.01, 0)
+                   ELSE 0 END AS DECIMAL(20, 2)) AS amount,
+         CAST(CASE WHEN h.value_type = '01' THEN h.hold_value * 0.01 END AS DECIMAL(12, 6)) AS percentage
+  FROM active h JOIN closed2 c ON c.partner_code = h.partner_code AND c.channel = h.channel
+  WHERE h.holding_type = '01' AND h.partner_code IN (SELECT code FROM p WHERE code IS NOT NULL)
+),
+payout_releases AS (
+  SELECT 'RELEASE_PARTNER' AS data_type, r.id AS ref_id, r.channel, r.channel_name, r.partner_code,
+         CAST(NULL AS VARCHAR) AS partner_name, r.amount, CAST(NULL AS DECIMAL(12, 6)) AS percentage
+  FROM rl r JOIN h ON r.hold_ref_id = h.id
+  WHERE r.cutoff_date = DATE '2024-06-30' AND h.holding_type = '01' AND h.agent_code IS NULL
+),
+moves AS (
+  SELECT partner_code, channel,
+         sum(CASE WHEN data_type = 'HOLD_PARTNER' THEN amount ELSE 0 END) AS hm,
+         sum(CASE WHEN data_type = 'RELEASE_PARTNER' THEN amount ELSE 0 END) AS rp
+  FROM (SELECT * FROM payout_holds UNION ALL SELECT * FROM payout_releases) GROUP BY partner_code, channel
+),
+final AS (
+  SELECT c.*, m.hm AS hold_payment_m, m.rp AS release_payment,
+         CASE WHEN m.partner_code IS NULL THEN c.hold_y0 ELSE c.hold_y0 - coalesce(m.rp, 0) + coalesce(m.hm, 0) END AS hold_payment_y
+  FROM closed2 c LEFT JOIN moves m ON m.partner_code = c.partner_code AND m.channel = c.channel
+)
+"""
+
+# The summary rows the standard run stores under the corrected policy.
+SETTLE_PERIOD_CORRECTED_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + _CORRECTED_LINES_SQL + "," + TAXED_LINES_SQL + "," + _CORRECTED_SUMMARY_CTES + r"""
+SELECT DATE '2024-06-30' AS pay_date, DATE '2024-06-30' AS cutoff_date, channel, channel_name, partner_code, partner_name,
+       NULL::VARCHAR AS agent_code, NULL::VARCHAR AS contract_type,
+       CAST(balance_forward AS DECIMAL(20, 2)) AS balance_forward, CAST(paid AS DECIMAL(20, 2)) AS paid,
+       CAST(bonus AS DECIMAL(20, 2)) AS bonus, CAST(allowance AS DECIMAL(20, 2)) AS allowance,
+       CAST(commission AS DECIMAL(20, 2)) AS commission, CAST(contest AS DECIMAL(20, 2)) AS contest,
+       CAST(upfront_fee AS DECIMAL(20, 2)) AS upfront_fee,
+       CAST(other_taxable_income AS DECIMAL(20, 2)) AS other_taxable_income,
+       CAST(other_taxable_deduction AS DECIMAL(20, 2)) AS other_taxable_deduction,
+       CAST(other_non_taxable_income AS DECIMAL(20, 2)) AS other_non_taxable_income,
+       CAST(other_non_taxable_deduction AS DECIMAL(20, 2)) AS other_non_taxable_deduction,
+       CAST(debt_clearance AS DECIMAL(20, 2)) AS debt_clearance, CAST(woff AS DECIMAL(20, 2)) AS woff,
+       CAST(won AS DECIMAL(20, 2)) AS won, CAST(taxable_income_m AS DECIMAL(20, 2)) AS taxable_income_m,
+       CAST(taxable_income_y AS DECIMAL(20, 2)) AS taxable_income_y, CAST(0 AS DECIMAL(20, 2)) AS tax_m,
+       CAST(0 AS DECIMAL(20, 2)) AS tax_y, NULL::DECIMAL(20, 2) AS tax_hold_return, NULL::DECIMAL(20, 2) AS tax_hold_y,
+       NULL::DECIMAL(20, 2) AS cash_advance, NULL::DECIMAL(20, 2) AS bank_return,
+       CAST(income_after_tax AS DECIMAL(20, 2)) AS income_after_tax, CAST(net_income AS DECIMAL(20, 2)) AS net_income,
+       CAST(ending_balance AS DECIMAL(20, 2)) AS ending_balance, CAST(hold_payment_m AS DECIMAL(20, 2)) AS hold_payment_m,
+       CAST(hold_payment_y AS DECIMAL(20, 2)) AS hold_payment_y, CAST(release_payment AS DECIMAL(20, 2)) AS release_payment,
+       CAST(greatest(ending_balance - hold_payment_y, 0) AS DECIMAL(20, 2)) AS payment_bank_transfer,
+       CAST(CASE WHEN ending_balance < 0 THEN ending_balance ELSE 0 END AS DECIMAL(20, 2)) AS debt_m,
+       'settle' AS created_by, TIMESTAMP '2024-07-01 00:00:00' AS created_date
+FROM final
+""")
+
+# The ledger lines the standard run stores under the corrected policy.
+SETTLE_PERIOD_CORRECTED_LEDGER_SQL = (
+    "WITH" + INPUT_VIEWS_SQL + "," + _CORRECTED_LINES_SQL + "," + TAXED_LINES_SQL + "," + _CORRECTED_SUMMARY_CTES + r"""
+SELECT * FROM taxed
+UNION ALL
+SELECT data_type, ref_id, DATE '2024-06-30', DATE '2024-06-30', DATE '2024-06-30', channel, channel_name, partner_code,
+       partner_name, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, amount, NULL, NULL, percentage,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       'settle', TIMESTAMP '2024-07-01 00:00:00'
+FROM (SELECT * FROM payout_holds UNION ALL SELECT * FROM payout_releases)
+""")

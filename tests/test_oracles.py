@@ -11,6 +11,8 @@ from tests.conftest import assert_same_rows, duck
 ORACLES = {
     "settle_period": settle_sql.SETTLE_PERIOD_SUMMARY_SQL,
     "settle_period_ledger": settle_sql.SETTLE_PERIOD_LEDGER_SQL,
+    "settle_period_corrected": settle_sql.SETTLE_PERIOD_CORRECTED_SQL,
+    "settle_period_corrected_ledger": settle_sql.SETTLE_PERIOD_CORRECTED_LEDGER_SQL,
     "bonus_lines": settle_sql.BONUS_LINES_SQL,
     "commission_lines": settle_sql.COMMISSION_LINES_SQL,
     "commission_classify": settle_sql.COMMISSION_CLASSIFY_SQL,
