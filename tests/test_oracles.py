@@ -73,3 +73,36 @@ def test_query_matches_sql(spark, sf001, name):
     got = getattr(jobs, name)(spark, sf001).toPandas()
     assert set(got.columns) == set(expected.columns)
     assert_same_rows(got, expected)
+
+
+# The odd tables repeat partner codes and mapping keys that the cutoff's lines
+# look up, so settlements (and everything read off them) must fail there; the
+# other queries must still match.
+ODD_SAFE = sorted(
+    n for n in ORACLES
+    if n not in {
+        "adhoc_lines", "bank_transfer_list", "bucket_lines", "channel_payout_report", "closing_balance",
+        "dormant_partner_balances", "enrich_lines", "ledger_summary_reconciliation", "line_tax",
+        "missing_partner_lookup", "partners_in_debt", "payout_and_debt", "period_summary",
+        "positive_deduction_audit", "settle_period", "settle_period_corrected", "settle_period_corrected_ledger",
+        "settle_period_ledger", "tax_by_type_group", "top_partner_payouts", "unmapped_type_lines",
+    }
+)
+
+
+@pytest.mark.parametrize("name", ODD_SAFE)
+def test_query_matches_sql_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, odd).toPandas(), duck(odd).sql(ORACLES[name]).df())
+
+
+def test_settlement_fails_on_ambiguous_lookups_and_writes_nothing(spark, data_root):
+    from settlekit.operators.keys import DuplicateLookupKey
+    from settlekit.plans.settle import settle_period
+    from settlekit.sources.inputs import load_inputs
+    from settlekit.sources.store import SettlementStore, new_work_dir
+
+    store = SettlementStore(spark, new_work_dir(spark, "odd"))
+    with pytest.raises(DuplicateLookupKey):
+        settle_period(spark, load_inputs(spark, f"{data_root}/odd"), jobs.SETTLE_RUN, store)
+    assert store.ledger.read().count() == 0 and store.summary.read().count() == 0
