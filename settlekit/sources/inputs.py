@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.functions.text import blank_to_null, not_a_number
+from settlekit.functions.text import blank_to_null, is_decimal_text, not_a_number
 from settlekit.schemas import INPUT_SCHEMAS, SETTLEMENT_INPUTS, names
 
 QUARANTINE_REASON = "not a number"
@@ -57,7 +57,7 @@ def bonus_quarantine(bonus_results: DataFrame) -> DataFrame:
 
 def payable_bonus_results(bonus_results: DataFrame) -> DataFrame:
     """Results whose value is a number or missing; these may become bonus lines."""
-    return bonus_results.where(~not_a_number(F.col("result_value")) | F.col("result_value").isNull())
+    return bonus_results.where(F.col("result_value").isNull() | is_decimal_text(F.col("result_value")))
 
 
 @dataclass(frozen=True)
