@@ -16,7 +16,7 @@ from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.summary import SETTLEMENT_CUTOFF
 from settlekit.operators.keys import assert_unique_lookups
-from settlekit.plans.settle import Settlement, publish_period, settle_period, typed_ledger
+from settlekit.plans.settle import Prepared, Settlement, prepare, publish_period, settle_period, typed_ledger
 from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, names
 from settlekit.sources.inputs import Inputs, load_inputs
 from settlekit.sources.store import SettlementStore, checkpoint_root
@@ -85,10 +85,19 @@ def settle_periods(
     done = set(store.completed())
     todo = [r for r in runs if r.cutoff not in done]
     if todo:
-        lines = _period_lines(spark, inputs, first.for_cutoffs([r.cutoff for r in runs]), store, policy)
+        batch = first.for_cutoffs([r.cutoff for r in runs])
+        lines = _period_lines(spark, inputs, batch, store, policy)
+        parts = _prepared_parts(spark, inputs, batch, store, policy)
         for run in todo:
-            typed = lines.where(F.col("pay_date") == F.lit(run.cutoff))
-            publish_period(spark, inputs, run, store, typed, policy, history=history_view(inputs, store, done))
+            def one(df: DataFrame | None, d=run.cutoff) -> DataFrame | None:
+                return None if df is None else df.where(F.col("pay_date") == F.lit(d))
+
+            typed = one(lines)
+            prepared = Prepared(one(parts.previous), one(parts.payout_holds), one(parts.payout_releases))
+            publish_period(
+                spark, inputs, run, store, typed, policy,
+                history=history_view(inputs, store, done), prepared=prepared,
+            )
             store.mark_completed(run.cutoff)
             done.add(run.cutoff)
             if on_period is not None:
@@ -108,6 +117,31 @@ def _period_lines(spark: SparkSession, inputs: Inputs, batch: Run, store: Settle
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*names(LEDGER_SCHEMA))
 
 
+def _prepared_parts(spark: SparkSession, inputs: Inputs, batch: Run, store: SettlementStore, policy: Policy) -> Prepared:
+    """Previous cutoffs, active payout holds and payout releases of every cutoff
+    of ``batch``, written once per store (partitioned by pay date)."""
+    parts = prepare(inputs, batch, policy)
+    marker = f"{store.root}/prepared_complete"
+    tables = {
+        "previous": parts.previous,
+        "payout_holds": parts.payout_holds,
+        "payout_releases": parts.payout_releases,
+    }
+    if not _exists(spark, marker):
+        for name, df in tables.items():
+            if df is not None:
+                df.write.mode("overwrite").partitionBy("pay_date").parquet(f"{store.root}/{name}")
+        spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(marker)
+    read = {}
+    for name, df in tables.items():
+        if df is not None:
+            cols = df.columns
+            read[name] = spark.read.schema(df.schema).parquet(f"{store.root}/{name}").select(*cols)
+        else:
+            read[name] = None
+    return Prepared(**read)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)

@@ -64,13 +64,41 @@ def typed_ledger(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN) -> DataF
     return line_tax(enrich_lines(raw, inputs.partners, inputs.gl_mapping))
 
 
-def _closed_summary(typed: DataFrame, inputs: Inputs, run: Run, policy: Policy, history: DataFrame) -> DataFrame:
-    opening = opening_balances(history, previous_cutoff(inputs.cutoff_calendar, run), run, policy)
+@dataclass(frozen=True)
+class Prepared:
+    """Parts of a cutoff's summary step that do not depend on earlier periods,
+    computed once for many cutoffs (each keeps ``pay_date``)."""
+
+    previous: DataFrame | None = None  # previous_cutoff rows
+    payout_holds: DataFrame | None = None  # active_holds rows
+    payout_releases: DataFrame | None = None  # assembled payout-release lines
+
+
+def prepare(inputs: Inputs, run: Run, policy: Policy) -> Prepared:
+    """The period-independent parts for all of the run's cutoffs."""
+    if not policy.partner_holds:
+        return Prepared(previous=previous_cutoff(inputs.cutoff_calendar, run))
+    released = release_lines(inputs.releases, inputs.holds, run, holding_type=PAYOUT_HOLD)
+    return Prepared(
+        previous=previous_cutoff(inputs.cutoff_calendar, run),
+        payout_holds=active_holds(inputs.holds, run),
+        payout_releases=assemble_ledger([released], run),
+    )
+
+
+def _closed_summary(
+    typed: DataFrame, inputs: Inputs, run: Run, policy: Policy, history: DataFrame, prepared: Prepared | None = None
+) -> DataFrame:
+    previous = prepared.previous if prepared and prepared.previous is not None else previous_cutoff(inputs.cutoff_calendar, run)
+    opening = opening_balances(history, previous, run, policy)
     return closing_balance(period_summary(bucket_lines(typed), opening, run, policy))
 
 
-def payout_lines(closed: DataFrame, inputs: Inputs, run: Run) -> DataFrame:
+def payout_lines(closed: DataFrame, inputs: Inputs, run: Run, prepared: Prepared | None = None) -> DataFrame:
     """Payout-hold lines and their releases (not enriched, untyped)."""
+    if prepared is not None and prepared.payout_holds is not None:
+        holds = partner_hold_lines(prepared.payout_holds, closed, inputs.partners, run)
+        return assemble_ledger([holds], run).unionByName(prepared.payout_releases)
     holds = partner_hold_lines(active_holds(inputs.holds, run), closed, inputs.partners, run)
     released = release_lines(inputs.releases, inputs.holds, run, holding_type=PAYOUT_HOLD)
     return assemble_ledger([holds, released], run)
@@ -150,12 +178,13 @@ def publish_period(
     history: DataFrame | None = None,
     update_history: bool = False,
     staged: list[str] | None = None,
+    prepared: Prepared | None = None,
 ) -> Settlement:
     """Summarise already materialised typed lines of one cutoff and publish
     ledger and summary for the run's scope."""
     history = inputs.prior_summaries if history is None else history
     staged = list(staged or [])
-    closed = _closed_summary(typed, inputs, run, policy, history)
+    closed = _closed_summary(typed, inputs, run, policy, history, prepared)
     if policy.partner_holds:
         # Payout-hold lines and the final summary both read the closed summary;
         # keep it for the period instead of computing it twice (recomputed from
@@ -164,7 +193,7 @@ def publish_period(
     if run.partners is None and not update_history:
         # All partners: the published ledger partition itself holds the
         # payout-hold lines the summary needs, so nothing else is staged.
-        fresh_ledger = typed.unionByName(payout_lines(closed, inputs, run)) if policy.partner_holds else typed
+        fresh_ledger = typed.unionByName(payout_lines(closed, inputs, run, prepared)) if policy.partner_holds else typed
         store.ledger.overwrite_period(run.cutoff, fresh_ledger)
         extra = None
         if policy.partner_holds:
@@ -178,7 +207,7 @@ def publish_period(
         return Settlement(ledger=store.ledger.read_period(run.cutoff), summary=store.summary.read_period(run.cutoff))
     extra = None
     if policy.partner_holds:
-        path, extra = store.stage(payout_lines(closed, inputs, run), LEDGER_SCHEMA)
+        path, extra = store.stage(payout_lines(closed, inputs, run, prepared), LEDGER_SCHEMA)
         staged.append(path)
     summary = _final_summary(closed, extra, run)
     fresh_ledger = typed if extra is None else typed.unionByName(extra)

@@ -144,3 +144,15 @@ def test_stored_run_equals_the_lazy_run(spark, sf001, policy):
     stored = settle_period(spark, inputs, run, _store(spark, f"stored-{policy.name}"), policy)
     assert_same_rows(stored.summary.toPandas(), lazy.summary.toPandas())
     assert_same_rows(stored.ledger.toPandas(), lazy.ledger.toPandas())
+
+
+def test_first_replayed_period_equals_a_single_settlement(spark, sf001):
+    from settlekit.plans import jobs
+    from settlekit.plans.settle import settle
+    from settlekit.sources.inputs import load_inputs
+
+    first = jobs.REPLAY_CUTOFFS[0]
+    replayed = jobs.replay_periods(spark, sf001)
+    assert {r[0] for r in replayed.select("pay_date").distinct().collect()} == set(jobs.REPLAY_CUTOFFS)
+    single = settle(load_inputs(spark, sf001), Run(first, jobs.REPLAY_USER, jobs.REPLAY_TS), AS_WRITTEN).summary
+    assert_same_rows(replayed.where(F.col("pay_date") == F.lit(first)).toPandas(), single.toPandas())
