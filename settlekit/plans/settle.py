@@ -181,7 +181,9 @@ def publish_period(
     prepared: Prepared | None = None,
 ) -> Settlement:
     """Summarise already materialised typed lines of one cutoff and publish
-    ledger and summary for the run's scope."""
+    ledger and summary (and the history with ``update_history``) for the run's
+    scope, in that order.  ``staged`` folders are removed once all is published;
+    after a failure they stay behind for inspection and recovery."""
     history = inputs.prior_summaries if history is None else history
     staged = list(staged or [])
     closed = _closed_summary(typed, inputs, run, policy, history, prepared)
@@ -190,49 +192,52 @@ def publish_period(
         # keep it for the period instead of computing it twice (recomputed from
         # lineage if an executor is lost).
         closed = closed.persist(StorageLevel.MEMORY_AND_DISK)
-    if run.partners is None and not update_history:
-        # All partners: the published ledger partition itself holds the
-        # payout-hold lines the summary needs, so nothing else is staged.
-        fresh_ledger = typed.unionByName(payout_lines(closed, inputs, run, prepared)) if policy.partner_holds else typed
-        store.ledger.overwrite_period(run.cutoff, fresh_ledger)
-        extra = None
-        if policy.partner_holds:
-            extra = store.ledger.read_period(run.cutoff).where(
-                F.col("data_type").isin("HOLD_PARTNER", "RELEASE_PARTNER")
-            )
-        store.summary.overwrite_period(run.cutoff, _final_summary(closed, extra, run))
-        closed.unpersist()
-        for path in staged:
-            store.remove_staging(path)
-        return Settlement(ledger=store.ledger.read_period(run.cutoff), summary=store.summary.read_period(run.cutoff))
-    extra = None
-    if policy.partner_holds:
-        path, extra = store.stage(payout_lines(closed, inputs, run, prepared), LEDGER_SCHEMA)
-        staged.append(path)
-    summary = _final_summary(closed, extra, run)
-    fresh_ledger = typed if extra is None else typed.unionByName(extra)
     if run.partners is None:
-        store.ledger.overwrite_period(run.cutoff, fresh_ledger)
-        path, summary = store.stage(summary, SUMMARY_SCHEMA)
-        staged.append(path)
-        store.summary.overwrite_period(run.cutoff, summary)
-        store.history.overwrite_period(run.cutoff, history_rows(summary))
+        _publish_all_partners(inputs, run, store, typed, closed, policy, update_history, prepared)
     else:
-        path, summary = store.stage(summary, SUMMARY_SCHEMA)
-        staged.append(path)
-        ledger_path = store.replace(store.ledger, fresh_ledger, run)
-        summary_path = store.replace(store.summary, summary, run)
-        staged += [ledger_path, summary_path]
-        history_path = store.replace(store.history, history_rows(summary), run) if update_history else None
-        if history_path:
-            staged.append(history_path)
-        store.publish(store.ledger, ledger_path, run.cutoff)
-        store.publish(store.summary, summary_path, run.cutoff)
-        if history_path:
-            store.publish(store.history, history_path, run.cutoff)
+        staged += _publish_scoped(inputs, run, store, typed, closed, policy, update_history, prepared)
     closed.unpersist()
-    # Staged copies are only dropped once everything is published; after a
-    # failure they stay behind for inspection and recovery.
     for path in staged:
         store.remove_staging(path)
     return Settlement(ledger=store.ledger.read_period(run.cutoff), summary=store.summary.read_period(run.cutoff))
+
+
+def _publish_all_partners(
+    inputs: Inputs, run: Run, store: SettlementStore, typed: DataFrame, closed: DataFrame,
+    policy: Policy, update_history: bool, prepared: Prepared | None,
+) -> None:
+    """The whole pay date is replaced, so each table's partition is written
+    directly; the published ledger partition itself supplies the payout-hold
+    lines the summary needs, and the published summary the history rows."""
+    fresh = typed.unionByName(payout_lines(closed, inputs, run, prepared)) if policy.partner_holds else typed
+    store.ledger.overwrite_period(run.cutoff, fresh)
+    extra = None
+    if policy.partner_holds:
+        extra = store.ledger.read_period(run.cutoff).where(F.col("data_type").isin("HOLD_PARTNER", "RELEASE_PARTNER"))
+    store.summary.overwrite_period(run.cutoff, _final_summary(closed, extra, run))
+    if update_history:
+        store.history.overwrite_period(run.cutoff, history_rows(store.summary.read_period(run.cutoff)))
+
+
+def _publish_scoped(
+    inputs: Inputs, run: Run, store: SettlementStore, typed: DataFrame, closed: DataFrame,
+    policy: Policy, update_history: bool, prepared: Prepared | None,
+) -> list[str]:
+    """Only the listed partners are replaced: each table's surviving and new rows
+    are staged before its partition is overwritten.  Returns the staged folders."""
+    staged = []
+    extra = None
+    if policy.partner_holds:
+        path, extra = store.stage(payout_lines(closed, inputs, run, prepared), LEDGER_SCHEMA)
+        staged.append(path)
+    path, summary = store.stage(_final_summary(closed, extra, run), SUMMARY_SCHEMA)
+    staged.append(path)
+    fresh_ledger = typed if extra is None else typed.unionByName(extra)
+    targets = [(store.ledger, fresh_ledger), (store.summary, summary)]
+    if update_history:
+        targets.append((store.history, history_rows(summary)))
+    paths = [(table, store.replace(table, rows, run)) for table, rows in targets]
+    staged += [p for _, p in paths]
+    for table, p in paths:
+        store.publish(table, p, run.cutoff)
+    return staged
