@@ -122,3 +122,21 @@ def test_settlement_readiness_adds_up_the_single_audits(spark, sf001):
     assert got["agents' entries booked to the partner"] == (len(agents), M(agents.amount.dropna().sum() if len(agents) else 0))
     ineligible = audits.ineligible_commissions(inputs, run).toPandas()
     assert got["commission of partners without an eligible scheme"][0] == ineligible["items"].sum()
+
+
+def test_loaded_copies_match_the_load_report(spark, sf001):
+    import tempfile
+
+    from settlekit.plans import jobs
+    from settlekit.sources.inputs import read_written
+
+    out = tempfile.mkdtemp(prefix="loaded-")
+    report = {r["table_name"]: r.asDict() for r in jobs.load_inputs(spark, sf001, out_dir=out).collect()}
+    assert len(report) == 11
+    for name, row in report.items():
+        assert read_written(spark, f"{out}/{name}", name).count() == row["rows_loaded"], name
+    assert report["commissions"]["dropped_copies"] > 0 and report["bonus_results"]["quarantined"] > 0
+    quarantined = spark.read.parquet(f"{out}/bonus_quarantine")
+    assert quarantined.count() == report["bonus_results"]["quarantined"]
+    assert {r[0] for r in quarantined.select("reason").distinct().collect()} == {"not a number"}
+    assert read_written(spark, f"{out}/partners", "partners").where("name = ''").count() == 0
