@@ -207,3 +207,28 @@ def test_transfer_and_debt_laws(spark, sf001):
         | (F.col("debt_m") != F.least(F.col("ending_balance"), F.lit(0)))
     )
     assert bad.count() == 0 and s.count() > 0
+
+
+def test_partner_scope_agrees_with_the_list_parser(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Partner lists made up for the test: codes, stray spaces, empty items and repeats.
+    item = st.sampled_from(["PT1", "pt1", "PT2", " PT3", "PT4 ", "", " ", "  PT1  "])
+    lists = st.one_of(st.none(), st.lists(item, max_size=6).map(",".join))
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(lists, min_size=1, max_size=5))
+    def check(texts):
+        reqs = table(spark, "run_requests", [
+            dict(request_id=i, cutoff_date=CUT, partner_list=t, username="u") for i, t in enumerate(texts)
+        ])
+        got = {}
+        for r in partner_scope(reqs).collect():
+            got.setdefault(r["request_id"], set()).add(None if r["select_all"] else r["partner_code"])
+        for i, t in enumerate(texts):
+            parsed = parse_partner_list(t)
+            expected = {None} if parsed is None else set(parsed)
+            assert got.get(i, set()) == expected, (t, got.get(i))
+
+    check()
