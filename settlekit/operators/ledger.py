@@ -90,10 +90,8 @@ def commission_type():
 def commission_classify(commissions: DataFrame, run: Run) -> DataFrame:
     """Commission items paid at the cutoff, one per id, with their commission type."""
     paid = scope_filter(commissions.where(in_periods(F.col("pay_date"), run)), run)
-    return distinct_items(paid).select(
-        "id", "partner_code", "channel", "cutoff_date", "pay_date", "frequency",
-        "component_year", "com_amount", commission_type().alias("com_type"),
-    )
+    cols = ["partner_code", "channel", "cutoff_date", "pay_date", "frequency", "component_year", "com_amount"]
+    return distinct_items(paid, *cols).select("id", *cols, commission_type().alias("com_type"))
 
 
 def commission_lines(

@@ -26,7 +26,7 @@ def commission_amount_quantiles(inputs: Inputs, accuracy: int = 10_000) -> DataF
     The item count is exact; the quantiles are data values whose rank is within
     ``1/accuracy`` of the target rank.
     """
-    items = distinct_items(inputs.commissions).where(F.col("com_amount").isNotNull())
+    items = distinct_items(inputs.commissions, "pay_date", "com_amount").where(F.col("com_amount").isNotNull())
     q = items.groupBy("pay_date").agg(
         F.count(F.lit(1)).alias("items"),
         F.percentile_approx("com_amount", [0.5, 0.9, 0.99], accuracy).alias("q"),
@@ -43,7 +43,7 @@ def heavy_commission_partners(inputs: Inputs, min_share: float = 0.01) -> DataFr
     Counts are combined map-side per partner, so a partner with a large share
     never lands in one task; only the overall total comes to the driver.
     """
-    items = distinct_items(inputs.commissions).select("id", "partner_code")
+    items = distinct_items(inputs.commissions, "partner_code")
     per_partner = items.groupBy("partner_code").agg(F.count(F.lit(1)).alias("n"))
     total = per_partner.agg(F.sum("n")).collect()[0][0] or 0
     if total == 0:

@@ -117,7 +117,9 @@ def hold_active_periods(inputs: Inputs, first: dt.date, last: dt.date) -> DataFr
 
 def commission_by_year_type(inputs: Inputs) -> DataFrame:
     """All commission items by pay date, channel and commission type, with claw-backs."""
-    items = distinct_items(inputs.commissions).withColumn("com_type", commission_type())
+    items = distinct_items(
+        inputs.commissions, "pay_date", "channel", "frequency", "component_year", "com_amount"
+    ).withColumn("com_type", commission_type())
     return items.groupBy("pay_date", "channel", "com_type").agg(
         F.count(F.lit(1)).alias("items"),
         money(F.sum("com_amount")).alias("amount"),
@@ -329,7 +331,7 @@ def stored_transfer_audit(inputs: Inputs) -> DataFrame:
 
 def late_commissions(inputs: Inputs) -> DataFrame:
     """Commission items that arrived after their pay date had passed."""
-    items = distinct_items(inputs.commissions)
+    items = distinct_items(inputs.commissions, "pay_date", "partner_code", "com_amount", "created_date")
     late = items.where(F.col("created_date") >= F.date_add("pay_date", 1).cast("timestamp_ntz"))
     return late.groupBy("pay_date", "partner_code").agg(
         F.count(F.lit(1)).alias("late_items"),
@@ -347,7 +349,7 @@ def arrival_lag_profile(inputs: Inputs) -> DataFrame:
         )
 
     rows = (
-        lags(distinct_items(inputs.commissions), "commissions", "pay_date")
+        lags(distinct_items(inputs.commissions, "pay_date", "created_date"), "commissions", "pay_date")
         .unionByName(lags(inputs.adjustments, "adjustments", "cutoff_date"))
         .unionByName(lags(inputs.bonus_results, "bonus_results", "calculate_date"))
     )

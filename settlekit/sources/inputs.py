@@ -37,14 +37,17 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return blank_to_null(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
 
 
-def distinct_items(commissions: DataFrame) -> DataFrame:
-    """One row per commission id.
-
-    Re-delivered copies are identical rows, so removing exact repeats keeps one
-    row per id.  Grouping by the whole row keeps the work in a hash
-    aggregation (keeping the first row per id would need a sort), and the
-    shuffle is spread by the row hash, which the unique id dominates.
+def distinct_items(commissions: DataFrame, *columns: str) -> DataFrame:
+    """One row per commission id, with ``id`` and the given columns (all when none).
+
+    Re-delivered copies are identical rows, so removing exact repeats of the
+    projected columns (``id`` among them) keeps one row per id.  Projecting
+    first keeps unused columns out of the scan and the shuffle; grouping by
+    the row keeps the work in a hash aggregation (keeping the first row per id
+    would need a sort), spread by the row hash, which the unique id dominates.
     """
+    if columns:
+        commissions = commissions.select("id", *[c for c in columns if c != "id"])
     return commissions.distinct()
 
 
