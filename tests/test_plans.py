@@ -39,6 +39,8 @@ def test_date_filters_reach_the_scans(spark, data_root):
     text = plan_text(jobs.commission_lines(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(pay_date,2024-06-30)" in text
     assert "EqualTo(cutoff_date,2024-06-30)" in text
+    # Columns the commission lines never use stay out of the scan.
+    assert "policy_no" not in text and "agent_code" not in text
 
 
 def test_copies_are_removed_by_a_hash_aggregate(spark, data_root):
