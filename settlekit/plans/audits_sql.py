@@ -1,7 +1,7 @@
 """DuckDB SQL stating what the input audits return, for testing the Spark plans.
 
 The statements read the raw input tables registered as views under their own
-names; ``''`` is turned into NULL where a contract says it counts as NULL.
+names; ``''`` is turned into NULL wherever the settlement reads it as NULL.
 """
 
 from __future__ import annotations
