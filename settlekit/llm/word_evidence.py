@@ -20,6 +20,8 @@ MAX_LABELLED = 20_000
 MIN_Z = 5.0
 MIN_LOG_ODDS = 3.0
 PRIOR_COUNT = 0.5
+# The model keeps this many words, those furthest from chance; it is part of every plan that applies it.
+MODEL_WORDS = 500
 
 
 def word_hashes(text: Column) -> Column:
@@ -79,10 +81,13 @@ def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled
         a, b = F.col(f"n{k}") + PRIOR_COUNT, F.col("n") - F.col(f"n{k}") + PRIOR_COUNT
         inside, outside = sizes.get(name, 0) + 2 * PRIOR_COUNT, size - sizes.get(name, 0) + 2 * PRIOR_COUNT
         odds = F.log(a / inside) - F.log(b / outside)
-        return F.when(F.abs(odds) >= MIN_Z * F.sqrt(1 / a + 1 / b), odds).otherwise(F.lit(0.0)).alias(f"w{k}")
+        z = odds / F.sqrt(1 / a + 1 / b)
+        return F.struct(F.when(F.abs(z) >= MIN_Z, odds).otherwise(F.lit(0.0)).alias("odds"), z.alias("z"))
 
-    weighed = counts.select("word", *[weight(k, c) for k, c in enumerate(classes)])
-    rows = weighed.where(" or ".join(f"w{k} >= {MIN_LOG_ODDS}" for k in range(len(classes)))).orderBy("word").collect()
+    weighed = counts.select("word", *[weight(k, c).alias(f"c{k}") for k, c in enumerate(classes)])
+    speaks = [F.when(F.col(f"c{k}.odds") >= MIN_LOG_ODDS, F.col(f"c{k}.z")).otherwise(0.0) for k in range(len(classes))]
+    strongest = weighed.withColumn("z", F.greatest(*speaks)).where("z > 0").orderBy(F.desc("z"), "word").limit(MODEL_WORDS)
+    rows = strongest.select("word", *[F.col(f"c{k}.odds").alias(f"w{k}") for k in range(len(classes))]).collect()
     priors = {}
     for k, name in enumerate(classes):
         # Start from how common the class is among texts without any word that speaks for it.
