@@ -92,7 +92,7 @@ def sequences(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_
     of a partition may be short.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding, pack = load_encoding(ranks_path), zstandard.ZstdCompressor(level=3)
+        encoding, pack = load_encoding(ranks_path), zstandard.ZstdCompressor(level=12)
         end, kind = encoding.n_vocab, id_type(encoding.n_vocab)
         part, position = TaskContext.get().partitionId(), 0
         ids, owners = [], []  # tokens not yet written, and (doc_id, first, last) places in them

@@ -19,7 +19,7 @@ from settlekit.llm.tables import split_words, stored
 MAX_LABELLED = 20_000
 MIN_Z = 5.0
 MIN_LOG_ODDS = 3.0
-PRIOR_COUNT = 0.5
+PRIOR_COUNT = 1.0
 # The model keeps this many words, those furthest from chance; it is part of every plan that applies it.
 MODEL_WORDS = 500
 
