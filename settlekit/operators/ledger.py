@@ -136,7 +136,8 @@ def adhoc_lines(
     """The cutoff's manual income and deduction entries as ledger lines.
 
     Sign, own type group and document references are copied unchanged; the
-    partner name is looked up by exact code.  As written an all-partner run
+    partner name is looked up by exact code, and a code with two register rows
+    fails the run where its name is used.  As written an all-partner run
     also books agents' entries to the partner, while a scoped run leaves them
     out; ``exclude_agent_adhoc`` leaves them out always.
     """
@@ -146,8 +147,11 @@ def adhoc_lines(
         rows = rows.where(scope & F.col("agent_code").isNull())
     elif policy.exclude_agent_adhoc:
         rows = rows.where(F.col("agent_code").isNull())
-    names = partners.select(F.col("code").alias("partner_code"), F.col("name").alias("partner_name"))
-    joined = rows.join(names, "partner_code", "left")
+    # One row per code, so that no entry is counted twice; reading an ambiguous name fails.
+    names = partners.groupBy(F.col("code").alias("partner_code")).agg(F.count(F.lit(1)).alias("_rows"), F.min("name").alias("_name"))
+    ambiguous = F.raise_error(F.concat(F.lit("partner code registered more than once: "), "partner_code")).cast("string")
+    joined = rows.join(names, "partner_code", "left").withColumn(
+        "partner_name", F.when(F.col("_rows") > 1, ambiguous).otherwise(F.col("_name")))
     return joined.select(
         F.col("id").alias("ref_id"),
         "cutoff_date",
@@ -198,7 +202,7 @@ def enrich_lines(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame) -
         m, (lines["type_code"] == m["m_type"]) & (lines["channel"] == m["m_channel"]), "left"
     )
     filled = {
-        "partner_name": F.coalesce("partner_name", "p_name"),
+        "partner_name": F.col("p_name"),
         "type_group": F.coalesce("type_group", "m_type_group"),
         "type_group_name": F.coalesce("type_group_name", "m_type_group_name"),
         "type_name": F.coalesce("type_name", "m_type_name"),

@@ -98,7 +98,8 @@ def adjustment_outliers(inputs: Inputs, min_rows: int = 5, spread: int = 5) -> D
 
 def payout_forecast(history: DataFrame, cutoff_calendar: DataFrame, periods: int = 3) -> DataFrame:
     """Each partner's next bank transfer, forecast as the mean transfer of its last
-    ``periods`` settled periods (channels summed), with the next settlement date.
+    ``periods`` settled periods (channels summed), with the next settlement date,
+    from the calendar or, past its end, from the partner's rhythm.
 
     A partner's history is one row per period, so the per-partner window is small.
     """
@@ -117,6 +118,11 @@ def payout_forecast(history: DataFrame, cutoff_calendar: DataFrame, periods: int
     nxt = fc.select("partner_code", "last_pay_date").join(cal, "partner_code", "inner").where(
         F.col("cutoff_date") > F.col("last_pay_date")
     ).groupBy("partner_code").agg(F.min("cutoff_date").alias("next_pay_date"))
-    return fc.join(nxt, "partner_code", "left").select(
-        "partner_code", "last_pay_date", "next_pay_date", "periods_used", "last_transfer", "forecast_transfer"
+    # Past the calendar's end a partner keeps its rhythm: month ends, and the 15th if it has settled on one.
+    twice = cal.groupBy("partner_code").agg(F.bool_or(F.dayofmonth("cutoff_date") == 15).alias("mid_month"))
+    last = F.col("last_pay_date")
+    month_end, following = F.last_day(last), F.date_add(F.last_day(last), 15)
+    usual = F.when(last < month_end, month_end).when(F.col("mid_month"), following).otherwise(F.last_day(following))
+    return fc.join(nxt, "partner_code", "left").join(twice, "partner_code", "left").select(
+        "partner_code", "last_pay_date", F.coalesce("next_pay_date", usual).alias("next_pay_date"), "periods_used", "last_transfer", "forecast_transfer"
     )

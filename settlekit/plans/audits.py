@@ -160,18 +160,14 @@ def schemes_due(inputs: Inputs) -> DataFrame:
 
 
 def duplicate_commission_copies(inputs: Inputs) -> DataFrame:
-    """Commission items delivered more than once."""
-    return (
-        inputs.commissions.groupBy("id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("partner_code").alias("partner_code"),
-            F.first("pay_date").alias("pay_date"),
-            F.first("com_amount").alias("com_amount"),
-            F.first("created_date").alias("created_date"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    """Commission items delivered more than once.
+
+    Copies are identical, so grouping by all reported columns finds them with a
+    hash aggregate instead of a sort.
+    """
+    details = ["partner_code", "pay_date", "com_amount", "created_date"]
+    copies = inputs.commissions.groupBy("id", *details).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1).select("id", "copies", *details)
 
 
 def commission_fanout_audit(inputs: Inputs, run: Run) -> DataFrame:

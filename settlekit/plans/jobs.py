@@ -454,18 +454,23 @@ def arrival_lag_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 
+def stream_dir(spark: SparkSession, job: str, input_dir: str) -> str:
+    """The lasting folder of a stream over ``input_dir``: calling its job again continues from there."""
+    return periods.durable_store(spark, job, input_dir).root
+
+
 def commission_stream_totals(spark: SparkSession, input_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "commission_totals")
+    work = stream_dir(spark, "commission_totals", input_dir)
     return run_commission_totals(spark, input_dir, f"{work}/totals", f"{work}/checkpoint")
 
 
 def adjustment_stream_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "adjustment_lines")
+    work = stream_dir(spark, "adjustment_lines", input_dir)
     partners = read_inputs(spark, input_dir).partners
     return run_adjustment_lines(spark, input_dir, partners, f"{work}/lines", f"{work}/checkpoint")
 
 
 def rerun_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "rerun_worklist")
+    work = stream_dir(spark, "rerun_worklist", input_dir)
     return run_rerun_worklist(spark, input_dir, f"{work}/worklist", f"{work}/checkpoint")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -17,7 +16,7 @@ from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.summary import SETTLEMENT_CUTOFF
 from settlekit.operators.keys import assert_unique_lookups
 from settlekit.plans.settle import Prepared, Settlement, prepare, publish_period, settle_period, typed_ledger
-from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, names
+from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, SETTLEMENT_INPUTS, names
 from settlekit.sources.inputs import Inputs, load_inputs
 from settlekit.sources.store import SettlementStore, checkpoint_root
 
@@ -106,48 +105,50 @@ def settle_periods(
 
 
 def _period_lines(spark: SparkSession, inputs: Inputs, batch: Run, store: SettlementStore, policy: Policy) -> DataFrame:
-    """Typed lines of every cutoff of ``batch``, written once per store."""
+    """Typed lines of every cutoff of ``batch``; each cutoff's are written once per store."""
     path = f"{store.root}/lines"
-    marker = f"{store.root}/lines_complete"
-    if not _exists(spark, marker):
-        typed_ledger(inputs, batch, policy).write.mode("overwrite").partitionBy("pay_date").parquet(path)
+    missing = _not_prepared(spark, f"{store.root}/lines_done", batch)
+    if missing:
+        new = batch.for_cutoffs(missing)
+        _write_dates(typed_ledger(inputs, new, policy), path)
         lines = spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*names(LEDGER_SCHEMA))
-        assert_unique_lookups(lines, inputs.partners, inputs.gl_mapping)
-        spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(marker)
+        assert_unique_lookups(lines.where(F.col("pay_date").isin(missing)), inputs.partners, inputs.gl_mapping)
+        _mark_prepared(spark, f"{store.root}/lines_done", missing)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path).select(*names(LEDGER_SCHEMA))
 
 
 def _prepared_parts(spark: SparkSession, inputs: Inputs, batch: Run, store: SettlementStore, policy: Policy) -> Prepared:
     """Previous cutoffs, active payout holds and payout releases of every cutoff
-    of ``batch``, written once per store (partitioned by pay date)."""
-    parts = prepare(inputs, batch, policy)
-    marker = f"{store.root}/prepared_complete"
-    tables = {
-        "previous": parts.previous,
-        "payout_holds": parts.payout_holds,
-        "payout_releases": parts.payout_releases,
-    }
-    if not _exists(spark, marker):
+    of ``batch``; each cutoff's are written once per store (partitioned by pay date)."""
+    missing = _not_prepared(spark, f"{store.root}/prepared_done", batch)
+    parts = prepare(inputs, batch.for_cutoffs(missing) if missing else batch, policy)
+    tables = {"previous": parts.previous, "payout_holds": parts.payout_holds, "payout_releases": parts.payout_releases}
+    if missing:
         for name, df in tables.items():
             if df is not None:
-                df.write.mode("overwrite").partitionBy("pay_date").parquet(f"{store.root}/{name}")
-        spark.createDataFrame([(True,)], "complete boolean").write.mode("overwrite").parquet(marker)
-    read = {}
-    for name, df in tables.items():
-        if df is not None:
-            cols = df.columns
-            read[name] = spark.read.schema(df.schema).parquet(f"{store.root}/{name}").select(*cols)
-        else:
-            read[name] = None
-    return Prepared(**read)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
+                _write_dates(df, f"{store.root}/{name}")
+        _mark_prepared(spark, f"{store.root}/prepared_done", missing)
+    return Prepared(**{
+        name: None if df is None else spark.read.schema(df.schema).parquet(f"{store.root}/{name}").select(*df.columns)
+        for name, df in tables.items()})
+
+
+def _write_dates(df: DataFrame, path: str) -> None:
+    """Write the pay dates of ``df``; other pay dates of the table stay."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pay_date").parquet(path)
+
+
+def _not_prepared(spark: SparkSession, marker: str, batch: Run) -> list[dt.date]:
+    """The cutoffs of ``batch`` that ``marker`` does not list."""
     try:
-        spark.read.parquet(path)
-        return True
+        ready = {r["cutoff"] for r in spark.read.schema("cutoff date").parquet(marker).collect()}
     except AnalysisException:
-        return False
+        ready = set()
+    return sorted({batch.cutoff, *batch.also} - ready)
+
+
+def _mark_prepared(spark: SparkSession, marker: str, cutoffs: list[dt.date]) -> None:
+    spark.createDataFrame([(c,) for c in cutoffs], "cutoff date").write.mode("append").parquet(marker)
 
 
 def settlement_cutoffs(cutoff_calendar: DataFrame, first: dt.date, last: dt.date) -> list[dt.date]:
@@ -165,24 +166,23 @@ def settlement_cutoffs(cutoff_calendar: DataFrame, first: dt.date, last: dt.date
     return sorted(r["cutoff_date"] for r in rows)
 
 
-def _package_fingerprint() -> str:
-    """Hash of this package's sources, so stored results follow code changes."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    h = hashlib.sha256()
-    for folder, _, files in sorted(os.walk(root)):
-        for f in sorted(files):
-            if f.endswith((".py", ".sql")):
-                with open(os.path.join(folder, f), "rb") as fh:
-                    h.update(f.encode())
-                    h.update(fh.read())
-    return h.hexdigest()[:16]
+def input_version(spark: SparkSession, input_dir: str) -> str:
+    """Changes whenever a file of the input tables is added, removed or rewritten.
+
+    Only the listing is read, not the files.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [f"{input_dir}/{name}.parquet" for name in SETTLEMENT_INPUTS])
+    found = listed.select(F.xxhash64("path", "modificationTime", "length").alias("file")).agg(
+        F.count("*"), F.sum(F.col("file").cast("decimal(38,0)"))).first()
+    return f"{found[0]}:{found[1]}"
 
 
 def durable_store(spark: SparkSession, job: str, *key: object) -> SettlementStore:
     """The store of a resumable job: the same job, inputs and parameters always
     map to the same folder under the checkpoint root, so a restart finds its
     progress."""
-    h = hashlib.sha256(repr((job, _package_fingerprint(), *key)).encode()).hexdigest()[:20]
+    h = hashlib.sha256(repr((job, *key)).encode()).hexdigest()[:20]
     return SettlementStore(spark, f"{checkpoint_root(spark)}/settlekit/{job}-{h}")
 
 
@@ -202,9 +202,10 @@ def restate(
     The fact tables are scanned once, when the typed lines of all periods are
     built together; each period then only reads its own lines.  Completed
     periods are recorded in the store; starting again with the same arguments
-    continues after the last completed cutoff.
+    continues after the last completed cutoff, and changed input files start a
+    new restatement.
     """
-    store = store or durable_store(spark, "restate", os.path.abspath(input_dir), first, last, user, run_ts, policy)
+    store = store or durable_store(spark, "restate", input_dir, input_version(spark, input_dir), first, last, user, run_ts, policy)
     inputs = load_inputs(spark, input_dir)
     runs = [Run(c, user, run_ts) for c in settlement_cutoffs(inputs.cutoff_calendar, first, last)]
     return settle_periods(spark, inputs, runs, store, policy, on_period)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 # Typed, '' -> NULL views of the inputs used by a settlement run.
 INPUT_VIEWS_SQL = r"""
-p AS (SELECT NULLIF(code, '') AS code, NULLIF(name, '') AS name FROM partners),
+p AS (SELECT NULLIF(code, '') AS code, min(NULLIF(name, '')) AS name FROM partners GROUP BY 1),
 g AS (SELECT NULLIF(type, '') AS type, NULLIF(channel, '') AS channel, NULLIF(type_name, '') AS type_name,
              NULLIF(type_group, '') AS type_group, NULLIF(type_group_name, '') AS type_group_name,
              NULLIF(tax_nontax, '') AS tax_nontax, tax_rate, NULLIF(kpi_type, '') AS kpi_type

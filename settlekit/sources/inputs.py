@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,8 +90,10 @@ class Inputs:
 def load_inputs(spark: SparkSession, input_dir: str) -> Inputs:
     """Scan the inputs lazily with declared types; nothing is read until an action."""
     tables = {n: read_table(spark, input_dir, n) for n in SETTLEMENT_INPUTS}
-    requests_path = os.path.join(input_dir, "run_requests.parquet")
-    requests = read_table(spark, input_dir, "run_requests") if os.path.exists(requests_path) else None
+    try:
+        requests = read_table(spark, input_dir, "run_requests")
+    except AnalysisException:  # the queue is optional
+        requests = None
     return Inputs(**tables, run_requests=requests)
 
 

@@ -18,8 +18,10 @@ WORKLIST_SCHEMA = T.StructType([
 KEY = ["pay_date", "partner_code"]
 
 
-def _late(df: DataFrame, source: str, pay_col: str) -> DataFrame:
+def _late(df: DataFrame, source: str, pay_col: str, *once: str) -> DataFrame:
     late = df.where(F.col("created_date") >= F.date_add(F.col(pay_col), 1).cast("timestamp_ntz"))
+    if once:  # after the filter, so that only late ids are remembered
+        late = late.dropDuplicates(list(once))
     return late.select(
         F.lit(source).alias("source"), F.col(pay_col).alias("pay_date"), "partner_code", "created_date"
     )
@@ -28,7 +30,7 @@ def _late(df: DataFrame, source: str, pay_col: str) -> DataFrame:
 def late_rows(commissions: DataFrame, adjustments: DataFrame, bonus_results: DataFrame) -> DataFrame:
     """Fact rows that arrived on or after the day after their pay date (a commission id once)."""
     return (
-        _late(commissions.dropDuplicates(["id"]), "commissions", "pay_date")
+        _late(commissions, "commissions", "pay_date", "id")
         .unionByName(_late(adjustments, "adjustments", "cutoff_date"))
         .unionByName(_late(bonus_results, "bonus_results", "calculate_date"))
     )

@@ -16,13 +16,15 @@ from settlekit.schemas import INPUT_SCHEMAS
 def read_stream(spark: SparkSession, input_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table of ``input_dir`` as a stream, typed, with ``''`` as NULL.
 
-    Files arrive in the folder as ``<name>*.parquet``; other tables in the same
-    folder are not picked up.
+    The table is everything named ``<name>*.parquet``: files, or folders of part
+    files.  A table of which nothing exists yet is an error.
     """
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{input_dir}/{name}*.parquet"
+    spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)  # raises if there is no such table
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return blank_to_null(reader.parquet(input_dir))
+    return blank_to_null(reader.parquet(path))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -7,13 +7,16 @@ import decimal
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from settlekit.functions.stats import group_median
+from settlekit.config import Run
+from settlekit.operators.ledger import adhoc_lines
 from settlekit.plans import analytics
 from settlekit.sources.inputs import load_inputs, read_table
 
-from tests.conftest import D, M
+from tests.conftest import D, M, make_inputs
 
 
 def test_group_median_is_exact_with_ties_nulls_and_null_keys(spark):
@@ -140,3 +143,31 @@ def test_loaded_copies_match_the_load_report(spark, sf001):
     assert quarantined.count() == report["bonus_results"]["quarantined"]
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} == {"not a number"}
     assert read_written(spark, f"{out}/partners", "partners").where("name = ''").count() == 0
+
+
+def test_an_entry_at_exactly_the_limit_is_no_outlier(spark):
+    # Median 10.00, median deviation 0.10: the limit of five deviations is 10.50.
+    amounts = ["9.90", "9.90", "10.00", "10.00", "10.10", "10.10", "9.80", "10.50", "9.49"]
+    inputs = make_inputs(spark, adjustments=[
+        dict(id=k, cutoff_date=D("2024-06-30"), channel="C", partner_code="P", type_code="T", amount=M(a)) for k, a in enumerate(amounts)])
+    assert [r.id for r in analytics.adjustment_outliers(inputs).collect()] == [8]
+
+
+def test_forecast_dates_go_on_past_the_calendar(spark):
+    rows = [("A", "2024-05-31"), ("A", "2024-06-30"), ("B", "2024-06-15"), ("B", "2024-06-30"), ("C", "2024-06-15")]
+    paid = [dict(partner_code=p, channel="C", channel_name="N", pay_date=D(d), payment_bank_transfer=M(1)) for p, d in rows]
+    due = [dict(partner_code=p, cutoff_date=D(d), cutoff_type="CNB_CUTOFF") for p, d in rows]
+    inputs = make_inputs(spark, prior_summaries=paid, cutoff_calendar=due)
+    got = {r.partner_code: r.next_pay_date for r in analytics.payout_forecast(inputs.prior_summaries, inputs.cutoff_calendar).collect()}
+    assert got == {"A": D("2024-07-31"), "B": D("2024-07-15"), "C": D("2024-06-30")}
+
+
+def test_a_partner_registered_twice_is_not_counted_twice(spark):
+    run = Run(D("2024-06-30"), "u", dt.datetime(2024, 7, 1))
+    inputs = make_inputs(
+        spark, partners=[dict(code="P", name="a", status="ACTIVE"), dict(code="P", name="A", status="INACTIVE")],
+        adjustments=[dict(id=1, cutoff_date=run.cutoff, channel="C", partner_code="P", type_code="T", amount=M(7))])
+    lines = adhoc_lines(inputs.adjustments, inputs.partners, run)
+    assert [r["amount"] for r in lines.select("amount").collect()] == [M("7.00")]
+    with pytest.raises(Exception, match="registered more than once: P"):
+        lines.collect()

@@ -81,7 +81,7 @@ def test_query_matches_sql(spark, sf001, name):
 ODD_SAFE = sorted(
     n for n in ORACLES
     if n not in {
-        "adhoc_lines", "bank_transfer_list", "bucket_lines", "channel_payout_report", "closing_balance",
+        "adhoc_lines", "assemble_ledger", "bank_transfer_list", "bucket_lines", "channel_payout_report", "closing_balance",
         "dormant_partner_balances", "enrich_lines", "ledger_summary_reconciliation", "line_tax",
         "missing_partner_lookup", "partners_in_debt", "payout_and_debt", "period_summary",
         "positive_deduction_audit", "settle_period", "settle_period_corrected", "settle_period_corrected_ledger",

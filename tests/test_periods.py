@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, CORRECTED, Run
-from settlekit.plans.periods import settle_periods
+from settlekit.plans.periods import input_version, settle_periods
 from settlekit.plans.settle import settle_period
+from settlekit.schemas import SETTLEMENT_INPUTS
 from settlekit.sources.store import SettlementStore, new_work_dir
 
 from tests.conftest import D, M, assert_same_rows, make_inputs
@@ -156,3 +157,24 @@ def test_first_replayed_period_equals_a_single_settlement(spark, sf001):
     assert {r[0] for r in replayed.select("pay_date").distinct().collect()} == set(jobs.REPLAY_CUTOFFS)
     single = settle(load_inputs(spark, sf001), Run(first, jobs.REPLAY_USER, jobs.REPLAY_TS), AS_WRITTEN).summary
     assert_same_rows(replayed.where(F.col("pay_date") == F.lit(first)).toPandas(), single.toPandas())
+
+
+def test_a_period_added_later_equals_a_fresh_run_of_all(spark):
+    inputs = history_inputs(spark)
+    runs = [Run(c, "u", TS) for c in CUTS]
+    grown, fresh = (SettlementStore(spark, new_work_dir(spark, "grown")) for _ in range(2))
+    settle_periods(spark, inputs, runs[:2], grown, CORRECTED)
+    settle_periods(spark, inputs, runs, grown, CORRECTED)
+    settle_periods(spark, inputs, runs, fresh, CORRECTED)
+    assert_same_rows(grown.ledger.read().toPandas(), fresh.ledger.read().toPandas())
+    assert_same_rows(grown.summary.read().toPandas(), fresh.summary.read().toPandas())
+    assert grown.ledger.read().where(F.col("pay_date") == F.lit(CUTS[2])).count() > 0
+
+
+def test_changed_input_files_are_noticed(spark, tmp_path):
+    for name in SETTLEMENT_INPUTS:
+        spark.range(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    before = input_version(spark, str(tmp_path))
+    assert input_version(spark, str(tmp_path)) == before
+    spark.range(5).write.mode("append").parquet(f"{tmp_path}/commissions.parquet")
+    assert input_version(spark, str(tmp_path)) != before

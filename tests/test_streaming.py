@@ -6,8 +6,11 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from settlekit.plans import jobs
 from settlekit.sources.inputs import read_table
 from settlekit.streaming.adjustment_lines import run_adjustment_lines
 from settlekit.streaming.commission_totals import commission_totals, run_commission_totals
@@ -67,3 +70,18 @@ def test_rerun_worklist_equals_batch(spark, sf001):
     )).toPandas()
     assert_same_rows(got, expected)
     assert len(got) > 0 and dt.date(2000, 1, 1) < min(got.pay_date)
+
+
+def test_streams_read_tables_stored_as_folders_and_resume(spark, sf001):
+    feed = tempfile.mkdtemp(prefix="stream-")
+    items = read_table(spark, sf001, "commissions")
+    items.where("id % 2 = 0").repartition(3).write.parquet(os.path.join(feed, "commissions.parquet"))
+    first = jobs.commission_stream_totals(spark, feed)
+    assert_same_rows(first.toPandas(), commission_totals(items.where("id % 2 = 0")).toPandas())
+    items.where("id % 2 = 1").write.mode("append").parquet(os.path.join(feed, "commissions.parquet"))
+    assert_same_rows(jobs.commission_stream_totals(spark, feed).toPandas(), commission_totals(items).toPandas())
+
+
+def test_a_missing_stream_table_is_an_error(spark):
+    with pytest.raises(AnalysisException):
+        jobs.commission_stream_totals(spark, tempfile.mkdtemp(prefix="stream-"))
