@@ -58,7 +58,7 @@ def opening_balances(
     rows = history.join(prev, ["partner_code", "pay_date"], "inner")
     reset = year_to_date_resets(policy)
     return rows.select(
-        "partner_code", "channel", "pay_date", "ending_balance", "payment_bank_transfer",
+        "partner_code", "channel", "channel_name", "pay_date", "ending_balance", "payment_bank_transfer",
         "hold_payment_y",
         F.when(reset, zero()).otherwise(F.col("taxable_income_y")).cast(MONEY).alias("taxable_income_y"),
         F.when(reset, zero()).otherwise(F.col("tax_y")).cast(MONEY).alias("tax_y"),
@@ -77,8 +77,19 @@ def bucket_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
+def carried_openings(opening: DataFrame, partners: DataFrame) -> DataFrame:
+    """Openings summed per settled cutoff, partner and channel, with the names a
+    row needs when the period has no line of its own: the stored channel name
+    and the registered partner name (the greatest where there are several)."""
+    registered = partners.groupBy(F.col("code").alias("partner_code")).agg(F.max("name").alias("o_partner_name"))
+    sums = opening.groupBy(F.col("period").alias("pay_date"), "partner_code", "channel").agg(
+        F.max("channel_name").alias("o_channel_name"), *[F.sum(c).alias(f"o_{c}") for c in OPENING_VALUES],
+    )
+    return sums.join(registered, "partner_code", "left")
+
+
 def period_summary(
-    bucketed: DataFrame, opening: DataFrame, run: Run, policy: Policy = AS_WRITTEN
+    bucketed: DataFrame, opening: DataFrame, partners: DataFrame, policy: Policy = AS_WRITTEN
 ) -> DataFrame:
     """Bucket sums per summary row plus the carried opening.
 
@@ -90,10 +101,10 @@ def period_summary(
 
     With ``carry_by_channel`` rows are keyed by pay date, partner and channel,
     and openings are summed to that key; ``carry_dormant`` keeps partners and
-    channels that only have an opening.
+    channels that only have an opening, named by :func:`carried_openings`.
     """
     if policy.carry_by_channel:
-        return _summary_by_channel(bucketed, opening, run, policy)
+        return _summary_by_channel(bucketed, carried_openings(opening, partners), policy)
     if policy.carry_dormant:
         raise ValueError("carry_dormant needs carry_by_channel")
     sums = bucketed.groupBy(*AS_WRITTEN_KEY).agg(*[F.sum(c).alias(c) for c in _SUMMED])
@@ -118,27 +129,27 @@ def period_summary(
     )
 
 
-def _summary_by_channel(bucketed: DataFrame, opening: DataFrame, run: Run, policy: Policy) -> DataFrame:
+def _summary_by_channel(bucketed: DataFrame, carried: DataFrame, policy: Policy) -> DataFrame:
     sums = bucketed.groupBy(*CHANNEL_KEY).agg(
         F.max("channel_name").alias("channel_name"),
         F.max("partner_name").alias("partner_name"),
         *[F.sum(c).alias(c) for c in _SUMMED],
         F.lit(True).alias("has_lines"),
     )
-    carried = opening.groupBy(F.col("period").alias("pay_date"), "partner_code", "channel").agg(
-        *[F.sum(c).alias(f"o_{c}") for c in OPENING_VALUES],
-    )
     how = "full_outer" if policy.carry_dormant else "left"
     joined = sums.join(carried, ["pay_date", "partner_code", "channel"], how)
     has_lines = F.col("has_lines").isNotNull()
     taxable_m = money(z(F.col("taxable_income_m")))
 
+    def named(column: str):
+        return F.when(has_lines, F.col(column)).otherwise(F.col(f"o_{column}")).alias(column)
+
     def bucket(b: str):
         return money(F.when(has_lines, F.col(b)).otherwise(zero()))
 
     return joined.select(
         "pay_date",
-        "channel", "channel_name", "partner_code", "partner_name",
+        "channel", named("channel_name"), "partner_code", named("partner_name"),
         F.col("pay_date").alias("cutoff_date"),
         money(z(F.col("o_ending_balance"))).alias("balance_forward"),
         money(-z(F.col("o_payment_bank_transfer"))).alias("paid"),

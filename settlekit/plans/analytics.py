@@ -96,6 +96,33 @@ def adjustment_outliers(inputs: Inputs, min_rows: int = 5, spread: int = 5) -> D
     )
 
 
+def transfers_per_period(history: DataFrame) -> DataFrame:
+    """Each partner's transfer per settled period, channels summed; unknown amounts and partners are left out."""
+    known = history.where(F.col("partner_code").isNotNull() & F.col("payment_bank_transfer").isNotNull())
+    return known.groupBy("partner_code", "pay_date").agg(money(F.sum("payment_bank_transfer")).alias("transfer"))
+
+
+def payout_forecast_accuracy(history: DataFrame, periods: int = 3) -> DataFrame:
+    """:func:`payout_forecast`'s error for every period that has an earlier one, and
+    that of repeating the latest earlier transfer.
+
+    Each forecast sees earlier periods only.  Both mean errors are also reported
+    as the observed metrics ``payout_forecast_error``.
+    """
+    by_date = Window.partitionBy("partner_code").orderBy("pay_date")
+    actual, forecast, latest = F.col("transfer"), F.col("forecast_transfer"), F.col("latest")
+    compared = transfers_per_period(history).withColumns({
+        "forecast_transfer": money(F.avg("transfer").over(by_date.rowsBetween(-periods, -1))),
+        "latest": F.lag("transfer").over(by_date),
+    }).where(latest.isNotNull())
+    return compared.select(
+        "partner_code", "pay_date", actual.alias("actual_transfer"), "forecast_transfer",
+        money(F.abs(forecast - actual)).alias("absolute_error"), money(F.abs(latest - actual)).alias("naive_error"),
+    ).observe(
+        "payout_forecast_error",
+        F.avg("absolute_error").alias("mean_absolute_error"), F.avg("naive_error").alias("mean_naive_error"))
+
+
 def payout_forecast(history: DataFrame, cutoff_calendar: DataFrame, periods: int = 3) -> DataFrame:
     """Each partner's next bank transfer, forecast as the mean transfer of its last
     ``periods`` settled periods (channels summed), with the next settlement date,
@@ -103,9 +130,7 @@ def payout_forecast(history: DataFrame, cutoff_calendar: DataFrame, periods: int
 
     A partner's history is one row per period, so the per-partner window is small.
     """
-    per_period = history.where(F.col("partner_code").isNotNull()).groupBy("partner_code", "pay_date").agg(
-        F.sum(F.coalesce(F.col("payment_bank_transfer"), F.lit(0))).alias("transfer")
-    )
+    per_period = transfers_per_period(history)
     w = Window.partitionBy("partner_code").orderBy(F.desc("pay_date"))
     recent = per_period.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= periods)
     fc = recent.groupBy("partner_code").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlekit.config import AS_WRITTEN, CORRECTED, Policy, Run
 from settlekit.operators import holds as H
@@ -17,13 +18,13 @@ from settlekit.operators import ledger as L
 from settlekit.operators import summary as S
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.scope import partner_scope as scope_rows
-from settlekit.plans import analytics, audits, periods, reports
+from settlekit.plans import analytics, audits, history, periods, reports
 from settlekit.operators.keys import assert_unique_lookups
 from settlekit.plans.settle import line_sets, settle_parts
 from settlekit.plans.settle import settle_period as store_period
-from settlekit.schemas import SETTLEMENT_INPUTS, names, LEDGER_SCHEMA
+from settlekit.schemas import LEDGER_SCHEMA, SETTLEMENT_INPUTS, SUMMARY_SCHEMA, names
 from settlekit.sources.inputs import load_inputs as read_inputs
-from settlekit.sources.inputs import load_report, write_normalised
+from settlekit.sources.inputs import load_report, load_tables, register_inputs, write_normalised
 from settlekit.sources.store import SettlementStore, new_work_dir
 from settlekit.streaming.adjustment_lines import run_adjustment_lines
 from settlekit.streaming.commission_totals import run_commission_totals
@@ -34,6 +35,11 @@ SETTLE_RUN = Run(CUTOFF, "settle", dt.datetime(2024, 7, 1))
 JANUARY_CUTOFF = dt.date(2025, 1, 31)
 RERUN_LIST = " PT0000000,PT0000005,,PT0000000 , PT0000007"
 RERUN_USER, RERUN_TS = "rerun", dt.datetime(2024, 7, 2)
+MONTHLY_CALLS = (
+    (CUTOFF, None, "settle", SETTLE_RUN.run_ts),
+    (CUTOFF, RERUN_LIST, RERUN_USER, RERUN_TS),
+    (dt.date(2024, 7, 31), None, "settle", dt.datetime(2024, 8, 1)),
+)
 REPLAY_CUTOFFS = (dt.date(2024, 4, 30), dt.date(2024, 5, 31), dt.date(2024, 6, 30))
 REPLAY_USER, REPLAY_TS = "replay", dt.datetime(2024, 7, 1)
 HISTORY_FIRST, HISTORY_LAST = dt.date(2023, 2, 1), dt.date(2025, 12, 31)
@@ -174,7 +180,7 @@ def previous_cutoff(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOF
 def opening_balances(spark: SparkSession, input_dir: str, cutoff: dt.date = JANUARY_CUTOFF, policy: Policy = AS_WRITTEN) -> DataFrame:
     i = read_inputs(spark, input_dir)
     run = _run(cutoff)
-    return S.opening_balances(i.prior_summaries, S.previous_cutoff(i.cutoff_calendar, run), run, policy).drop("period")
+    return S.opening_balances(i.prior_summaries, S.previous_cutoff(i.cutoff_calendar, run), run, policy).drop("period", "channel_name")
 
 
 def bucket_lines(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
@@ -185,7 +191,7 @@ def period_summary(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN, p
     i = read_inputs(spark, input_dir)
     typed = checked_parts(i, run, policy).typed
     opening = S.opening_balances(i.prior_summaries, S.previous_cutoff(i.cutoff_calendar, run), run, policy)
-    return S.period_summary(S.bucket_lines(typed), opening, run, policy)
+    return S.period_summary(S.bucket_lines(typed), opening, i.partners, policy)
 
 
 def closing_balance(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
@@ -235,6 +241,16 @@ def settle_period_corrected_ledger(spark: SparkSession, input_dir: str, run: Run
     return _stored_run(spark, input_dir, run, CORRECTED, "settle_corrected").ledger
 
 
+def settle_period_corrected_names(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
+    """Names of the corrected summary's rows that only carry an opening balance."""
+    i = read_inputs(spark, input_dir)
+    opening = S.opening_balances(i.prior_summaries, S.previous_cutoff(i.cutoff_calendar, run), run, CORRECTED)
+    lines = S.bucket_lines(checked_parts(i, run, CORRECTED).typed).select("pay_date", "partner_code", "channel")
+    return S.carried_openings(opening, i.partners).join(lines, ["pay_date", "partner_code", "channel"], "left_anti").select(
+        "pay_date", "partner_code", "channel",
+        F.col("o_channel_name").alias("channel_name"), F.col("o_partner_name").alias("partner_name"))
+
+
 def _settled_then_rerun(spark: SparkSession, input_dir: str, cutoffs: tuple[dt.date, ...]) -> SettlementStore:
     inputs = read_inputs(spark, input_dir)
     store = SettlementStore(spark, new_work_dir(spark, "rerun"))
@@ -271,11 +287,28 @@ def replay_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return periods.settle_periods(spark, inputs, runs, store, AS_WRITTEN)
 
 
+def _restated(spark: SparkSession, input_dir: str, store: SettlementStore | None = None, late_rows: bool = True) -> SettlementStore:
+    """The store of the corrected restatement of the history, completed where it is not yet.
+
+    Changed input files start a new restatement."""
+    inputs = read_inputs(spark, input_dir)
+    store = store or periods.durable_store(
+        spark, "restate" if late_rows else "restate_on_time", input_dir, periods.input_version(spark, input_dir),
+        HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED)
+    periods.restate(
+        spark, inputs if late_rows else history.without_late_rows(inputs),
+        HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED, store)
+    return store
+
+
 def restate_history(spark: SparkSession, input_dir: str, store: SettlementStore | None = None) -> DataFrame:
     """Every settlement cutoff of the history under the corrected policy (resumable)."""
-    return periods.restate(
-        spark, input_dir, HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED, store=store
-    )
+    return _restated(spark, input_dir, store).summary.read()
+
+
+def restate_history_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ledger lines that :func:`restate_history` stores."""
+    return _restated(spark, input_dir).ledger.read()
 
 
 def resume_replay(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -284,12 +317,45 @@ def resume_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     return restate_history(spark, input_dir)
 
 
+def annual_tax_statement(spark: SparkSession, input_dir: str) -> DataFrame:
+    return history.annual_tax_statement(restate_history_ledger(spark, input_dir))
+
+
+def hold_balance_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = read_inputs(spark, input_dir)
+    return history.hold_balance_history(restate_history_ledger(spark, input_dir), i.holds, i.releases)
+
+
+def restatement_differences(spark: SparkSession, input_dir: str) -> DataFrame:
+    i = read_inputs(spark, input_dir)
+    cutoffs = periods.settlement_cutoffs(i.cutoff_calendar, HISTORY_FIRST, HISTORY_LAST)
+    return history.restatement_differences(restate_history(spark, input_dir), i.prior_summaries, cutoffs)
+
+
+def late_data_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    on_time = _restated(spark, input_dir, late_rows=False).summary.read()
+    return history.late_data_impact(on_time, restate_history(spark, input_dir))
+
+
 def process_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Serve the requests not served yet; the stored summary of all requests so far."""
     inputs = read_inputs(spark, input_dir)
-    store = SettlementStore(spark, new_work_dir(spark, "requests"))
+    store = periods.durable_store(spark, "requests", input_dir, periods.input_version(spark, input_dir))
     return periods.process_requests(spark, inputs, inputs.run_requests, store, AS_WRITTEN)
 
 
+def monthly_run(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A month settled, rerun for some partners, and the next month opening from it,
+    with inputs and results as catalogue tables."""
+    store = periods.durable_store(spark, "monthly", input_dir, periods.input_version(spark, input_dir))
+    database = store.root.rsplit("/", 1)[-1].replace("-", "_")
+    register_inputs(spark, input_dir, database)
+    for cutoff, partner_list, user, run_ts in MONTHLY_CALLS:
+        periods.settle_next(spark, load_tables(spark, database), cutoff, partner_list, user, run_ts, store)
+    store.register(database)
+    return spark.table(f"{database}.settlement_summary").select(*names(SUMMARY_SCHEMA))
+
+
 # ---------------------------------------------------------------- audits and reports
 
 
@@ -360,6 +426,11 @@ def payout_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     return analytics.payout_forecast(i.prior_summaries, i.cutoff_calendar)
 
 
+def payout_forecast_accuracy(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The forecast's error on every settled period, next to repeating the last transfer."""
+    return analytics.payout_forecast_accuracy(read_inputs(spark, input_dir).prior_summaries)
+
+
 def commission_fanout_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.commission_fanout_audit(read_inputs(spark, input_dir), SETTLE_RUN)
 

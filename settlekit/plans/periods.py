@@ -17,7 +17,7 @@ from settlekit.operators.summary import SETTLEMENT_CUTOFF
 from settlekit.operators.keys import assert_unique_lookups
 from settlekit.plans.settle import Prepared, Settlement, prepare, publish_period, settle_period, typed_ledger
 from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, SETTLEMENT_INPUTS, names
-from settlekit.sources.inputs import Inputs, load_inputs
+from settlekit.sources.inputs import Inputs
 from settlekit.sources.store import SettlementStore, checkpoint_root
 
 # Called after each completed period with its cutoff; lets callers observe or stop a run.
@@ -188,47 +188,68 @@ def durable_store(spark: SparkSession, job: str, *key: object) -> SettlementStor
 
 def restate(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     first: dt.date,
     last: dt.date,
     user: str,
     run_ts: dt.datetime,
     policy: Policy,
-    store: SettlementStore | None = None,
+    store: SettlementStore,
     on_period: PeriodHook | None = None,
 ) -> DataFrame:
     """Restate every settlement cutoff between ``first`` and ``last``, resumable.
 
     The fact tables are scanned once, when the typed lines of all periods are
     built together; each period then only reads its own lines.  Completed
-    periods are recorded in the store; starting again with the same arguments
-    continues after the last completed cutoff, and changed input files start a
-    new restatement.
+    periods are recorded in the store; starting again with the same store
+    continues after the last completed cutoff.
     """
-    store = store or durable_store(spark, "restate", input_dir, input_version(spark, input_dir), first, last, user, run_ts, policy)
-    inputs = load_inputs(spark, input_dir)
     runs = [Run(c, user, run_ts) for c in settlement_cutoffs(inputs.cutoff_calendar, first, last)]
     return settle_periods(spark, inputs, runs, store, policy, on_period)
 
 
+def settle_next(
+    spark: SparkSession,
+    inputs: Inputs,
+    cutoff: dt.date,
+    partner_list: str | None,
+    user: str,
+    run_ts: dt.datetime,
+    store: SettlementStore,
+    policy: Policy = AS_WRITTEN,
+) -> Settlement:
+    """Settle a cutoff on a lasting store, opening from what earlier calls stored.
+
+    ``partner_list`` is the request's text: NULL or empty settles everyone, a
+    list its partners, and a list that names no one changes nothing.  The
+    first call copies the delivered summaries into the store; afterwards every
+    call replaces its own rows there, and later periods open from them.
+    """
+    if store.marked("history_started") is None:
+        start_history(store, inputs)
+        store.mark("history_started", 0)
+    partners = parse_partner_list(partner_list)
+    if partners == ():
+        return Settlement(store.ledger.read_period(cutoff), store.summary.read_period(cutoff))
+    run = Run(cutoff, user, run_ts, partners)
+    return settle_period(spark, inputs, run, store, policy, history=store.history.read(), update_history=True)
+
+
 def process_requests(
     spark: SparkSession, inputs: Inputs, requests: DataFrame, store: SettlementStore,
     policy: Policy = AS_WRITTEN,
 ) -> DataFrame:
-    """Serve settlement requests in request order, keeping the stored outputs current.
+    """Serve the settlement requests that the store has not served yet, by request
+    time, and return the stored summary.
 
-    Each request is a full run (no list) or a partner-scoped run of its
-    cutoff, stamped with its user and request time; a list that selects no
-    one changes nothing.  Openings read the store's history, so a request
-    sees the results of the requests before it.
+    Each request sees the results of those before it and is recorded once it
+    is stored; one that was interrupted is served again in full.
     """
-    ordered = requests.select("request_id", "requested_at", "cutoff_date", "partner_list", "username")
-    queue = ordered.orderBy("requested_at", "request_id").collect()
-    start_history(store, inputs)
-    for r in queue:
-        partners = parse_partner_list(r["partner_list"])
-        if partners is not None and not partners:
-            continue
-        run = Run(r["cutoff_date"], r["username"], r["requested_at"], partners)
-        settle_period(spark, inputs, run, store, policy, history=store.history.read(), update_history=True)
+    served = store.marked("requests_served")
+    if served is not None:
+        requests = requests.join(served.withColumnRenamed("id", "request_id"), "request_id", "left_anti")
+    queue = requests.select("request_id", "requested_at", "cutoff_date", "partner_list", "username")
+    for r in queue.orderBy("requested_at", "request_id").toLocalIterator():
+        settle_next(spark, inputs, r["cutoff_date"], r["partner_list"], r["username"], r["requested_at"], store, policy)
+        store.mark("requests_served", r["request_id"])
     return store.summary.read()

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from settlekit.config import AS_WRITTEN, Policy, Run
 from settlekit.operators.holds import (
@@ -24,7 +24,7 @@ from settlekit.operators.summary import (
 )
 from settlekit.schemas import LEDGER_SCHEMA, SUMMARY_SCHEMA
 from settlekit.sources.inputs import Inputs
-from settlekit.sources.store import SettlementStore, history_rows
+from settlekit.sources.store import SettlementStore, history_rows, replace_period
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def _closed_summary(
 ) -> DataFrame:
     previous = prepared.previous if prepared and prepared.previous is not None else previous_cutoff(inputs.cutoff_calendar, run)
     opening = opening_balances(history, previous, run, policy)
-    return closing_balance(period_summary(bucket_lines(typed), opening, run, policy))
+    return closing_balance(period_summary(bucket_lines(typed), opening, inputs.partners, policy))
 
 
 def payout_lines(closed: DataFrame, inputs: Inputs, run: Run, prepared: Prepared | None = None) -> DataFrame:
@@ -154,9 +154,9 @@ def settle_period(
 
     The typed lines are staged first; the run fails before anything is
     published when a line looks up an ambiguous partner or mapping key.  The
-    summary is computed from the staged lines; then the ledger and the summary
-    are published, in that order, and the staged copies are removed once both
-    succeeded.  With ``update_history`` the summary history that later periods
+    summary is computed from the staged lines and staged too; then the ledger and
+    the summary are published, in that order, and the staged copies are removed
+    once both succeeded.  With ``update_history`` the summary history that later periods
     open from is replaced for the same pay date and scope.
     """
     path, typed = store.stage(typed_ledger(inputs, run, policy), LEDGER_SCHEMA)
@@ -182,62 +182,41 @@ def publish_period(
 ) -> Settlement:
     """Summarise already materialised typed lines of one cutoff and publish
     ledger and summary (and the history with ``update_history``) for the run's
-    scope, in that order.  ``staged`` folders are removed once all is published;
-    after a failure they stay behind for inspection and recovery."""
+    scope, in that order.
+
+    Everything to be published is staged first, so a run that fails while
+    computing leaves the stored period as it was.  ``staged`` folders are removed
+    once all is published; a run stopped while publishing is repaired by running
+    it again."""
     history = inputs.prior_summaries if history is None else history
     staged = list(staged or [])
+
+    def stage(rows: DataFrame, schema: StructType) -> DataFrame:
+        path, copy = store.stage(rows, schema)
+        staged.append(path)
+        return copy
+
     closed = _closed_summary(typed, inputs, run, policy, history, prepared)
+    ledger, extra = typed, None
     if policy.partner_holds:
         # Payout-hold lines and the final summary both read the closed summary;
         # keep it for the period instead of computing it twice (recomputed from
         # lineage if an executor is lost).
         closed = closed.persist(StorageLevel.MEMORY_AND_DISK)
-    if run.partners is None:
-        _publish_all_partners(inputs, run, store, typed, closed, policy, update_history, prepared)
-    else:
-        staged += _publish_scoped(inputs, run, store, typed, closed, policy, update_history, prepared)
-    closed.unpersist()
+    try:
+        if policy.partner_holds:
+            extra = stage(payout_lines(closed, inputs, run, prepared), LEDGER_SCHEMA)
+            ledger = typed.unionByName(extra)
+        summary = stage(_final_summary(closed, extra, run), SUMMARY_SCHEMA)
+    finally:
+        closed.unpersist()
+    ready = [(store.ledger, ledger), (store.summary, summary)]
+    if update_history:
+        ready.append((store.history, history_rows(summary)))
+    if run.partners is not None:  # the other partners' rows of the pay date stay
+        ready = [(t, stage(replace_period(t.read_period(run.cutoff), rows, run), t.schema)) for t, rows in ready]
+    for table, rows in ready:
+        table.overwrite_period(run.cutoff, rows)
     for path in staged:
         store.remove_staging(path)
     return Settlement(ledger=store.ledger.read_period(run.cutoff), summary=store.summary.read_period(run.cutoff))
-
-
-def _publish_all_partners(
-    inputs: Inputs, run: Run, store: SettlementStore, typed: DataFrame, closed: DataFrame,
-    policy: Policy, update_history: bool, prepared: Prepared | None,
-) -> None:
-    """The whole pay date is replaced, so each table's partition is written
-    directly; the published ledger partition itself supplies the payout-hold
-    lines the summary needs, and the published summary the history rows."""
-    fresh = typed.unionByName(payout_lines(closed, inputs, run, prepared)) if policy.partner_holds else typed
-    store.ledger.overwrite_period(run.cutoff, fresh)
-    extra = None
-    if policy.partner_holds:
-        extra = store.ledger.read_period(run.cutoff).where(F.col("data_type").isin("HOLD_PARTNER", "RELEASE_PARTNER"))
-    store.summary.overwrite_period(run.cutoff, _final_summary(closed, extra, run))
-    if update_history:
-        store.history.overwrite_period(run.cutoff, history_rows(store.summary.read_period(run.cutoff)))
-
-
-def _publish_scoped(
-    inputs: Inputs, run: Run, store: SettlementStore, typed: DataFrame, closed: DataFrame,
-    policy: Policy, update_history: bool, prepared: Prepared | None,
-) -> list[str]:
-    """Only the listed partners are replaced: each table's surviving and new rows
-    are staged before its partition is overwritten.  Returns the staged folders."""
-    staged = []
-    extra = None
-    if policy.partner_holds:
-        path, extra = store.stage(payout_lines(closed, inputs, run, prepared), LEDGER_SCHEMA)
-        staged.append(path)
-    path, summary = store.stage(_final_summary(closed, extra, run), SUMMARY_SCHEMA)
-    staged.append(path)
-    fresh_ledger = typed if extra is None else typed.unionByName(extra)
-    targets = [(store.ledger, fresh_ledger), (store.summary, summary)]
-    if update_history:
-        targets.append((store.history, history_rows(summary)))
-    paths = [(table, store.replace(table, rows, run)) for table, rows in targets]
-    staged += [p for _, p in paths]
-    for table, p in paths:
-        store.publish(table, p, run.cutoff)
-    return staged

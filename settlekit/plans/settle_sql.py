@@ -45,8 +45,8 @@ rl AS (SELECT id, hold_ref_id, cutoff_date, NULLIF(channel, '') AS channel, NULL
               NULLIF(partner_code, '') AS partner_code, amount FROM releases),
 cc AS (SELECT NULLIF(partner_code, '') AS partner_code, cutoff_date, NULLIF(cutoff_type, '') AS cutoff_type
        FROM cutoff_calendar),
-ps AS (SELECT NULLIF(partner_code, '') AS partner_code, NULLIF(channel, '') AS channel, pay_date,
-              ending_balance, payment_bank_transfer, hold_payment_y, taxable_income_y, tax_y
+ps AS (SELECT NULLIF(partner_code, '') AS partner_code, NULLIF(channel, '') AS channel, NULLIF(channel_name, '') AS channel_name,
+              pay_date, ending_balance, payment_bank_transfer, hold_payment_y, taxable_income_y, tax_y
        FROM prior_summaries)
 """
 
@@ -465,7 +465,9 @@ prev AS (
   WHERE cutoff_type = 'CNB_CUTOFF' AND cutoff_date < DATE '2024-06-30' GROUP BY partner_code
 ),
 osum AS (
-  SELECT ps.partner_code, ps.channel, sum(ps.ending_balance) AS eb, sum(ps.payment_bank_transfer) AS tr,
+  SELECT ps.partner_code, ps.channel, max(ps.channel_name) AS channel_name,
+         (SELECT max(name) FROM p WHERE code = ps.partner_code) AS partner_name,
+         sum(ps.ending_balance) AS eb, sum(ps.payment_bank_transfer) AS tr,
          sum(ps.hold_payment_y) AS hy,
          sum(CASE WHEN year(ps.pay_date) <> 2024 THEN 0 ELSE ps.taxable_income_y END) AS ytd
   FROM ps JOIN prev ON ps.partner_code = prev.partner_code AND ps.pay_date = prev.prev_cutoff_date
@@ -491,7 +493,8 @@ lsum AS (
 ),
 rows0 AS (
   SELECT coalesce(l.partner_code, o.partner_code) AS partner_code, coalesce(l.channel, o.channel) AS channel,
-         l.channel_name, l.partner_name, l.partner_code IS NOT NULL OR l.channel IS NOT NULL OR o.partner_code IS NULL AS has_lines,
+         CASE WHEN l.tim IS NULL THEN o.channel_name ELSE l.channel_name END AS channel_name,
+         CASE WHEN l.tim IS NULL THEN o.partner_name ELSE l.partner_name END AS partner_name,
          coalesce(o.eb, 0) AS balance_forward, -coalesce(o.tr, 0) AS paid, coalesce(o.hy, 0) AS hold_y0,
          CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.bonus ELSE 0 END AS bonus,
          CASE WHEN o.partner_code IS NULL OR l.tim IS NOT NULL THEN l.allowance ELSE 0 END AS allowance,

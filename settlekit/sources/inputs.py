@@ -97,6 +97,23 @@ def load_inputs(spark: SparkSession, input_dir: str) -> Inputs:
     return Inputs(**tables, run_requests=requests)
 
 
+def load_tables(spark: SparkSession, database: str) -> Inputs:
+    """The inputs from the catalogue tables of a database, typed like :func:`load_inputs`."""
+    def typed(name: str) -> DataFrame:
+        fields = INPUT_SCHEMAS[name].fields
+        return blank_to_null(spark.table(f"{database}.{name}").select(*[F.col(f.name).cast(f.dataType) for f in fields]))
+
+    requests = typed("run_requests") if spark.catalog.tableExists(f"{database}.run_requests") else None
+    return Inputs(**{n: typed(n) for n in SETTLEMENT_INPUTS}, run_requests=requests)
+
+
+def register_inputs(spark: SparkSession, input_dir: str, database: str) -> None:
+    """Make the settlement inputs of a folder known as tables of a database."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in SETTLEMENT_INPUTS:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} USING parquet LOCATION '{input_dir}/{name}.parquet'")
+
+
 def load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per input: rows read, quarantined bonus results, dropped commission copies, rows loaded."""
     parts = []

@@ -107,6 +107,27 @@ class SettlementStore:
         self.history = Table(spark, f"{self.root}/history", HISTORY_SCHEMA)
         self.progress_path = f"{self.root}/progress"
 
+    def register(self, database: str) -> None:
+        """Make the stored ledger and summary known as tables of a database, with all their pay dates."""
+        for name, table in (("settlement_ledger", self.ledger), ("settlement_summary", self.summary)):
+            full = f"{database}.{name}"
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in table.schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {full} ({columns}) USING parquet PARTITIONED BY (pay_date) LOCATION '{table.path}'")
+            self.spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(full)
+
+    def marked(self, name: str) -> DataFrame | None:
+        """The rows recorded under a progress name, or None before the first."""
+        try:
+            return self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return None
+
+    def mark(self, name: str, key: int) -> None:
+        """Durably record one completed step under a progress name."""
+        self.spark.range(key, key + 1).write.mode("append").parquet(f"{self.root}/{name}")
+
     def staging(self, name: str) -> str:
         return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
