@@ -1,7 +1,8 @@
 """Score documents with a stupid-backoff language model of the corpus itself.
 
-Counts and scores are joins: word pairs of every document are counted over the
-corpus, joined back to the documents that hold them, and summed per document.
+Every word and word pair of the corpus is counted, however rare.  Chunks of
+documents ask for the counts of their own words and pairs: the questions are dealt
+by key hash, added up there, and the totals go back to the chunk that asked.
 A document's own pairs are left out of the counts it is scored with, so copies of
 a text support each other but no text supports itself.
 """
@@ -18,54 +19,81 @@ from pyspark.sql import functions as F
 from settlekit.llm.tables import read_table, split_words, stored
 
 BACKOFF = 0.4
-# A word is in the vocabulary if it makes up at least one in this many of all words;
-# at most this many words can, so the vocabulary is safe to broadcast.  All others
-# count as one unknown word, as is usual for language models.
-VOCABULARY = 1 << 16
-DOCS_AT_ONCE = 256
-PAIRS = "row bigint, doc_id bigint, pair bigint, times int, own_context int"
-
-
-def vocabulary(docs: DataFrame) -> tuple[dict[bytes, int], np.ndarray]:
-    """Number of each frequent word (lower case), and corpus counts by number; number 0 is any other word."""
-    words = docs.select(F.explode(split_words(F.lower("text"))).alias("word")).groupBy("word").count()
-    counted = stored(words, "word-counts")
-    total = counted.agg(F.sum("count")).first()[0] or 0
-    frequent = counted.where(F.col("count") * VOCABULARY >= total).orderBy("word").collect()
-    counts = np.array([total - sum(r["count"] for r in frequent), *[r["count"] for r in frequent]], dtype=np.int64)
-    return {r["word"].encode(): k + 1 for k, r in enumerate(frequent)}, counts
-
-
-def _document_pairs(words: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs, their counts and those of their first words, after one entry -1 with the number of words."""
-    ids = np.array(words, dtype=np.int64)
-    found, times = np.unique(ids[:-1] << 17 | ids[1:], return_counts=True)
-    contexts, uses = np.unique(ids[:-1], return_counts=True)
-    own = uses[np.searchsorted(contexts, found >> 17)] if len(found) else uses
-    return np.concatenate(([-1], found)), np.concatenate(([len(ids)], times)), np.concatenate(([0], own))
-
-
-def word_pairs(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """The distinct word pairs of each document row with their counts and those of their first word.
-
-    A pair is ``first << 17 | second``.  Every row also has one pair -1 that counts
-    its words, so that documents without pairs keep their place.
+# A chunk asks once for what its documents share, so a common pair costs a question per chunk, not per document.
+CHUNK_WORDS = 1 << 19
+# Keys that are added up together, on average; the number of buckets follows the corpus.
+BUCKET_KEYS = 1 << 20
+PAIR_MIX = np.int64(0x1E3779B97F4A7C15)
+CHUNK = "chunk bigint, doc_ids array<bigint>, unnamed array<boolean>, lengths array<int>, words array<bigint>, tokens array<int>"
+
+
+def document_chunks(docs: DataFrame) -> DataFrame:
+    """Documents in chunks: ``lengths`` in words, distinct word hashes ``words``, and the texts as ``tokens``, places in ``words``."""
+    def packed(rows: list) -> pd.DataFrame:
+        words, tokens = np.unique(np.concatenate([r.hashes for r in rows]).astype(np.int64), return_inverse=True)
+        return pd.DataFrame({
+            "chunk": [rows[0].row], "doc_ids": [[r.doc_id for r in rows]], "unnamed": [[r.unnamed for r in rows]],
+            "lengths": [[len(r.hashes) for r in rows]], "words": [words], "tokens": [tokens.astype(np.int32)]})
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                waiting.append(row)
+                size += len(row.hashes) + 1
+                if size >= CHUNK_WORDS:
+                    yield packed(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield packed(waiting)
+
+    hashes = F.transform(split_words(F.lower("text")), lambda w: F.xxhash64(w))
+    return docs.select(
+        F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("doc_id"),
+        F.col("doc_id").isNull().alias("unnamed"), hashes.alias("hashes")).mapInPandas(chunks, CHUNK)
+
+
+def _keys(words: np.ndarray, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct keys of a chunk's words and pairs, how often each occurs, the place in them
+    of every word and then of every pair, and where each pair begins.
+
+    Keys are 64-bit hashes; two of a corpus meet about as rarely as random numbers do.
     """
-    known = docs.sparkSession.sparkContext.broadcast(numbers)
+    hashes = words[tokens]
+    begins = np.ones(len(tokens), dtype=bool)
+    begins[np.cumsum(lengths)[lengths > 0] - 1] = False
+    first = np.flatnonzero(begins)
+    pairs = hashes[first] * PAIR_MIX + hashes[first + 1]
+    keys, places, uses = np.unique(np.concatenate([hashes, pairs]), return_inverse=True, return_counts=True)
+    return keys, uses, places, first
+
+
+def corpus_counts(chunks: DataFrame, n_words: int) -> DataFrame:
+    """``chunk``, ``bucket``, ``totals``: corpus counts of each chunk's keys; buckets in order give the order of the keys."""
+    bits = max(1, (2 * n_words // BUCKET_KEYS).bit_length())
 
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = known.value.get
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), DOCS_AT_ONCE):
-                part = batch.iloc[start:start + DOCS_AT_ONCE]
-                columns = [_document_pairs([find(w, 0) for w in bytes(text or b"").split()]) for text in part["text"]]
-                lengths = [len(c[0]) for c in columns]
-                yield pd.DataFrame({
-                    "row": part["row"].repeat(lengths), "doc_id": part["doc_id"].repeat(lengths),
-                    **{name: np.concatenate(values) for name, values in zip(("pair", "times", "own_context"), zip(*columns))}})
+            for row in batch.itertuples(index=False):
+                keys, uses, _, _ = _keys(row.words, row.tokens, row.lengths)
+                if len(keys):
+                    buckets, starts = np.unique(keys >> (64 - bits), return_index=True)
+                    yield pd.DataFrame({"chunk": row.chunk, "bucket": buckets, "keys": np.split(keys, starts[1:]), "uses": np.split(uses, starts[1:])})
+
+    def add_up(asked: pd.DataFrame) -> pd.DataFrame:
+        _, places = np.unique(np.concatenate(asked["keys"].tolist()), return_inverse=True)
+        totals = np.bincount(places, weights=np.concatenate(asked["uses"].tolist())).astype(np.int64)[places]
+        return pd.DataFrame({"chunk": asked["chunk"], "bucket": asked["bucket"],
+                             "totals": np.split(totals, np.cumsum(asked["keys"].map(len))[:-1])})
+
+    asked = chunks.select("chunk", "words", "tokens", "lengths").mapInPandas(ask, "chunk bigint, bucket bigint, keys array<bigint>, uses array<int>")
+    return asked.groupBy("bucket").applyInPandas(add_up, "chunk bigint, bucket bigint, totals array<bigint>")
+
 
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.lower("text").cast("binary").alias("text"))
-    return rows.mapInPandas(pairs, PAIRS)
+def _repeats(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs, at each of its places."""
+    _, places, times = np.unique(values, return_inverse=True, return_counts=True)
+    return times[places]
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -75,24 +103,26 @@ def score(docs: DataFrame) -> DataFrame:
     with the second; if no other text has the pair, ``BACKOFF`` times the second
     word's share of all words.  Texts of fewer than two words have a NULL score.
     """
-    numbers, counts = vocabulary(docs)
-    total = max(1, int(counts.sum()))
-    used = stored(word_pairs(docs, numbers), "document-pairs")
-    pairs = used.where("pair >= 0")
-    words = docs.sparkSession.createDataFrame(pd.DataFrame({"word": np.arange(len(counts)), "uses": counts}))
-    first, second = words.toDF("first", "first_uses"), words.toDF("second", "second_uses")
-    # Both lookups have at most VOCABULARY + 1 rows.
-    table = stored(pairs.groupBy("pair").agg(F.sum("times").alias("everywhere"))
-                   .join(F.broadcast(first), F.shiftright("pair", 17) == F.col("first"))
-                   .join(F.broadcast(second), F.col("pair").bitwiseAND(F.lit((1 << 17) - 1)) == F.col("second"))
-                   .select(F.col("pair").alias("of"), "everywhere", "first_uses", "second_uses"), "pair-counts")
-    other = F.col("everywhere") - F.col("times")
-    share = F.when(other > 0, other / F.greatest(F.col("first_uses") - F.col("own_context"), other)).otherwise(
-        BACKOFF * F.col("second_uses") / total)
-    scored = pairs.join(table, pairs["pair"] == table["of"]).groupBy("row").agg(F.sum(F.col("times") * F.log(share)).alias("log_total"))
-    rows = used.where("pair < 0").select(F.col("row").alias("of_row"), "doc_id", F.col("times").cast("bigint").alias("n_words"))
-    return rows.join(scored, F.col("of_row") == F.col("row"), "left").select(
-        "doc_id", "n_words", (F.col("log_total") / F.greatest(F.col("n_words") - 1, F.lit(1))).alias("log_score"))
+    chunks = stored(document_chunks(docs), "document-chunks")
+    n_words = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n))).first()[0] or 0
+
+    def scored(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+        chunk = texts.iloc[0]
+        lengths = np.asarray(chunk["lengths"])
+        _, _, places, first = _keys(chunk["words"], chunk["tokens"], lengths)
+        totals = np.concatenate([np.zeros(0, dtype=np.int64), *counts.sort_values("bucket")["totals"]])
+        of = np.repeat(np.arange(len(lengths)), lengths)[first]
+        pair, context, second = places[len(chunk["tokens"]):], places[first], places[first + 1]
+        other = totals[pair] - _repeats(of * len(totals) + pair)
+        context_uses = totals[context] - _repeats(of * len(totals) + context)
+        share = np.where(other > 0, other / np.maximum(context_uses, 1), BACKOFF * totals[second] / max(n_words, 1))
+        log_total = np.bincount(of, weights=np.log(share), minlength=len(lengths))
+        return pd.DataFrame({
+            "doc_id": pd.Series(chunk["doc_ids"], dtype="Int64").mask(pd.Series(chunk["unnamed"], dtype=bool)), "n_words": lengths,
+            "log_score": np.where(lengths > 1, log_total / np.maximum(lengths - 1, 1), np.nan)})
+
+    counts = corpus_counts(chunks, n_words)
+    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInPandas(scored, "doc_id bigint, n_words bigint, log_score double")
 
 
 def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:

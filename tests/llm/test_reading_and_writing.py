@@ -79,6 +79,16 @@ def test_backoff_scores_equal_the_formula(documents):
     assert backoff_scores.score(docs.limit(0)).count() == 0
 
 
+def test_rare_words_are_counted_one_by_one(documents, monkeypatch):
+    monkeypatch.setattr(backoff_scores, "BUCKET_KEYS", 16)
+    # Made-up noise: words that no other text has, in a corpus where they are rarer than one in 65,536.
+    noise = " ".join(f"q{k}" for k in range(50))
+    docs = documents([(1, "the river " * 70_000), (2, noise), (3, "odd pair"), (None, "odd pair"), (5, "odd one")])
+    scores = {r.doc_id: r.log_score for r in backoff_scores.score(docs).collect()}
+    assert np.isclose(scores[2], math.log(0.4 / 140_056))
+    assert np.isclose(scores[3], math.log(1 / 2)) and np.isclose(scores[None], scores[3])
+
+
 def test_sites_lend_their_quality_to_their_documents(spark, documents):
     text = lambda k, bad: prose(k) + (" vile" if bad else " kind")
     good = documents([(k, text(k, k % 10 == 0)) for k in range(200)], source="good")
