@@ -1,10 +1,11 @@
 """Main text of web pages by line-block distribution.
 
 Markup is stripped to one line per block.  Where the text of a few neighbouring
-lines adds up (a surge) the main text begins, and it ends where a whole window
-is empty (a dive).  Elements that announce themselves as menus, adverts, forms or
-comments leave empty lines, and so do lines outside the article of a page that
-marks one.
+lines adds up (a surge) there is main text, which reaches back and on to where a
+whole window is empty (a dive).  Elements that announce themselves as menus,
+sidebars or comments leave empty lines, and so do the bounds of an article.
+Adverts, notices and forms leave nothing, since the text goes on after them.  The
+more of a page's text is in marked articles, the less text there makes a surge.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from settlekit.llm.tables import read_table
 
 WINDOW_LINES = 3
-# Without a marked article, a block must hold this share of the page's fullest window, and this many characters.
-MIN_SHARE, MIN_CHARS = 0.2, 80
+# A surge holds at least this share of the page's fullest window.
+MIN_SHARE = 0.2
 
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -31,23 +32,33 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd la
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BOILERPLATE = frozenset("head nav header footer aside form button select dialog menu".split())
 ARTICLE = frozenset(("article", "main"))
-NAMED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|"""
-    r"""subscribe|popup|modal|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|replies|respond|disqus|related|share|sharing|social|widget)(?![a-z])""", re.I)
+# Of those, the ones that divide a page; the others may stand in the middle of a text.
+DIVIDING = frozenset("head nav header footer menu".split())
+DIVIDING_NAMES = "sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|comments?|replies|respond|disqus"
+EMBEDDED_NAMES = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|related|share|sharing|social|widget")
 
 
-def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """Lines as (text, characters outside links, inside an article), and whether the page marks an article.
+def _named(names: str) -> re.Pattern:
+    """Finds one of the names as a word of a class, id or role."""
+    return re.compile(rf"""\b(?:class|id|role)\s*=\s*(?:"[^"]*?|'[^']*?|)(?<![a-z])(?:{names})(?![a-z])""", re.I)
+
+
+NAMED, DIVIDES = _named(f"{EMBEDDED_NAMES}|{DIVIDING_NAMES}"), _named(DIVIDING_NAMES)
+
+
+def lines_of(page: str) -> list[tuple[str, int, bool]]:
+    """Lines as (text, characters outside links, inside an article).
 
     Character references are decoded after the markup is gone, so an escaped tag
     stays text.  A boilerplate element ends at its own end tag or where an article
-    begins, and leaves a window of empty lines.
+    begins.  A dividing one and the bounds of an article leave a window of empty lines.
     """
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     linked: list[str] = []
     article = link = depth = 0
-    skipping, marked, at = "", False, 0
+    skipping, at = "", 0
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -78,35 +89,40 @@ def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
             continue
         if own and name not in ("body", "html"):
             flush()
-            lines.extend([("", 0, False)] * WINDOW_LINES)
+            if name in DIVIDING or m[4] and DIVIDES.search(m[4]):
+                lines.extend([("", 0, False)] * WINDOW_LINES)
             skipping, depth = name, 1
             continue
         if begins:
-            skipping, marked = "", True
+            skipping = ""
         if name == "a":
             link = int(not closing)
         if name not in INLINE:
             flush()
             link = 0
         if name in ARTICLE:
+            lines.extend([("", 0, False)] * WINDOW_LINES)
             article = max(0, article + (-1 if closing else 1))
     add(page[at:])
     flush()
-    return lines, marked
+    return lines
 
 
 def main_text(page: str | None) -> str:
     """The main text in page order, white space reduced to single blanks; empty if there is none."""
-    lines, marked = lines_of(page or "")
-    sizes = [(len(t) if marked else size) if inside or not marked else 0 for t, size, inside in lines]
+    lines = lines_of(page or "")
+    sizes = [len(text) if inside else size for text, size, inside in lines]
     windows = [sum(sizes[k:k + WINDOW_LINES]) for k in range(len(sizes))]
-    # Inside a marked article any text is a surge, and only leaving the article is a dive.
-    limit = 1 if marked else max(MIN_CHARS, MIN_SHARE * max(windows, default=0))
+    limit = MIN_SHARE * max(windows, default=0)
+    outside = sum(size for size, line in zip(sizes, lines) if not line[2]) / max(1, sum(sizes))
     kept, k = [], 0
     while k < len(lines):
-        if windows[k] < limit or not sizes[k]:
+        if not sizes[k] or windows[k] < limit * (outside if lines[k][2] else 1):
             k += 1
             continue
+        # Lines before the surge belong to it unless they are mostly links.
+        while k and 2 * sizes[k - 1] > len(lines[k - 1][0]):
+            k -= 1
         while k < len(lines) and windows[k]:
             if sizes[k]:
                 kept.append(lines[k][0])

@@ -55,6 +55,20 @@ def test_main_text_without_a_marked_article_lies_between_surge_and_dive():
     assert html_text.main_text(page) == f"Head {('long ' * 60).strip()} Short. {('more ' * 50).strip()}"
 
 
+def test_main_text_goes_on_after_an_advert():
+    body = "".join(f"<p>{w * 60}</p>" for w in ("long ", "more "))
+    page = f"<p>Opening.</p>{body}<div class='ad'>Buy!</div><p>Closing words.</p><div class=notice>!</div><p>End.</p><div id=comments>Nice</div><p>Tiny</p>"
+    assert html_text.main_text(page) == " ".join(["Opening.", *("long " * 60).split(), *("more " * 60).split(), "Closing words. End."])
+    assert html_text.main_text("<nav>menu</nav><p>A short page.</p>") == "A short page."
+
+
+def test_main_text_beside_teaser_articles_is_kept():
+    teasers = "<article><a href=1>Other news</a><p>In short.</p></article>" * 3
+    assert html_text.main_text(f"{teasers}<div><p>{'body ' * 90}</p><p>End.</p></div>{teasers}") == "body " * 90 + "End."
+    # Where articles hold the text, short ones count too.
+    assert html_text.main_text(f"<article>{'post ' * 90}</article><article>Yes.</article>") == "post " * 90 + "Yes."
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(3)
     parts = {"aa": "tha ing ere ond wha sti".split(), "bb": "cio ñes que ado lla mie".split()}
