@@ -30,10 +30,10 @@ def domain_labels(labels: DataFrame) -> DataFrame:
 
 def with_shares(rows: DataFrame, examples: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` (its words) and ``shares``, the probability of each domain in order."""
-    odds = learn(examples, labelled, domains, max_labelled).log_odds(F.col("_words"))
+    model = learn(examples, labelled, domains, max_labelled)
     measured = rows.withColumns({"n_tokens": F.size(split_words(F.col("text"))), "_words": word_hashes(F.col("text"))})
     # Stored here, so that each text is split and weighed once whatever follows.
-    weighed = stored(measured.withColumn("shares", F.array(*odds)).drop("text", "_words"), "mixing-odds")
+    weighed = stored(model.with_log_odds(measured.drop("text"), "_words", "shares"), "mixing-odds")
     chances = [1 / (1 + F.exp(-F.get("shares", F.lit(k)))) for k in range(len(domains))]
     return weighed.withColumn("shares", F.array(*[c / sum(chances[1:], chances[0]) for c in chances]))
 

@@ -67,7 +67,8 @@ def rate_documents(docs: DataFrame, labelled: DataFrame, levels: tuple[str, ...]
     model = learn(docs, labelled, CLASSES, max_labelled)
     keys = [f"level_{k}" for k in range(len(levels))]
     hashed = docs.select("doc_id", *[F.col(c).alias(k) for c, k in zip(levels, keys)], word_hashes(F.col("text")).alias("words"))
-    evidence = stored(hashed.select("doc_id", *keys, model.log_odds(F.col("words"))[CLASSES.index(GOOD)].alias("odds")), "quality-evidence")
+    weighed = model.with_log_odds(hashed, "words", "odds")
+    evidence = stored(weighed.withColumn("odds", F.get("odds", F.lit(CLASSES.index(GOOD)))), "quality-evidence")
     priors, _ = site_priors(evidence.withColumn("own", _chance(F.col("odds"))), tuple(keys))
     sites = priors.select(*[F.col(k).alias(f"of_{k}") for k in keys], "prior")
     both = evidence.join(sites, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys], "left")

@@ -1,8 +1,8 @@
 """A word-based text classifier learned and applied with DataFrame expressions.
 
 For each class a word carries the log odds that a document of the class uses it.
-Only words that clearly speak for some class are kept, so the model stays small
-and long texts do not gather evidence from their length alone.
+Only words that clearly speak for some class are kept, all of them, so long texts
+do not gather evidence from their length alone.
 """
 
 from __future__ import annotations
@@ -20,8 +20,6 @@ MAX_LABELLED = 20_000
 MIN_Z = 5.0
 MIN_LOG_ODDS = 3.0
 PRIOR_COUNT = 1.0
-# The model keeps this many words, those furthest from chance; it is part of every plan that applies it.
-MODEL_WORDS = 500
 
 
 def word_hashes(text: Column) -> Column:
@@ -31,26 +29,39 @@ def word_hashes(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class WordModel:
-    """Prior log odds of each class, and the telling words with their log odds per class."""
+    """Prior log odds of each class, and the telling words with their log odds per class.
+
+    ``lookup`` has one row with a hash table of the words: ``_buckets`` holds, at
+    the remainder of a word's hash, the entries with that remainder.
+    """
 
     priors: dict[str, float]
-    words: list[int]
-    weights: dict[str, list[float]]
+    lookup: DataFrame
+
+    def with_log_odds(self, rows: DataFrame, words: str, name: str) -> DataFrame:
+        """Replace the word hashes in column ``words`` by ``name``, the log odds of each class in order."""
+        def total(k: int, prior: float) -> Column:
+            return F.aggregate("_found", F.lit(prior), lambda so_far, e: so_far + e["odds"][k])
 
-    def log_odds(self, hashes: Column) -> list[Column]:
-        """The log odds of each class for a text with these word hashes."""
-        words = _constants([0, *self.words], "bigint")
-        telling = F.array_intersect(hashes, words)
-        return [_total(telling, words, _constants([0.0, *self.weights[c]], "double"), prior) for c, prior in self.priors.items()]
+        odds = [total(k, prior) for k, prior in enumerate(self.priors.values())]
+        return with_telling_words(rows, words, self.lookup).withColumn(name, F.array(*odds)).drop(words, "_found")
 
 
-def _constants(values: list, kind: str) -> Column:
-    """An array that the optimizer folds into one literal."""
-    return F.split(F.lit(",".join(f"{v:.5g}" if kind == "double" else str(v) for v in values)), ",").cast(f"array<{kind}>")
+def with_telling_words(rows: DataFrame, words: str, lookup: DataFrame) -> DataFrame:
+    """Add ``_found``, the entries of those ``words`` that ``lookup`` has."""
+    def entries(word: Column) -> Column:
+        return F.filter(F.get("_buckets", F.pmod(word, F.size("_buckets")).cast("int")), lambda e: e["word"] == word)
 
+    return rows.crossJoin(F.broadcast(lookup)).withColumn("_found", F.flatten(F.transform(words, entries))).drop("_buckets")
 
-def _total(found: Column, words: Column, weights: Column, start: float) -> Column:
-    return F.aggregate(found, F.lit(start), lambda total, w: total + F.element_at(weights, F.array_position(words, w).cast("int")))
+
+def _lookup(telling: DataFrame) -> DataFrame:
+    """The hash table of ``telling`` (``word``, ``odds``), whose size the labelled sample bounds."""
+    size = telling.count() + 1
+    filled = telling.groupBy(F.pmod("word", F.lit(size)).alias("at")).agg(F.collect_list(F.struct("word", "odds")).alias("entries"))
+    every = telling.sparkSession.range(size).join(filled, F.col("id") == F.col("at"), "left")
+    buckets = F.array_sort(F.collect_list(F.struct("id", F.coalesce("entries", F.array()).alias("entries"))))
+    return stored(every.agg(F.transform(buckets, lambda b: b["entries"]).alias("_buckets")), "telling-words-lookup")
 
 
 def _smallest(hashes: Column, seed: int) -> Column:
@@ -85,13 +96,14 @@ def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled
         return F.struct(F.when(F.abs(z) >= MIN_Z, odds).otherwise(F.lit(0.0)).alias("odds"), z.alias("z"))
 
     weighed = counts.select("word", *[weight(k, c).alias(f"c{k}") for k, c in enumerate(classes)])
-    speaks = [F.when(F.col(f"c{k}.odds") >= MIN_LOG_ODDS, F.col(f"c{k}.z")).otherwise(0.0) for k in range(len(classes))]
-    strongest = weighed.withColumn("z", F.greatest(*speaks)).where("z > 0").orderBy(F.desc("z"), "word").limit(MODEL_WORDS)
-    rows = strongest.select("word", *[F.col(f"c{k}.odds").alias(f"w{k}") for k in range(len(classes))]).collect()
-    priors = {}
-    for k, name in enumerate(classes):
-        # Start from how common the class is among texts without any word that speaks for it.
-        speaking = _constants([0, *[r["word"] for r in rows if r[f"w{k}"] >= MIN_LOG_ODDS]], "bigint")
-        silent = examples.where(~F.arrays_overlap("words", speaking)).agg(F.count_if(F.col("label") == name), F.count("*")).first()
-        priors[name] = math.log((silent[0] + PRIOR_COUNT) / (silent[1] - silent[0] + PRIOR_COUNT))
-    return WordModel(priors, [r["word"] for r in rows], {c: [r[f"w{k}"] for r in rows] for k, c in enumerate(classes)})
+    odds = [F.col(f"c{k}.odds") for k in range(len(classes))]
+    telling = stored(weighed.where(F.greatest(*odds) >= MIN_LOG_ODDS).select("word", F.array(*odds).alias("odds")), "telling-words")
+    lookup = _lookup(telling)
+
+    def silent(k: int) -> Column:
+        return ~F.exists("_found", lambda e: e["odds"][k] >= MIN_LOG_ODDS)
+
+    # Start from how common the class is among texts without any word that speaks for it.
+    found = with_telling_words(examples, "words", lookup).agg(
+        *[F.struct(F.count_if(silent(k) & (F.col("label") == c)).alias("own"), F.count_if(silent(k)).alias("all")) for k, c in enumerate(classes)]).first()
+    return WordModel({c: math.log((n["own"] + PRIOR_COUNT) / (n["all"] - n["own"] + PRIOR_COUNT)) for c, n in zip(classes, found)}, lookup)

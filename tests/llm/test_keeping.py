@@ -7,8 +7,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from settlekit.llm import decontamination, mixing, quality_rules, simhash
+from settlekit.llm import decontamination, mixing, quality_rules, simhash, word_evidence
 from settlekit.llm.components import connected_components
 from tests.llm.conftest import prose
 
@@ -121,3 +122,16 @@ def test_mixing_brings_domains_to_their_targets(spark, documents):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
     assert mixing.mix(docs.limit(0), labels, targets).count() == 0
     assert mixing.mix(docs, labels.limit(0), targets).count() > 0
+
+
+def test_every_telling_word_counts(spark, documents):
+    rng = np.random.default_rng(5)
+    telling = [f"bad{k}" for k in range(600)]
+    own = {k: [f"u{k}x{j}" for j in range(400)] for k in range(100)}
+    docs = documents([(k, " ".join([*own[k], *rng.choice(telling, 300, replace=False)])) for k in own] + [(k, f"a{k} b{k} c{k}") for k in range(100, 1500)])
+    labels = spark.createDataFrame([(k, "bad" if k < 100 else "good") for k in range(1500)], "doc_id bigint, label string")
+    model = word_evidence.learn(docs, labels, ["good", "bad"])
+    single = spark.createDataFrame([(w,) for w in [*telling, "other"]], "text string")
+    odds = {r.text: r.odds for r in model.with_log_odds(single.withColumn("words", word_evidence.word_hashes(F.col("text"))), "words", "odds").collect()}
+    assert odds["other"] == list(model.priors.values())
+    assert all(odds[w][1] > model.priors["bad"] + 3 for w in telling)
