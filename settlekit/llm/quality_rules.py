@@ -23,7 +23,8 @@ MAX_REPEAT_PERCENT = 50
 # spread, so that a group of near-identical texts does not reject its neighbours.
 SLACK = {"chars_per_word": 1.5, "symbols_per_word": 0.15, "repeat_share": 0.4, "dup_lines_per_word": 0.05}
 FENCE = 3.0
-MIN_GROUP = 200
+# A source's own quartiles count as much as its language's once it has this many documents.
+LANGUAGE_WEIGHT = 100
 
 
 def _repeat_words(words: str) -> list[tuple[str, Column]]:
@@ -92,9 +93,11 @@ def group_limits(measured: DataFrame) -> DataFrame:
     """Lower and upper limit of each measure per language and source.
 
     Sketches are built per (lang, source) from the documents that pass the base
-    rules and merged per language; a source with fewer than ``MIN_GROUP`` such
-    documents takes its language's limits.  A limit lies ``FENCE`` quartile
-    ranges, and at least the measure's slack, past the quartile.
+    rules and merged per language.  A source's quartiles are blended with its
+    language's, the less so the more such documents it has; like the variance of a
+    mixture, the blended range also covers part of the distance between the two.
+    A limit lies ``FENCE`` quartile ranges, and at least the measure's slack, past
+    the quartile.
     """
     ratios = _ratios()
     passing = measured.where(~_base_failed()).select("lang", "source", *[c.alias(k) for k, c in ratios.items()])
@@ -103,12 +106,16 @@ def group_limits(measured: DataFrame) -> DataFrame:
     by_lang = by_source.groupBy(F.col("lang").alias("of_lang")).agg(
         *[F.kll_merge_agg_double(k).alias(f"{k}_lang") for k in ratios])
     both = by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of_lang")))
-    limits = []
+    quartiles = {f"{k}_{q}": F.kll_sketch_get_quantile_double(k, F.lit(q / 100)) for m in SLACK for k in (m, f"{m}_lang") for q in (25, 75)}
+    both = both.select("lang", "source", (F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)).alias("own"), *[c.alias(k) for k, c in quartiles.items()])
+    own, limits = F.col("own"), []
     for k, slack in SLACK.items():
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(k)).otherwise(F.col(f"{k}_lang"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = F.greatest(FENCE * (high - low), F.lit(slack))
-        limits += [(low - reach).alias(f"{k}_min"), (high + reach).alias(f"{k}_max")]
+        (middle, width), (lang_middle, lang_width) = (
+            ((F.col(f"{m}_25") + F.col(f"{m}_75")) / 2, F.col(f"{m}_75") - F.col(f"{m}_25")) for m in (k, f"{k}_lang"))
+        centre = own * middle + (1 - own) * lang_middle
+        spread = F.sqrt(own * width * width + (1 - own) * lang_width * lang_width + own * (1 - own) * F.pow(middle - lang_middle, F.lit(2)))
+        reach = spread / 2 + F.greatest(FENCE * spread, F.lit(slack))
+        limits += [(centre - reach).alias(f"{k}_min"), (centre + reach).alias(f"{k}_max")]
     return stored(both.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), *limits), "quality-limits")
 
 

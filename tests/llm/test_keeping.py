@@ -43,6 +43,15 @@ def test_quality_limits_follow_the_group(documents):
     assert quality_rules.keep_good_documents(usual).count() == 40
 
 
+def test_a_small_source_keeps_its_style(documents):
+    plain = documents([(k, prose(k)) for k in range(300)])
+    styled = documents([(k, " ".join(w + "###" for w in prose(k).split())) for k in range(300, 340)], source="forum")
+    # One such text alone shows no style of its source.
+    single = documents([(900, " ".join(w + "###" for w in prose(900).split()))], source="shop")
+    kept = quality_rules.keep_good_documents(plain.union(styled).union(single))
+    assert {r.doc_id for r in kept.collect()} == set(range(340))
+
+
 def plain_simhash(text):
     import xxhash
 
