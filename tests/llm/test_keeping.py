@@ -118,6 +118,22 @@ def test_benchmark_windows_are_found_wherever_they_overlap(spark, documents):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 6
 
 
+def test_a_large_benchmark_is_scanned_in_parts(spark, documents, monkeypatch):
+    text = prose(3).split()
+    items = [(k, " ".join(text[5 * k:5 * k + 5 + k % 4])) for k in range(12)] + [(None, text[70])]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    docs = documents([(1, prose(3)), (2, " ".join(text[7:40])), (2, " ".join(text[7:40])), (3, "nothing here"), (4, None), (None, text[70])])
+
+    def found():
+        return sorted(map(str, decontamination.benchmark_hits(docs, benchmark, 4).collect()))
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "PART_BYTES", 100)
+    assert decontamination.benchmark_parts(benchmark) > 3
+    assert found() == whole
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark, 4).collect()} == {3, 4}
+
+
 def test_mixing_brings_domains_to_their_targets(spark, documents):
     docs = documents([(k, prose(k) + (" vile" if k % 4 == 0 else " kind")) for k in range(400)] + [(900, None), (901, "")])
     labels = spark.createDataFrame([(k, "bad" if k % 4 == 0 else "good") for k in range(0, 400)] + [(5, None), (None, "bad")], "doc_id bigint, label string")
