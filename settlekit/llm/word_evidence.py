@@ -8,6 +8,7 @@ do not gather evidence from their length alone.
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,10 @@ MAX_LABELLED = 20_000
 MIN_Z = 5.0
 MIN_LOG_ODDS = 3.0
 PRIOR_COUNT = 1.0
+# Texts are copies if they share this part of their words.  Those that agree in all
+# min-hashes of a band are compared; copies miss each other in every band about 3 times in 1,000 at most.
+SAME_WORDS = 0.8
+BANDS, BAND_HASHES = 8, 3
 
 
 def word_hashes(text: Column) -> Column:
@@ -65,7 +70,26 @@ def _lookup(telling: DataFrame) -> DataFrame:
 
 
 def _smallest(hashes: Column, seed: int) -> Column:
-    return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
+    """The word that comes first in an order that the seed gives; hashes are random, so flipping their bits reorders them."""
+    mask = random.Random(seed).getrandbits(63)
+    return F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.lit(mask))))
+
+
+def distinct_texts(texts: DataFrame) -> DataFrame:
+    """One row (``label``, ``words``) for each group of copies with the same label.
+
+    A text goes if it shares nearly all words with the first text of one of its bands.
+    """
+    exact = stored(texts.groupBy("label", F.xxhash64(F.array_sort("words")).alias("id")).agg(F.first("words").alias("words")), "labelled-words")
+    bands = [F.xxhash64(F.lit(b), *[_smallest(F.col("words"), b * BAND_HASHES + k) for k in range(BAND_HASHES)]) for b in range(BANDS)]
+    banded = stored(exact.select("label", "id", F.explode(F.array(*bands)).alias("band")), "labelled-bands")
+    firsts = banded.groupBy("label", "band").agg(F.min("id").alias("first"))
+    met = banded.join(firsts, ["label", "band"]).where("id <> first").select("label", "id", "first").distinct()
+    others = exact.select("label", F.col("id").alias("first"), F.col("words").alias("others"))
+    shared = F.size(F.array_intersect("words", "others"))
+    copies = met.join(exact, ["label", "id"]).join(others, ["label", "first"]).where(
+        shared >= SAME_WORDS * (F.size("words") + F.size("others") - shared)).select("label", "id").distinct()
+    return exact.join(copies, ["label", "id"], "left_anti").select("label", "words")
 
 
 def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled: int = MAX_LABELLED) -> WordModel:
@@ -79,10 +103,8 @@ def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled
                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled), "labelled-sample")
     # Bounded by max_labelled rows of two small columns, so safe to broadcast.
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", word_hashes(F.col("text")).alias("words"))
-    # Copies of a text are no further evidence.  Texts that share nearly all words
-    # mostly share those with the smallest hashes; one text of each such group counts.
-    examples = stored(examples.groupBy("label", _smallest(F.col("words"), 1).alias("m1"), _smallest(F.col("words"), 2).alias("m2"))
-                      .agg(F.min("words").alias("words")), "labelled-texts")
+    # Copies of a text are no further evidence.
+    examples = stored(distinct_texts(examples), "labelled-texts")
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     size = sum(sizes.values())
     per_class = [F.count_if(F.col("label") == c).alias(f"n{k}") for k, c in enumerate(classes)]

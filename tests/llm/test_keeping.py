@@ -160,3 +160,14 @@ def test_every_telling_word_counts(spark, documents):
     odds = {r.text: r.odds for r in model.with_log_odds(single.withColumn("words", word_evidence.word_hashes(F.col("text"))), "words", "odds").collect()}
     assert odds["other"] == list(model.priors.values())
     assert all(odds[w][1] > model.priors["bad"] + 3 for w in telling)
+
+
+def test_only_copies_count_as_one_labelled_text(spark):
+    common = [f"common{k}" for k in range(100)]
+    texts = [[*common, *[f"own{k}x{j}" for j in range(40)]] for k in range(60)]
+    copies = [[*t[:-1], "changed"] for t in texts[:10]] + texts[:5]
+    rows = spark.createDataFrame([("good", " ".join(t)) for t in texts + copies] + [("bad", " ".join(texts[0]))], "label string, text string")
+    left = word_evidence.distinct_texts(rows.select("label", word_evidence.word_hashes(F.col("text")).alias("words"))).collect()
+    assert Counter(r.label for r in left)["bad"] == 1
+    own = {word for r in left if r.label == "good" for word in r.words}
+    assert len(own) >= 100 + 60 * 39 and 60 <= len(left) - 1 <= 62
