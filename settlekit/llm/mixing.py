@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.llm.tables import free_name, read_table, split_words, stored
-from settlekit.llm.word_evidence import MAX_LABELLED, learn, word_hashes
+from settlekit.llm.word_evidence import MAX_LABELLED, learn, row_key
 
 # Share of all tokens wanted from each domain of the labelled table.
 # Some toxic text shows no telling word, so every document keeps a small share of that domain.
@@ -28,14 +28,18 @@ def domain_labels(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", label.alias("label"))
 
 
-def with_shares(rows: DataFrame, examples: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` (its words) and ``shares``, the probability of each domain in order."""
-    model = learn(examples, labelled, domains, max_labelled)
-    measured = rows.withColumns({"n_tokens": F.size(split_words(F.col("text"))), "_words": word_hashes(F.col("text"))})
+def with_shares(docs: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int) -> DataFrame:
+    """``row_key``, ``doc_id``, ``n_tokens`` (words) and ``shares``, the probability of each domain in order, of every document row.
+
+    A domain without labelled examples has share 0 and changes no other share.
+    """
+    model = learn(docs, labelled, domains, max_labelled)
+    measured = docs.select(row_key(), "doc_id", F.size(split_words(F.col("text"))).alias("n_tokens"))
     # Stored here, so that each text is split and weighed once whatever follows.
-    weighed = stored(model.with_log_odds(measured.drop("text"), "_words", "shares"), "mixing-odds")
-    chances = [1 / (1 + F.exp(-F.get("shares", F.lit(k)))) for k in range(len(domains))]
-    return weighed.withColumn("shares", F.array(*[c / sum(chances[1:], chances[0]) for c in chances]))
+    weighed = stored(model.with_log_odds(measured, docs, "shares"), "mixing-odds")
+    chances = {c: 1 / (1 + F.exp(-F.get("shares", F.lit(k)))) for k, c in enumerate(model.priors)}
+    every = sum(chances.values(), F.lit(0.0))
+    return weighed.withColumn("shares", F.array(*[chances[c] / every if c in chances else F.lit(0.0) for c in domains]))
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -57,14 +61,18 @@ def _domain_tokens(members: DataFrame, rate: Column, n_domains: int) -> list[flo
 def fit_rates(members: DataFrame, targets: dict[str, float], max_steps: int = MAX_STEPS) -> Column:
     """The rate of each row of ``members`` (``n_tokens``, ``shares``) as an expression over ``shares``.
 
-    The token budget is such that the domain with the largest target keeps its
-    size.  Each step compares the expected tokens of every domain with its target
+    Domains that the corpus does not have leave the fit, and the others keep their
+    proportions.  The token budget is such that the domain with the largest target
+    keeps its size.  Each step compares the expected tokens of every domain with its target
     and moves all rates against the gradient of the squared differences, each
     scaled by the domain's size, until the totals stay within ``TOLERANCE``.  Rates follow from the steps, which are one
     number per domain, so nothing is rewritten between steps.
     """
-    wanted = [w / sum(targets.values()) for w in targets.values()]
-    sizes = now = _domain_tokens(members, F.lit(1.0), len(wanted))
+    sizes = now = _domain_tokens(members, F.lit(1.0), len(targets))
+    wanted = [w if size else 0.0 for w, size in zip(targets.values(), sizes)]
+    if not sum(wanted):
+        return F.lit(1.0)
+    wanted = [w / sum(wanted) for w in wanted]
     main = wanted.index(max(wanted))
     budget = sizes[main] / wanted[main]
     steps: list[list[float]] = []
@@ -79,10 +87,9 @@ def fit_rates(members: DataFrame, targets: dict[str, float], max_steps: int = MA
 def copies(rate: Column, *key: str) -> Column:
     """Whole copies for a rate: its floor, and one more where the fraction exceeds a hash of the key.
 
-    The hash lies between 1/4 and 3/4, so a document whose rate is all but whole
-    is neither lost nor doubled by chance.
+    The hash is spread evenly over 0 to 1, so the expected copies equal the rate.
     """
-    draw = 0.25 + F.pmod(F.xxhash64(*key), F.lit(1 << 20)) / float(1 << 21)
+    draw = F.pmod(F.xxhash64(*key), F.lit(1 << 30)) / float(1 << 30)
     return (F.floor(rate) + (rate - F.floor(rate) > draw).cast("int")).cast("int")
 
 
@@ -92,7 +99,7 @@ def mixing_report(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
     NULL and blank texts have no tokens and the domains' prior shares.  Repeated
     rows get equal rates.  An empty corpus gives an empty result.
     """
-    members = with_shares(docs.select("doc_id", "text"), docs, labelled, list(targets), max_labelled)
+    members = with_shares(docs, labelled, list(targets), max_labelled)
     rated = members.withColumn("rate", fit_rates(members, targets))
     shares = [F.get("shares", F.lit(k)).alias(f"share_{name}") for k, name in enumerate(targets)]
     return rated.select("doc_id", "n_tokens", *shares, "rate", copies(F.col("rate"), "doc_id").alias("copies"))
@@ -100,11 +107,13 @@ def mixing_report(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """The corpus mixed to the targets: each document as often as its rate says, with all its columns."""
-    row = free_name(docs, "_row")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), "doc_id", "text")
-    members = with_shares(whole, docs, labelled, list(targets), max_labelled)
-    times = copies(fit_rates(members, targets), "doc_id")
-    return members.select(row, F.explode(F.array_repeat(F.lit(0), times)).alias("_copy")).select(f"{row}.*")
+    members = with_shares(docs, labelled, list(targets), max_labelled)
+    key, times = free_name(docs, "_key"), free_name(docs, "_times")
+    taken = members.select(F.col("row_key").alias(key), copies(fit_rates(members, targets), "doc_id").alias(times)).where(F.col(times) > 0)
+    # Hashing the narrow side leaves the texts unsorted.
+    kept = docs.join(taken.distinct().hint("shuffle_hash"), F.xxhash64(docs["doc_id"], docs["text"]) == F.col(key))
+    copy = free_name(docs, "_copy")
+    return kept.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).drop(key, times, copy)
 
 
 def domain_mixing_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from settlekit.llm.mixing import domain_labels
 from settlekit.llm.tables import read_table, stored
-from settlekit.llm.word_evidence import MAX_LABELLED, learn, word_hashes
+from settlekit.llm.word_evidence import MAX_LABELLED, learn, row_key
 
 GOOD = "clean"
 CLASSES = [GOOD, "rough", "toxic"]
@@ -66,13 +66,14 @@ def rate_documents(docs: DataFrame, labelled: DataFrame, levels: tuple[str, ...]
     """
     model = learn(docs, labelled, CLASSES, max_labelled)
     keys = [f"level_{k}" for k in range(len(levels))]
-    hashed = docs.select("doc_id", *[F.col(c).alias(k) for c, k in zip(levels, keys)], word_hashes(F.col("text")).alias("words"))
-    weighed = model.with_log_odds(hashed, "words", "odds")
-    evidence = stored(weighed.withColumn("odds", F.get("odds", F.lit(CLASSES.index(GOOD)))), "quality-evidence")
+    rows = docs.select(row_key(), "doc_id", *[F.col(c).alias(k) for c, k in zip(levels, keys)])
+    # Without a good example nothing speaks for or against a document.
+    own = F.get("odds", F.lit(list(model.priors).index(GOOD))) if GOOD in model.priors else F.lit(0.0)
+    evidence = stored(model.with_log_odds(rows, docs, "odds").withColumn("odds", own), "quality-evidence")
     priors, _ = site_priors(evidence.withColumn("own", _chance(F.col("odds"))), tuple(keys))
     sites = priors.select(*[F.col(k).alias(f"of_{k}") for k in keys], "prior")
     both = evidence.join(sites, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in keys], "left")
-    quality = _chance(F.col("odds") - model.priors[GOOD] + _log_odds(F.col("prior")))
+    quality = _chance(F.col("odds") - model.priors.get(GOOD, 0.0) + _log_odds(F.col("prior")))
     return both.select("doc_id", _chance(F.col("odds")).alias("text_quality"), F.col("prior").alias("site_quality"),
                        quality.alias("quality"), (quality > KEEP_ABOVE).alias("kept"))
 

@@ -34,39 +34,39 @@ def word_hashes(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class WordModel:
-    """Prior log odds of each class, and the telling words with their log odds per class.
+    """Prior log odds of each class that had examples, and the telling words.
 
-    ``lookup`` has one row with a hash table of the words: ``_buckets`` holds, at
-    the remainder of a word's hash, the entries with that remainder.
+    ``telling`` has one row per word hash with ``odds``, its log odds per class in
+    the order of ``priors``; Spark ships it to the texts or shuffles both sides,
+    as its stored size asks for.
     """
 
     priors: dict[str, float]
-    lookup: DataFrame
+    telling: DataFrame
 
-    def with_log_odds(self, rows: DataFrame, words: str, name: str) -> DataFrame:
-        """Replace the word hashes in column ``words`` by ``name``, the log odds of each class in order."""
-        def total(k: int, prior: float) -> Column:
-            return F.aggregate("_found", F.lit(prior), lambda so_far, e: so_far + e["odds"][k])
+    def log_odds(self, docs: DataFrame) -> DataFrame:
+        """``row_key`` and ``odds`` (per class in order) of every document that uses a telling word.
 
-        odds = [total(k, prior) for k, prior in enumerate(self.priors.values())]
-        return with_telling_words(rows, words, self.lookup).withColumn(name, F.array(*odds)).drop(words, "_found")
+        Only the words that the table knows leave the task that reads a text.
+        """
+        words = docs.select(row_key(), F.explode(F.array_distinct(split_words(F.lower("text")))).alias("word"))
+        known = words.select("row_key", F.xxhash64("word").alias("word")).join(self.telling, "word")
+        # A repeated row brings its words again; each counts once.
+        once = known.groupBy("row_key", "word").agg(F.first("odds").alias("odds"))
+        return once.groupBy("row_key").agg(F.array(*[
+            F.sum(F.get("odds", F.lit(k))) + F.lit(prior) for k, prior in enumerate(self.priors.values())]).alias("odds"))
 
+    def with_log_odds(self, rows: DataFrame, docs: DataFrame, name: str) -> DataFrame:
+        """``rows`` with ``name``, the log odds of the document whose ``row_key`` they carry."""
+        found = self.log_odds(docs).select(F.col("row_key").alias("_of"), F.col("odds").alias("_odds"))
+        silent = F.array(*map(F.lit, self.priors.values())).cast("array<double>")
+        joined = rows.join(found, rows["row_key"] == found["_of"], "left")
+        return joined.withColumn(name, F.coalesce("_odds", silent)).drop("_of", "_odds")
 
-def with_telling_words(rows: DataFrame, words: str, lookup: DataFrame) -> DataFrame:
-    """Add ``_found``, the entries of those ``words`` that ``lookup`` has."""
-    def entries(word: Column) -> Column:
-        return F.filter(F.get("_buckets", F.pmod(word, F.size("_buckets")).cast("int")), lambda e: e["word"] == word)
 
-    return rows.crossJoin(F.broadcast(lookup)).withColumn("_found", F.flatten(F.transform(words, entries))).drop("_buckets")
-
-
-def _lookup(telling: DataFrame) -> DataFrame:
-    """The hash table of ``telling`` (``word``, ``odds``), whose size the labelled sample bounds."""
-    size = telling.count() + 1
-    filled = telling.groupBy(F.pmod("word", F.lit(size)).alias("at")).agg(F.collect_list(F.struct("word", "odds")).alias("entries"))
-    every = telling.sparkSession.range(size).join(filled, F.col("id") == F.col("at"), "left")
-    buckets = F.array_sort(F.collect_list(F.struct("id", F.coalesce("entries", F.array()).alias("entries"))))
-    return stored(every.agg(F.transform(buckets, lambda b: b["entries"]).alias("_buckets")), "telling-words-lookup")
+def row_key() -> Column:
+    """A document row's key: equal rows share it, copies of a text under other ids do not."""
+    return F.xxhash64("doc_id", "text").alias("row_key")
 
 
 def _smallest(hashes: Column, seed: int) -> Column:
@@ -76,7 +76,7 @@ def _smallest(hashes: Column, seed: int) -> Column:
 
 
 def distinct_texts(texts: DataFrame) -> DataFrame:
-    """One row (``label``, ``words``) for each group of copies with the same label.
+    """One row (``label``, ``id``, ``words``) for each group of copies with the same label.
 
     A text goes if it shares nearly all words with the first text of one of its bands.
     """
@@ -89,14 +89,15 @@ def distinct_texts(texts: DataFrame) -> DataFrame:
     shared = F.size(F.array_intersect("words", "others"))
     copies = met.join(exact, ["label", "id"]).join(others, ["label", "first"]).where(
         shared >= SAME_WORDS * (F.size("words") + F.size("others") - shared)).select("label", "id").distinct()
-    return exact.join(copies, ["label", "id"], "left_anti").select("label", "words")
+    return exact.join(copies, ["label", "id"], "left_anti").select("label", "id", "words")
 
 
 def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled: int = MAX_LABELLED) -> WordModel:
     """Learn from the documents that ``labelled`` (``doc_id``, ``label``) names.
 
     NULL and unknown labels are left out; a doc_id labelled twice counts with
-    its first label in order.  Without any example only equal priors remain.
+    its first label in order.  A class without examples is not in the model, so
+    it has no words and takes no part in what the others get.
     """
     known = labelled.where(F.col("label").isin(classes) & F.col("doc_id").isNotNull())
     sample = stored(known.groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -107,25 +108,28 @@ def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled
     examples = stored(distinct_texts(examples), "labelled-texts")
     sizes = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
     size = sum(sizes.values())
-    per_class = [F.count_if(F.col("label") == c).alias(f"n{k}") for k, c in enumerate(classes)]
+    present = [c for c in classes if c in sizes]
+    per_class = [F.count_if(F.col("label") == c).alias(f"n{k}") for k, c in enumerate(present)]
     counts = examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), *per_class)
 
     def weight(k: int, name: str) -> Column:
+        """Log odds of the word for one class, 0 unless the evidence is firm."""
         a, b = F.col(f"n{k}") + PRIOR_COUNT, F.col("n") - F.col(f"n{k}") + PRIOR_COUNT
-        inside, outside = sizes.get(name, 0) + 2 * PRIOR_COUNT, size - sizes.get(name, 0) + 2 * PRIOR_COUNT
+        inside, outside = sizes[name] + 2 * PRIOR_COUNT, size - sizes[name] + 2 * PRIOR_COUNT
         odds = F.log(a / inside) - F.log(b / outside)
-        z = odds / F.sqrt(1 / a + 1 / b)
-        return F.struct(F.when(F.abs(z) >= MIN_Z, odds).otherwise(F.lit(0.0)).alias("odds"), z.alias("z"))
-
-    weighed = counts.select("word", *[weight(k, c).alias(f"c{k}") for k, c in enumerate(classes)])
-    odds = [F.col(f"c{k}.odds") for k in range(len(classes))]
-    telling = stored(weighed.where(F.greatest(*odds) >= MIN_LOG_ODDS).select("word", F.array(*odds).alias("odds")), "telling-words")
-    lookup = _lookup(telling)
+        return F.when(F.abs(odds) >= MIN_Z * F.sqrt(1 / a + 1 / b), odds).otherwise(F.lit(0.0))
 
-    def silent(k: int) -> Column:
-        return ~F.exists("_found", lambda e: e["odds"][k] >= MIN_LOG_ODDS)
+    weighed = counts.select("word", F.array(*[weight(k, c) for k, c in enumerate(present)]).cast("array<double>").alias("odds"))
+    telling = stored(weighed.where(F.exists("odds", lambda o: o >= MIN_LOG_ODDS)), "telling-words")
 
     # Start from how common the class is among texts without any word that speaks for it.
-    found = with_telling_words(examples, "words", lookup).agg(
-        *[F.struct(F.count_if(silent(k) & (F.col("label") == c)).alias("own"), F.count_if(silent(k)).alias("all")) for k, c in enumerate(classes)]).first()
-    return WordModel({c: math.log((n["own"] + PRIOR_COUNT) / (n["all"] - n["own"] + PRIOR_COUNT)) for c, n in zip(classes, found)}, lookup)
+    speaks = [F.bool_or(F.get("odds", F.lit(k)) >= MIN_LOG_ODDS).alias(f"speaks{k}") for k in range(len(present))]
+    heard = examples.select("label", "id", F.explode("words").alias("word")).join(telling, "word").groupBy("label", "id").agg(F.count("*").alias("n"), *speaks)
+    spoken = heard.agg(F.count("*"), *[
+        n for k, c in enumerate(present) for n in (F.count_if(f"speaks{k}"), F.count_if(F.col(f"speaks{k}") & (F.col("label") == c)))]).first()[1:]
+
+    def prior(k: int, name: str) -> float:
+        own, every = sizes[name] - spoken[2 * k + 1], size - spoken[2 * k]
+        return math.log((own + PRIOR_COUNT) / (every - own + PRIOR_COUNT))
+
+    return WordModel({c: prior(k, c) for k, c in enumerate(present)}, telling)

@@ -142,13 +142,31 @@ def test_mixing_brings_domains_to_their_targets(spark, documents):
     assert len(rows) == 402
     taken = {k: sum(r.rate * r.n_tokens * r[f"share_{k}"] for r in rows) for k in targets}
     assert abs(taken["bad"] / sum(taken.values()) - 0.1) < 0.01
-    assert all(r.copies == 1 for r in rows if r.doc_id < 400 and r.doc_id % 4)
+    kept = [r for r in rows if r.doc_id < 400 and r.doc_id % 4]
+    assert abs(sum(r.copies - r.rate for r in kept)) < 3 * len(kept) ** 0.5 / 2
     mixed = mixing.mix(docs, labels, targets)
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
     assert mixing.mix(docs.limit(0), labels, targets).count() == 0
     assert mixing.mix(docs, labels.limit(0), targets).count() > 0
 
 
+def test_expected_copies_equal_the_rate(spark):
+    rates = spark.range(40_000).selectExpr("id as doc_id", "array(0.02D, 0.2D, 0.99D, 1.0D, 2.6D)[id % 5] as rate")
+    means = rates.withColumn("copies", mixing.copies(F.col("rate"), "doc_id")).groupBy("rate").agg(F.avg("copies").alias("mean")).collect()
+    assert all(abs(r["mean"] - r["rate"]) < 0.025 for r in means)
+
+
+def test_a_domain_without_examples_changes_nothing(spark, documents):
+    docs = documents([(k, prose(k) + (" vile" if k % 4 == 0 else " kind")) for k in range(200)])
+    labels = spark.createDataFrame([(k, "bad" if k % 4 == 0 else "good") for k in range(200)], "doc_id bigint, label string")
+
+    def rated(targets):
+        return {r.doc_id: r for r in mixing.mixing_report(docs, labels, targets).collect()}
+
+    two, three = rated({"good": 0.9, "bad": 0.1}), rated({"good": 0.72, "unseen": 0.2, "bad": 0.08})
+    assert all(r.share_unseen == 0 and np.isclose(r.rate, two[k].rate) and np.isclose(r.share_bad, two[k].share_bad) for k, r in three.items())
+
+
 def test_every_telling_word_counts(spark, documents):
     rng = np.random.default_rng(5)
     telling = [f"bad{k}" for k in range(600)]
@@ -156,8 +174,10 @@ def test_every_telling_word_counts(spark, documents):
     docs = documents([(k, " ".join([*own[k], *rng.choice(telling, 300, replace=False)])) for k in own] + [(k, f"a{k} b{k} c{k}") for k in range(100, 1500)])
     labels = spark.createDataFrame([(k, "bad" if k < 100 else "good") for k in range(1500)], "doc_id bigint, label string")
     model = word_evidence.learn(docs, labels, ["good", "bad"])
-    single = spark.createDataFrame([(w,) for w in [*telling, "other"]], "text string")
-    odds = {r.text: r.odds for r in model.with_log_odds(single.withColumn("words", word_evidence.word_hashes(F.col("text"))), "words", "odds").collect()}
+    single = spark.createDataFrame([(k, w) for k, w in enumerate([*telling, "other", "other"])], "doc_id bigint, text string")
+    rows = model.with_log_odds(single.select(word_evidence.row_key(), "text"), single, "odds").collect()
+    odds = {r.text: r.odds for r in rows}
+    assert len(rows) == 602
     assert odds["other"] == list(model.priors.values())
     assert all(odds[w][1] > model.priors["bad"] + 3 for w in telling)
 
