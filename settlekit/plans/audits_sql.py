@@ -83,9 +83,9 @@ FROM adj WHERE cutoff_date = DATE '2024-06-30' AND agent_code IS NOT NULL
 """
 
 # Partner codes registered more than once.
-PARTNER_KEY_VIOLATIONS_SQL = _W + """
-SELECT code, count(*) AS copies, count(DISTINCT name) AS names FROM p
-WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1
+PARTNER_KEY_VIOLATIONS_SQL = """
+SELECT code, count(*) AS copies, count(DISTINCT NULLIF(name, '')) AS names
+FROM partners WHERE code <> '' GROUP BY code HAVING count(*) > 1
 """
 
 # Scheme results whose value is not a decimal number.
