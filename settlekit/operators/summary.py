@@ -81,11 +81,15 @@ def carried_openings(opening: DataFrame, partners: DataFrame) -> DataFrame:
     """Openings summed per settled cutoff, partner and channel, with the names a
     row needs when the period has no line of its own: the stored channel name
     and the registered partner name (the greatest where there are several)."""
-    registered = partners.groupBy(F.col("code").alias("partner_code")).agg(F.max("name").alias("o_partner_name"))
     sums = opening.groupBy(F.col("period").alias("pay_date"), "partner_code", "channel").agg(
         F.max("channel_name").alias("o_channel_name"), *[F.sum(c).alias(f"o_{c}") for c in OPENING_VALUES],
     )
-    return sums.join(registered, "partner_code", "left")
+    return sums.join(registered_names(partners), "partner_code", "left")
+
+
+def registered_names(partners: DataFrame) -> DataFrame:
+    """The name of each registered partner code, the greatest where there are several."""
+    return partners.groupBy(F.col("code").alias("partner_code")).agg(F.max("name").alias("o_partner_name"))
 
 
 def period_summary(
@@ -104,7 +108,7 @@ def period_summary(
     channels that only have an opening, named by :func:`carried_openings`.
     """
     if policy.carry_by_channel:
-        return _summary_by_channel(bucketed, carried_openings(opening, partners), policy)
+        return summary_by_channel(channel_sums(bucketed), carried_openings(opening, partners), policy)
     if policy.carry_dormant:
         raise ValueError("carry_dormant needs carry_by_channel")
     sums = bucketed.groupBy(*AS_WRITTEN_KEY).agg(*[F.sum(c).alias(c) for c in _SUMMED])
@@ -129,13 +133,18 @@ def period_summary(
     )
 
 
-def _summary_by_channel(bucketed: DataFrame, carried: DataFrame, policy: Policy) -> DataFrame:
-    sums = bucketed.groupBy(*CHANNEL_KEY).agg(
+def channel_sums(bucketed: DataFrame) -> DataFrame:
+    """Bucket sums per pay date, partner and channel, with the greatest names."""
+    return bucketed.groupBy(*CHANNEL_KEY).agg(
         F.max("channel_name").alias("channel_name"),
         F.max("partner_name").alias("partner_name"),
         *[F.sum(c).alias(c) for c in _SUMMED],
         F.lit(True).alias("has_lines"),
     )
+
+
+def summary_by_channel(sums: DataFrame, carried: DataFrame, policy: Policy) -> DataFrame:
+    """Summary rows from :func:`channel_sums` and one carried opening per pay date, partner and channel."""
     how = "full_outer" if policy.carry_dormant else "left"
     joined = sums.join(carried, ["pay_date", "partner_code", "channel"], how)
     has_lines = F.col("has_lines").isNotNull()

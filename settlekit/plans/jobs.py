@@ -18,9 +18,9 @@ from settlekit.operators import ledger as L
 from settlekit.operators import summary as S
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.scope import partner_scope as scope_rows
-from settlekit.plans import analytics, audits, history, periods, reports
+from settlekit.plans import analytics, audits, history, periods, reports, restatement
 from settlekit.operators.keys import assert_unique_lookups
-from settlekit.plans.settle import line_sets, settle_parts
+from settlekit.plans.settle import Settlement, line_sets, settle_parts
 from settlekit.plans.settle import settle_period as store_period
 from settlekit.schemas import LEDGER_SCHEMA, SETTLEMENT_INPUTS, SUMMARY_SCHEMA, names
 from settlekit.sources.inputs import load_inputs as read_inputs
@@ -287,28 +287,16 @@ def replay_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return periods.settle_periods(spark, inputs, runs, store, AS_WRITTEN)
 
 
-def _restated(spark: SparkSession, input_dir: str, store: SettlementStore | None = None, late_rows: bool = True) -> SettlementStore:
-    """The store of the corrected restatement of the history, completed where it is not yet.
+def restate_history(spark: SparkSession, input_dir: str, store: SettlementStore | None = None) -> DataFrame:
+    """Every settlement cutoff of the history under the corrected policy, each stored
+    before the next starts, so that a stopped run goes on where it was.
 
     Changed input files start a new restatement."""
-    inputs = read_inputs(spark, input_dir)
     store = store or periods.durable_store(
-        spark, "restate" if late_rows else "restate_on_time", input_dir, periods.input_version(spark, input_dir),
+        spark, "restate", input_dir, periods.input_version(spark, input_dir),
         HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED)
-    periods.restate(
-        spark, inputs if late_rows else history.without_late_rows(inputs),
-        HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED, store)
-    return store
-
-
-def restate_history(spark: SparkSession, input_dir: str, store: SettlementStore | None = None) -> DataFrame:
-    """Every settlement cutoff of the history under the corrected policy (resumable)."""
-    return _restated(spark, input_dir, store).summary.read()
-
-
-def restate_history_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ledger lines that :func:`restate_history` stores."""
-    return _restated(spark, input_dir).ledger.read()
+    return periods.restate(
+        spark, read_inputs(spark, input_dir), HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, CORRECTED, store)
 
 
 def resume_replay(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -317,6 +305,29 @@ def resume_replay(spark: SparkSession, input_dir: str) -> DataFrame:
     return restate_history(spark, input_dir)
 
 
+def restated(spark: SparkSession, input_dir: str, late_rows: bool = True) -> Settlement:
+    """Ledger and summary of the whole restated history, settled at once.
+
+    The reports over the history share this stored result; changed input files
+    start a new one."""
+    inputs = read_inputs(spark, input_dir)
+    cutoffs = periods.settlement_cutoffs(inputs.cutoff_calendar, HISTORY_FIRST, HISTORY_LAST)
+    store = periods.durable_store(
+        spark, "restate_at_once", input_dir, periods.input_version(spark, input_dir), HISTORY_FIRST, HISTORY_LAST, RESTATE_USER, RESTATE_TS, late_rows)
+    return restatement.restate_at_once(
+        spark, inputs if late_rows else history.without_late_rows(inputs), cutoffs, RESTATE_USER, RESTATE_TS, store)
+
+
+def restate_history_at_once(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The summaries of :func:`restate_history`, from window aggregates instead of one run per period."""
+    return restated(spark, input_dir).summary
+
+
+def restate_history_ledger(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The ledger lines of the restated history."""
+    return restated(spark, input_dir).ledger
+
+
 def annual_tax_statement(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.annual_tax_statement(restate_history_ledger(spark, input_dir))
 
@@ -329,12 +340,12 @@ def hold_balance_history(spark: SparkSession, input_dir: str) -> DataFrame:
 def restatement_differences(spark: SparkSession, input_dir: str) -> DataFrame:
     i = read_inputs(spark, input_dir)
     cutoffs = periods.settlement_cutoffs(i.cutoff_calendar, HISTORY_FIRST, HISTORY_LAST)
-    return history.restatement_differences(restate_history(spark, input_dir), i.prior_summaries, cutoffs)
+    return history.restatement_differences(restated(spark, input_dir).summary, i.prior_summaries, cutoffs)
 
 
 def late_data_impact(spark: SparkSession, input_dir: str) -> DataFrame:
-    on_time = _restated(spark, input_dir, late_rows=False).summary.read()
-    return history.late_data_impact(on_time, restate_history(spark, input_dir))
+    on_time = restated(spark, input_dir, late_rows=False).summary
+    return history.late_data_impact(on_time, restated(spark, input_dir).summary)
 
 
 def process_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -506,7 +517,7 @@ def ledger_summary_reconciliation(spark: SparkSession, input_dir: str) -> DataFr
 
 
 def partner_income_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    return reports.partner_income_history(restate_history(spark, input_dir))
+    return reports.partner_income_history(restated(spark, input_dir).summary)
 
 
 def late_commissions(spark: SparkSession, input_dir: str) -> DataFrame:

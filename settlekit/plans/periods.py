@@ -73,7 +73,8 @@ def settle_periods(
     far, its ledger and summary are stored, and it is recorded as completed.
     A restart skips completed periods and redoes an interrupted one in full:
     a period only reads history at earlier pay dates, which are final once
-    recorded.
+    recorded.  A period added before completed ones reopens all later ones of the
+    store, since their balances follow from it.
     """
     runs = sorted(runs, key=lambda r: r.cutoff)
     if not runs:
@@ -83,6 +84,12 @@ def settle_periods(
         raise ValueError("a period sequence settles all partners with one user and run time")
     done = set(store.completed())
     todo = [r for r in runs if r.cutoff not in done]
+    later = sorted(c for c in done if todo and c > todo[0].cutoff)
+    if later:
+        store.mark_completed(*later, reopened=True)
+        done -= set(later)
+        runs = sorted([*runs, *(first.with_cutoff(c) for c in later if c not in {r.cutoff for r in runs})], key=lambda r: r.cutoff)
+        todo = [r for r in runs if r.cutoff not in done]
     if todo:
         batch = first.for_cutoffs([r.cutoff for r in runs])
         lines = _period_lines(spark, inputs, batch, store, policy)

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from settlekit.schemas import HISTORY_SCHEMA, LEDGER_SCHEMA, SUMMARY_SCHEMA, nam
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("cutoff", T.DateType(), True),
     T.StructField("completed_at", T.TimestampNTZType(), True),
+    T.StructField("reopened", T.BooleanType(), True),
 ])
 
 
@@ -89,7 +91,18 @@ class Table:
 
     def initialise(self, rows: DataFrame) -> None:
         """Write the whole table once (for example a copy of a stored history)."""
-        rows.select(*names(self.schema)).write.mode("overwrite").partitionBy("pay_date").parquet(self.path)
+        self._by_date(rows).write.mode("overwrite").partitionBy("pay_date").parquet(self.path)
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt by pay date, so that each date gets few files; a date too large for one task is split."""
+        return rows.select(*names(self.schema)).hint("rebalance", F.col("pay_date"))
+
+    def overwrite_periods(self, pay_dates: Sequence[dt.date], rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given pay dates; one without rows is emptied."""
+        self._by_date(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("pay_date").parquet(self.path)
+        filled = {r["pay_date"] for r in rows.select("pay_date").distinct().collect()}
+        for d in set(pay_dates) - filled:
+            self.overwrite_period(d, rows.limit(0))
 
     def overwrite_period(self, pay_date: dt.date, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of one pay date (static partition overwrite)."""
@@ -161,18 +174,20 @@ class SettlementStore:
         table.overwrite_period(pay_date, staged)
 
     def completed(self) -> list[dt.date]:
+        """Cutoffs whose last recorded event is their completion."""
         try:
             rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress_path).collect()
         except AnalysisException:
             return []
-        return sorted({r["cutoff"] for r in rows})
-
-    def mark_completed(self, cutoff: dt.date) -> None:
-        """Durably record one completed cutoff (a small append)."""
-        row = self.spark.range(1).select(
-            F.lit(cutoff).alias("cutoff"), F.localtimestamp().alias("completed_at")
-        )
-        row.write.mode("append").parquet(self.progress_path)
+        last = {r["cutoff"]: r["reopened"] for r in sorted(rows, key=lambda r: r["completed_at"])}
+        return sorted(c for c, reopened in last.items() if not reopened)
+
+    def mark_completed(self, *cutoffs: dt.date, reopened: bool = False) -> None:
+        """Durably record completed cutoffs, or that they have to be settled again (one small append)."""
+        rows = self.spark.range(1).select(
+            F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff"), F.localtimestamp().alias("completed_at"),
+            F.lit(reopened).alias("reopened"))
+        rows.write.mode("append").parquet(self.progress_path)
 
 
 def write_period(store: SettlementStore, table: Table, fresh: DataFrame, run: Run) -> None:
