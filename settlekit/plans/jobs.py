@@ -18,7 +18,7 @@ from settlekit.operators import ledger as L
 from settlekit.operators import summary as S
 from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.scope import partner_scope as scope_rows
-from settlekit.plans import analytics, audits, history, periods, reports, restatement
+from settlekit.plans import analytics, audits, balances, history, partners, periods, reports, restatement
 from settlekit.operators.keys import assert_unique_lookups
 from settlekit.plans.settle import Settlement, line_sets, settle_parts
 from settlekit.plans.settle import settle_period as store_period
@@ -348,6 +348,54 @@ def late_data_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     return history.late_data_impact(on_time, restated(spark, input_dir).summary)
 
 
+def account_statements(spark: SparkSession, input_dir: str) -> DataFrame:
+    settled = restated(spark, input_dir)
+    return balances.account_statements(settled.summary, settled.ledger)
+
+
+def transfer_postings(spark: SparkSession, input_dir: str) -> DataFrame:
+    settled = restated(spark, input_dir)
+    return balances.transfer_postings(settled.summary, balances.account_statements(settled.summary, settled.ledger))
+
+
+def release_matching(spark: SparkSession, input_dir: str) -> DataFrame:
+    return balances.release_matching(restate_history_ledger(spark, input_dir), read_inputs(spark, input_dir).releases)
+
+
+def capped_holds(spark: SparkSession, input_dir: str) -> DataFrame:
+    settled = restated(spark, input_dir)
+    return balances.capped_holds(settled.ledger, settled.summary, read_inputs(spark, input_dir).holds)
+
+
+def debt_ageing(spark: SparkSession, input_dir: str) -> DataFrame:
+    return balances.debt_ageing(restated(spark, input_dir).summary)
+
+
+def source_to_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+    settled = restated(spark, input_dir)
+    return balances.source_to_balance(read_inputs(spark, input_dir), settled.summary, settled.ledger)
+
+
+def carried_balance_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    return balances.carried_balance_shares(settle_period(spark, input_dir))
+
+
+def income_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    return partners.income_breaks(restated(spark, input_dir).summary)
+
+
+def partner_code_suggestions(spark: SparkSession, input_dir: str) -> DataFrame:
+    return partners.partner_code_suggestions(read_inputs(spark, input_dir))
+
+
+def partner_movement(spark: SparkSession, input_dir: str) -> DataFrame:
+    return partners.partner_movement(read_inputs(spark, input_dir))
+
+
+def clawback_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    return partners.clawback_audit(read_inputs(spark, input_dir))
+
+
 def process_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Serve the requests not served yet; the stored summary of all requests so far."""
     inputs = read_inputs(spark, input_dir)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from settlekit.config import CORRECTED, Run
 from settlekit.operators.summary import CHANNEL_KEY
+from settlekit.plans import balances
 from settlekit.plans.periods import settle_periods
 from settlekit.plans.restatement import repair, restate_at_once
 from settlekit.schemas import SUMMARY_SCHEMA, names
@@ -53,6 +55,11 @@ def inputs(spark):
     return make_inputs(spark, **tables())
 
 
+@pytest.fixture(scope="module")
+def settled(spark, inputs):
+    return restate_at_once(spark, inputs, CUTS, "new", TS, store(spark))
+
+
 def store(spark):
     return SettlementStore(spark, new_work_dir(spark, "test"))
 
@@ -67,10 +74,10 @@ def test_settling_at_once_equals_one_period_after_the_other(spark, inputs):
     assert_same_rows(at_once.ledger.toPandas(), folded.ledger.read().toPandas())
 
 
-def test_a_repair_equals_a_fresh_restatement_and_keeps_what_did_not_change(spark, inputs):
+def test_a_repair_equals_a_fresh_restatement_and_keeps_what_did_not_change(spark, inputs, settled):
     # Two entries arrive late, and the second cutoff was forgotten.
     before = inputs.replace(adjustments=inputs.adjustments.where(~F.col("id").isin(3, 17)))
-    fresh = restate_at_once(spark, inputs, CUTS, "new", TS, store(spark)).summary.toPandas()
+    fresh = settled.summary.toPandas()
     repaired = store(spark)
     old = restate_at_once(spark, before, [CUTS[0], *CUTS[2:]], "old", TS, repaired).summary.toPandas()
     now = repair(spark, inputs, CUTS, "repair", LATER, repaired).summary.toPandas()
@@ -81,6 +88,29 @@ def test_a_repair_equals_a_fresh_restatement_and_keeps_what_did_not_change(spark
     assert_same_rows(repair(spark, inputs, CUTS, "again", LATER, repaired).summary.toPandas(), now)
 
 
+def test_statements_and_postings_add_up(settled):
+    summary = {(r.pay_date, r.partner_code, r.channel): r for r in settled.summary.collect()}
+    statements = balances.account_statements(settled.summary, settled.ledger)
+    rows = sorted(statements.collect(), key=lambda r: r.position)
+    last = {(r.pay_date, r.partner_code, r.channel): r.balance for r in rows}
+    assert last == {k: r.ending_balance for k, r in summary.items()} and len(rows) > 2 * len(last)
+    posted = Counter()
+    for r in balances.transfer_postings(settled.summary, statements).collect():
+        assert r.posted >= 0
+        posted[r.pay_date, r.partner_code, r.channel] += r.posted
+    assert posted == {k: r.payment_bank_transfer for k, r in summary.items() if r.payment_bank_transfer > 0}
+
+
+def test_sources_reconcile_with_balances(inputs, settled):
+    rows = balances.source_to_balance(inputs, settled.summary, settled.ledger).collect()
+    assert len(rows) == 3 * len(CUTS)
+    for d in CUTS:
+        income = sum(r.net_income + r.debt_clearance for r in settled.summary.where(F.col("pay_date") == d).collect())
+        assert sum(r.in_balance for r in rows if r.pay_date == d) == income
+    entries = inputs.adjustments.agg(F.sum("amount")).first()[0]
+    assert sum(r.delivered for r in rows) == sum(r.booked for r in rows) == entries
+
+
 def test_a_period_added_before_others_reopens_them(spark, inputs):
     added = store(spark)
     settle_periods(spark, inputs, [Run(CUTS[1], "u", TS)], added, CORRECTED)
