@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from settlekit.llm.tables import free_name, read_table, stored
 
 WINDOW_WORDS = 10
-# About so many bytes of benchmark texts are broadcast and searched for at once.
-PART_BYTES = 16 << 20
+# About so many bytes of benchmark texts are broadcast and searched for at once.  In each
+# worker their windows and automaton take nearly 500 times as much memory.
+PART_BYTES = 1 << 19
 
 # Bytes of words: digits, letters (A-Z lower-cased) and everything beyond ASCII; the rest separates.
 WORD_BYTES = bytes(

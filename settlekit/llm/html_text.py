@@ -25,7 +25,7 @@ MIN_SHARE = 0.2
 
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|noscript|template|svg(?![^>]*/>)|iframe|object|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S | re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -45,11 +45,18 @@ def _named(names: str) -> re.Pattern:
 
 
 NAMED, DIVIDES = _named(f"{EMBEDDED_NAMES}|{DIVIDING_NAMES}"), _named(DIVIDING_NAMES)
+COMMENTS = _named("comments?|replies|respond|disqus")
+# An element is no boilerplate, whatever its name, if it holds so many times the text beside it.
+WRAPPER_TIMES = 5
 
 
-def lines_of(page: str) -> list[tuple[str, int, bool]]:
+def lines_of(page: str, wrappers: frozenset[int] = frozenset()) -> list[tuple[str, int, bool]]:
     """Lines as (text, characters outside links, inside an article).
 
+    ``wrappers`` are places of elements whose names do not count: where an element
+    left out for its name alone turns out to hold nearly all text of the page, the
+    lines are taken again with it.
+
     Character references are decoded after the markup is gone, so an escaped tag
     stays text.  A boilerplate element ends at its own end tag or where an article
     begins.  A dividing one and the bounds of an article leave a window of empty lines.
@@ -59,6 +66,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
     linked: list[str] = []
     article = link = depth = 0
     skipping, at = "", 0
+    hidden: dict[int, int] = {}  # characters of each element left out for its name
+    inside = -1
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
@@ -68,7 +77,10 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         linked.clear()
 
     def add(piece: str) -> None:
-        if piece and not skipping:
+        if piece and skipping:
+            if inside >= 0 and not link:
+                hidden[inside] = hidden.get(inside, 0) + len(piece.strip())
+        elif piece:
             text.append(piece)
             if link:
                 linked.append(piece)
@@ -80,9 +92,12 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
         if not name:
             continue
         closing = bool(m[2])
-        own = name not in EMPTY and not closing and (name in BOILERPLATE or bool(m[4]) and bool(NAMED.search(m[4])))
+        by_name = m.start() not in wrappers and bool(m[4]) and bool(NAMED.search(m[4]))
+        own = name not in EMPTY and not closing and (name in BOILERPLATE or by_name)
         begins = name in ARTICLE and not closing and not own
         if skipping and not begins:
+            if name == "a":
+                link = int(not closing)
             if name == skipping:
                 depth += -1 if closing else 1
                 skipping = skipping if depth else ""
@@ -91,7 +106,8 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             flush()
             if name in DIVIDING or m[4] and DIVIDES.search(m[4]):
                 lines.extend([("", 0, False)] * WINDOW_LINES)
-            skipping, depth = name, 1
+            skipping, depth, link = name, 1, 0
+            inside = -1 if name in BOILERPLATE or COMMENTS.search(m[4]) else m.start()
             continue
         if begins:
             skipping = ""
@@ -105,6 +121,9 @@ def lines_of(page: str) -> list[tuple[str, int, bool]]:
             article = max(0, article + (-1 if closing else 1))
     add(page[at:])
     flush()
+    fullest = max(hidden, key=hidden.get, default=-1)
+    if fullest >= 0 and hidden[fullest] > WRAPPER_TIMES * max(1, sum(size for _, size, _ in lines)):
+        return lines_of(page, wrappers | {fullest})
     return lines
 
 

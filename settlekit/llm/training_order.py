@@ -95,13 +95,13 @@ def sequences(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_
         encoding, pack = load_encoding(ranks_path), zstandard.ZstdCompressor(level=12)
         end, kind = encoding.n_vocab, id_type(encoding.n_vocab)
         part, position = TaskContext.get().partitionId(), 0
-        ids, owners = [], []  # tokens not yet written, and (doc_id, first, last) places in them
+        ids, owners, at = [], [], 0  # tokens, (doc_id, first, last) places in them, and how many are written
 
         def take(n: int) -> tuple:
-            nonlocal ids, owners, position
-            inside = [d for d, first, _ in owners if first < n]
-            row = (part, position, n, inside, pack.compress(np.array(ids[:n], dtype=kind).tobytes()))
-            ids, owners, position = ids[n:], [(d, first - n, last - n) for d, first, last in owners if last >= n], position + 1
+            nonlocal at, position
+            inside = [d for d, first, last in owners if first < at + n and last >= at]
+            row = (part, position, n, inside, pack.compress(np.array(ids[at:at + n], dtype=kind).tobytes()))
+            at, position = at + n, position + 1
             return row
 
         for batch in batches:
@@ -111,8 +111,11 @@ def sequences(docs: DataFrame, ranks_path: str, sequence_tokens: int = SEQUENCE_
                     first = len(ids)
                     ids += [*encode(encoding, text), end]
                     owners.append((None if pd.isna(doc_id) else int(doc_id), first, len(ids) - 1))
-                    while len(ids) >= sequence_tokens:
+                    while len(ids) - at >= sequence_tokens:
                         rows.append(take(sequence_tokens))
+                    if at:
+                        owners = [(d, first - at, last - at) for d, first, last in owners if last >= at]
+                        ids, at = ids[at:], 0
             yield pd.DataFrame(rows, columns=COLUMNS)
         if ids:
             yield pd.DataFrame([take(len(ids))], columns=COLUMNS)

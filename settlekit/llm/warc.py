@@ -12,7 +12,7 @@ import datetime as dt
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyarrow import fs
@@ -81,7 +81,7 @@ class WarcReader(DataSourceReader):
         store, path = open_store(self.uri)
         bundles, room = [Files([])], BUNDLE_BYTES
         for info in sorted(store.get_file_info(fs.FileSelector(path)), key=lambda i: i.path):
-            if info.is_file and info.path.endswith(".warc"):
+            if info.is_file and info.path.endswith((".warc", ".warc.gz")):
                 if info.size > room and bundles[-1].paths:
                     bundles.append(Files([]))
                     room = BUNDLE_BYTES
@@ -92,22 +92,29 @@ class WarcReader(DataSourceReader):
     def read(self, partition: Files) -> Iterator[tuple]:
         store, _ = open_store(self.uri)
         for path in partition.paths:
-            with store.open_input_file(path) as raw:
-                yield from self._records(raw)
+            if path.endswith(".gz"):
+                with store.open_input_stream(path, compression="gzip") as raw:
+                    yield from self._records(raw, lambda n, raw=raw: _read_over(raw, n))
+            else:
+                with store.open_input_file(path) as raw:
+                    yield from self._records(raw, lambda n, raw=raw: raw.seek(raw.tell() + n))
 
-    def _records(self, f) -> Iterator[tuple]:
-        size, at, held = f.size(), 0, b""
-        while at < size:
+    def _records(self, f, step_over: Callable[[int], object]) -> Iterator[tuple]:
+        """Parse each header, and read a block only where the record is wanted."""
+        held = b""
+        while True:
             while b"\r\n\r\n" not in held:
                 more = f.read(1 << 16)
                 if not more:
-                    raise ValueError("archive ends inside a record header")
+                    if held.strip():
+                        raise ValueError("archive ends inside a record header")
+                    return
                 held += more
             head, _, held = held.partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            length = int(fields["Content-Length"])
-            at += len(head) + 4 + length + 4
-            chosen = all(fields.get(HEADERS[c]) in values for c, values in self.wanted.items())
+            named = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+            fields = {name.strip().lower(): value.strip() for name, _, value in named}
+            length = int(fields["content-length"])
+            chosen = all(fields.get(HEADERS[c].lower()) in values for c, values in self.wanted.items())
             block = None
             if chosen and self.with_payload:
                 if len(held) < length:
@@ -115,19 +122,37 @@ class WarcReader(DataSourceReader):
                 block = held[:length]
             if len(held) >= length + 4:
                 held = held[length + 4:]
-            else:  # step over what is not wanted
-                f.seek(at)
+            else:
+                step_over(length + 4 - len(held))
                 held = b""
             if chosen:
-                known = {c: fields.get(h) for c, h in HEADERS.items()}
+                known = {c: fields.get(h.lower()) for c, h in HEADERS.items()}
                 known["payload_length"] = None if known["payload_length"] is None else int(known["payload_length"])
                 yield (*known.values(), _body(block) if block else None)
 
 
+def _read_over(f, n: int) -> None:
+    while n > 0 and (piece := f.read(min(n, 1 << 20))):
+        n -= len(piece)
+
+
 def _body(block: bytes) -> bytes:
-    """The decoded payload of an HTTP response."""
+    """The decoded body of an HTTP message; any other block as it is."""
+    if not block.startswith(b"HTTP/"):
+        return block
     head, _, body = block.partition(b"\r\n\r\n")
-    return zlib.decompress(body) if b"content-encoding: deflate" in head.lower() else body
+    fields = {name.strip(): value.strip() for name, _, value in (line.partition(b":") for line in head.lower().split(b"\r\n")[1:])}
+    if fields.get(b"transfer-encoding") == b"chunked":
+        body = b"".join(_chunks(body))
+    # 47: zlib or gzip, whichever the body starts with.
+    return zlib.decompress(body, 47) if fields.get(b"content-encoding") in (b"deflate", b"gzip", b"x-gzip") else body
+
+
+def _chunks(body: bytes) -> Iterator[bytes]:
+    at = 0
+    while (end := body.find(b"\r\n", at)) >= 0 and (size := int(body[at:end].partition(b";")[0], 16)):
+        yield body[end + 2:end + 2 + size]
+        at = end + 4 + size
 
 
 class WarcWriter(DataSourceArrowWriter):

@@ -33,6 +33,26 @@ def test_archives_store_equal_payloads_once(spark):
     assert [(r.record_id, r.payload) for r in chosen.collect()] == [("<urn:page:4>", None)]
 
 
+def test_public_archives_are_read(spark, tmp_path):
+    import gzip
+
+    def record(kind, block, more=""):
+        return f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-RECORD-ID: <urn:{kind}>\r\n{more}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+    body = b"page " * 30_000
+    packed = gzip.compress(body)
+    chunked = b"%x\r\n" % len(packed) + packed + b"\r\n0\r\n\r\n"
+    records = [record("warcinfo", b"software: none\r\n"), record("response", b"HTTP/1.1 200 OK\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked),
+               record("metadata", b"")]
+    # As usual, each record is compressed on its own.
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "b.warc").write_bytes(b"".join(records))
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert sorted((r.record_type, r.payload or b"") for r in rows) == sorted(2 * [("warcinfo", b"software: none\r\n"), ("response", body), ("metadata", b"")])
+    only = warc.read_archives(spark, str(tmp_path), with_payload=False).where("record_type = 'metadata'")
+    assert [r.record_id for r in only.collect()] == 2 * ["<urn:metadata>"]
+
+
 def test_filters_reach_the_archive_reader():
     from pyspark.sql.datasource import EqualTo, GreaterThan
 
@@ -62,6 +82,14 @@ def test_main_text_goes_on_after_an_advert():
     assert html_text.main_text("<nav>menu</nav><p>A short page.</p>") == "A short page."
 
 
+def test_a_name_alone_never_hides_the_text_of_a_page():
+    body = f"<p>{'body ' * 90}</p><p>End.</p>"
+    for wrapper in ("class='layout has-sidebar'", "class='post social-policy'", "id=notice-of-meeting"):
+        assert html_text.main_text(f"<p>Top</p><div {wrapper}><ul class=menu><li>Home</ul>{body}</div>").endswith("body " * 90 + "End.")
+    assert html_text.main_text(f"<svg/>{body}<svg><text>no</text></svg>") == "body " * 90 + "End."
+    assert html_text.main_text(f"<p>Short text.</p><div class=comments>{body}</div>") == "Short text."
+
+
 def test_main_text_beside_teaser_articles_is_kept():
     teasers = "<article><a href=1>Other news</a><p>In short.</p></article>" * 3
     assert html_text.main_text(f"{teasers}<div><p>{'body ' * 90}</p><p>End.</p></div>{teasers}") == "body " * 90 + "End."
