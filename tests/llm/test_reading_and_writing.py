@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -131,6 +132,23 @@ def test_rare_words_are_counted_one_by_one(documents, monkeypatch):
     assert np.isclose(scores[3], math.log(1 / 2)) and np.isclose(scores[None], scores[3])
 
 
+def test_backoff_scores_equal_a_plain_model(documents, monkeypatch):
+    monkeypatch.setattr(backoff_scores, "CHUNK_WORDS", 40)
+    monkeypatch.setattr(backoff_scores, "BUCKET_KEYS", 16)
+    rng = random.Random(12)
+    texts = {k: [rng.choice("abcdefgh") for _ in range(rng.randrange(0, 30))] for k in range(40)}
+    words = Counter(w for t in texts.values() for w in t)
+    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
+    expected = {}
+    for k, t in texts.items():
+        own, own_pairs = Counter(t[:-1]), Counter(zip(t, t[1:]))
+        scores = [(pairs[p] - own_pairs[p]) / max(words[p[0]] - own[p[0]], 1) or 0.4 * words[p[1]] / sum(words.values()) for p in zip(t, t[1:])]
+        expected[k] = np.mean(np.log(scores)) if scores else None
+    rows = backoff_scores.score(documents([(k, " ".join(t)) for k, t in texts.items()]).repartition(3)).collect()
+    assert len(rows) == 40
+    assert all(r.log_score is None if expected[r.doc_id] is None else np.isclose(r.log_score, expected[r.doc_id]) for r in rows)
+
+
 def test_sites_lend_their_quality_to_their_documents(spark, documents):
     text = lambda k, bad: prose(k) + (" vile" if bad else " kind")
     good = documents([(k, text(k, k % 10 == 0)) for k in range(200)], source="good")
