@@ -20,6 +20,8 @@ from settlekit.llm.tables import split_words, stored
 MAX_LABELLED = 20_000
 MIN_Z = 5.0
 MIN_LOG_ODDS = 3.0
+# One text alone shows no habit of its class.
+MIN_TEXTS = 2
 PRIOR_COUNT = 1.0
 # Texts are copies if they share this part of their words.  Those that agree in all
 # min-hashes of a band are compared; copies miss each other in every band about 3 times in 1,000 at most.
@@ -110,17 +112,23 @@ def learn(docs: DataFrame, labelled: DataFrame, classes: list[str], max_labelled
     size = sum(sizes.values())
     present = [c for c in classes if c in sizes]
     per_class = [F.count_if(F.col("label") == c).alias(f"n{k}") for k, c in enumerate(present)]
-    counts = examples.select("label", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), *per_class)
+    # Words with the same value here occur in exactly the same texts.
+    texts = F.bit_xor(F.xxhash64("label", "id")).alias("texts")
+    counts = examples.select("label", "id", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), texts, *per_class)
 
     def weight(k: int, name: str) -> Column:
         """Log odds of the word for one class, 0 unless the evidence is firm."""
         a, b = F.col(f"n{k}") + PRIOR_COUNT, F.col("n") - F.col(f"n{k}") + PRIOR_COUNT
         inside, outside = sizes[name] + 2 * PRIOR_COUNT, size - sizes[name] + 2 * PRIOR_COUNT
         odds = F.log(a / inside) - F.log(b / outside)
-        return F.when(F.abs(odds) >= MIN_Z * F.sqrt(1 / a + 1 / b), odds).otherwise(F.lit(0.0))
-
-    weighed = counts.select("word", F.array(*[weight(k, c) for k, c in enumerate(present)]).cast("array<double>").alias("odds"))
-    telling = stored(weighed.where(F.exists("odds", lambda o: o >= MIN_LOG_ODDS)), "telling-words")
+        firm = F.abs(odds) >= MIN_Z * F.sqrt(1 / a + 1 / b)
+        # Only words that the class itself used speak for it, or a class with few examples gets every rare word.
+        return F.when(firm & ((odds < 0) | (F.col(f"n{k}") >= MIN_TEXTS)), odds).otherwise(F.lit(0.0))
+
+    weighed = counts.select("word", "texts", F.array(*[weight(k, c) for k, c in enumerate(present)]).cast("array<double>").alias("odds"))
+    # The words of a passage that many texts share are one piece of evidence, not fifty.
+    telling = stored(weighed.where(F.exists("odds", lambda o: o >= MIN_LOG_ODDS)).groupBy("texts").agg(
+        F.min("word").alias("word"), F.first("odds").alias("odds")).drop("texts"), "telling-words")
 
     # Start from how common the class is among texts without any word that speaks for it.
     speaks = [F.bool_or(F.get("odds", F.lit(k)) >= MIN_LOG_ODDS).alias(f"speaks{k}") for k in range(len(present))]

@@ -182,6 +182,12 @@ def test_every_telling_word_counts(spark, documents):
     assert all(odds[w][1] > model.priors["bad"] + 3 for w in telling)
 
 
+def test_a_class_with_one_example_gets_no_rare_words(spark, documents):
+    docs = documents([(k, f"{prose(k, 20)} u{k} v{k}") for k in range(1200)])
+    labels = spark.createDataFrame([(k, "rare" if k == 0 else "usual") for k in range(1200)], "doc_id bigint, label string")
+    assert word_evidence.learn(docs, labels, ["usual", "rare"]).telling.count() == 0
+
+
 def test_only_copies_count_as_one_labelled_text(spark):
     common = [f"common{k}" for k in range(100)]
     texts = [[*common, *[f"own{k}x{j}" for j in range(40)]] for k in range(60)]
