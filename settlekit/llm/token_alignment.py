@@ -14,6 +14,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -110,10 +111,10 @@ def _token_ends(spans: list[tuple[int, int]], shift: int, sizes: np.ndarray, sta
     With single-byte characters only the spans say it all.  Otherwise a token whose
     span is not as long as its bytes shares a character with its neighbours.
     """
-    last = np.fromiter((end for _, end in spans), dtype=np.int64, count=len(spans)) + shift
+    last = np.fromiter(map(itemgetter(1), spans), dtype=np.int64, count=len(spans)) + shift
     if starts is None:
         return last
-    first = np.fromiter((start for start, _ in spans), dtype=np.int64, count=len(spans)) + shift
+    first = np.fromiter(map(itemgetter(0), spans), dtype=np.int64, count=len(spans)) + shift
     first[0] = 0
     ends, counted = starts[last], np.cumsum(sizes)
     sure = sizes == ends - starts[first]
@@ -158,12 +159,21 @@ def align(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(aligned, "doc_id bigint, groups array<struct<end:bigint,a:array<int>,b:array<int>>>")
 
 
+@lru_cache(maxsize=2)
+def _written_ids(size: int) -> list[str]:
+    """Every id followed by ``,``, then every id followed by ``|``, then by ``;``."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+
+
 def written_groups(found: Alignment) -> str:
     """The ids of each group as ``a1,a2|b1``, groups joined by ``;``."""
-    n = len(found.ends)
-    a_from, b_from = (np.searchsorted(g, np.arange(n + 1)).tolist() for g in (found.group_a, found.group_b))
-    a, b = list(map(str, found.a.tolist())), list(map(str, found.b.tolist()))
-    return ";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in zip(a_from, a_from[1:], b_from, b_from[1:])])
+    place = np.concatenate((2 * found.group_a, 2 * found.group_b + 1))
+    order = np.argsort(place, kind="stable")
+    place, ids = place[order], np.concatenate((found.a, found.b))[order]
+    size = 1 << max(16, int(ids.max()).bit_length())
+    # The mark after an id: "," inside a side, "|" after the first side, ";" after the second.
+    mark = np.where(np.diff(place, append=-1) == 0, 0, 1 + place % 2)
+    return "".join(map(_written_ids(size).__getitem__, (mark * size + ids).tolist()))[:-1]
 
 
 def links(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
