@@ -21,6 +21,7 @@ class Run:
     run_ts: dt.datetime
     partners: tuple[str, ...] | None = None
     also: tuple[dt.date, ...] = ()
+    every_date: bool = False  # lines of every date found in the data, whatever the cutoffs
 
     @property
     def scoped(self) -> bool:

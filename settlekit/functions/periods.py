@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 
 def in_periods(c: Column, run) -> Column:
-    """True when ``c`` is one of the run's cutoffs (a literal, pushed to the scan)."""
+    """True when ``c`` is one of the run's cutoffs (a literal, pushed to the scan), or any date if it takes every date."""
+    if run.every_date:
+        return c.isNotNull()
     cutoffs = run.cutoffs
     if len(cutoffs) == 1:
         return c == F.lit(cutoffs[0])

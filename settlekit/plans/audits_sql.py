@@ -291,3 +291,29 @@ UNION ALL SELECT 'holds', count(*), 0, 0, count(*) FROM holds
 UNION ALL SELECT 'releases', count(*), 0, 0, count(*) FROM releases
 UNION ALL SELECT 'prior_summaries', count(*), 0, 0, count(*) FROM prior_summaries
 """
+
+# Taxable income per pay date, partner and channel once all facts have arrived.
+LIVE_INCOME_SQL = _W + r"""
+, elig AS (SELECT DISTINCT s.partner_code, cal.cutoff_date FROM s JOIN cal ON cal.cnb_code = s.code
+           JOIN g ON g.type = s.bonus_type AND g.channel = cal.channel
+           WHERE s.cnb_type = 2 AND g.type_group = 'COMMISSION'),
+lines AS (
+  SELECT br.calculate_date AS pay_date, br.partner_code, br.channel, s.bonus_type AS type_code, NULL AS type_group,
+         round(CAST(trim(br.result_value) AS DECIMAL(18, 2)), 0) AS amount
+  FROM br JOIN s ON s.code = br.result_code AND s.channel = br.channel AND s.partner_code = br.partner_code
+  WHERE s.cnb_type = 2 AND (br.result_value IS NULL
+        OR regexp_full_match(br.result_value, ' *[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)? *'))
+  UNION ALL
+  SELECT pay_date, cm.partner_code, channel,
+         CASE WHEN frequency = '00' THEN 'SG_COM' WHEN component_year = 1 THEN 'FY_COM' WHEN component_year > 1 THEN 'RY_COM' END,
+         NULL, com_amount
+  FROM cm JOIN elig ON elig.partner_code = cm.partner_code AND elig.cutoff_date = cm.pay_date
+  UNION ALL
+  SELECT cutoff_date, partner_code, channel, type_code, type_group, amount FROM adj WHERE agent_code IS NULL
+)
+SELECT pay_date, partner_code, lines.channel, CAST(coalesce(sum(amount), 0) AS DECIMAL(20, 2)) AS income
+FROM lines JOIN g ON g.type = lines.type_code AND g.channel = lines.channel
+WHERE g.tax_nontax = 'Taxable' AND upper(coalesce(lines.type_group, g.type_group))
+      IN ('BONUS', 'ALLOWANCE', 'COMMISSION', 'CONTEST', 'OTHER_INCOME', 'OTHER_DEDUCTION')
+GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.buckets import TAXABLE
 from settlekit.functions.money import money, z, zero
+from settlekit.operators.scope import partner_scope
 from settlekit.schemas import MONEY
 from settlekit.sources.inputs import Inputs
 
@@ -101,3 +102,33 @@ def late_data_impact(on_time: DataFrame, complete: DataFrame) -> DataFrame:
     same = F.col("ending_balance").eqNullSafe(F.col("ending_balance_on_time")) & F.col("transfer").eqNullSafe(F.col("transfer_on_time"))
     return pairs.where((F.col("sides") == 1) | ~same).drop("sides").withColumn(
         "transfer_change", money(z(F.col("transfer")) - z(F.col("transfer_on_time"))))
+
+
+def request_history(served: DataFrame, requests: DataFrame) -> DataFrame:
+    """How long each row that a request stored was in force, and which request replaced it.
+
+    Requests are served by time, then id.  A row ends with the next request for the same
+    cutoff that selects everyone or lists its partner, whatever that one stored; rows
+    without a partner only end with requests for everyone.  ``valid_to`` and
+    ``replaced_by`` are NULL while a row is in force.
+    """
+    served = served.join(requests.select("request_id", F.col("requested_at").alias("valid_from")), "request_id")
+    this = F.struct(F.col("requested_at").alias("at"), F.col("request_id").alias("id"))
+
+    def later_of(*keys: str):
+        return Window.partitionBy(*keys).orderBy("requested_at", "request_id").rowsBetween(1, Window.unboundedFollowing)
+
+    scope = partner_scope(requests).join(requests.select("request_id", "requested_at"), "request_id")
+    for_all = requests.select("request_id", F.min(F.when(F.coalesce("partner_list", F.lit("")) == "", this)).over(
+        later_of("cutoff_date")).alias("next_for_all"))
+    # Listings of a partner and the requests that stored its rows, in one order.
+    listed = scope.where("NOT select_all").select("cutoff_date", "partner_code", "requested_at", "request_id", F.lit(True).alias("listed"))
+    stored = served.where("partner_code IS NOT NULL").select(
+        F.col("pay_date").alias("cutoff_date"), "partner_code", F.col("valid_from").alias("requested_at"), "request_id", F.lit(False).alias("listed"))
+    steps = listed.union(stored).groupBy("cutoff_date", "partner_code", "requested_at", "request_id").agg(F.bool_or("listed").alias("listed"))
+    for_partner = steps.select("request_id", "partner_code", F.min(F.when(F.col("listed"), this)).over(
+        later_of("cutoff_date", "partner_code")).alias("next_for_partner"))
+    ended = F.least("next_for_all", "next_for_partner")
+    return served.join(for_all, "request_id").join(for_partner, ["request_id", "partner_code"], "left").select(
+        "request_id", "pay_date", "channel", "channel_name", "partner_code", "partner_name", "ending_balance", "payment_bank_transfer",
+        "valid_from", ended["at"].alias("valid_to"), ended["id"].alias("replaced_by"))

@@ -28,6 +28,7 @@ from settlekit.sources.inputs import load_report, load_tables, register_inputs,
 from settlekit.sources.store import SettlementStore, new_work_dir
 from settlekit.streaming.adjustment_lines import run_adjustment_lines
 from settlekit.streaming.commission_totals import run_commission_totals
+from settlekit.streaming.live_income import run_live_income
 from settlekit.streaming.rerun_worklist import run_rerun_worklist
 
 CUTOFF = dt.date(2024, 6, 30)
@@ -403,6 +404,14 @@ def process_run_requests(spark: SparkSession, input_dir: str) -> DataFrame:
     return periods.process_requests(spark, inputs, inputs.run_requests, store, AS_WRITTEN)
 
 
+def run_request_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every balance and transfer that a request stored, and which request replaced it."""
+    inputs = read_inputs(spark, input_dir)
+    store = periods.durable_store(spark, "requests", input_dir, periods.input_version(spark, input_dir))
+    periods.process_requests(spark, inputs, inputs.run_requests, store, AS_WRITTEN)
+    return history.request_history(periods.served_rows(spark, store), inputs.run_requests)
+
+
 def monthly_run(spark: SparkSession, input_dir: str) -> DataFrame:
     """A month settled, rerun for some partners, and the next month opening from it,
     with inputs and results as catalogue tables."""
@@ -604,3 +613,8 @@ def rerun_worklist(spark: SparkSession, input_dir: str) -> DataFrame:
     work = stream_dir(spark, "rerun_worklist", input_dir)
     return run_rerun_worklist(spark, input_dir, f"{work}/worklist", f"{work}/checkpoint")
 
+
+def live_income(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Taxable income per pay date, partner and channel, from all facts that have arrived."""
+    work = stream_dir(spark, "live_income", input_dir)
+    return run_live_income(spark, input_dir, read_inputs(spark, input_dir), work, f"{work}/checkpoint")

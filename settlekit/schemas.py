@@ -117,6 +117,12 @@ HISTORY_SCHEMA = _struct(
     ("hold_payment_y", MONEY), ("taxable_income_y", MONEY), ("tax_y", MONEY),
 )
 
+# What a served request stored, kept for the history of the request queue.
+SERVED_SCHEMA = _struct(
+    ("request_id", L), ("pay_date", D), ("channel", S), ("channel_name", S), ("partner_code", S),
+    ("partner_name", S), ("ending_balance", MONEY), ("payment_bank_transfer", MONEY),
+)
+
 
 def names(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]

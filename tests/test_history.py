@@ -91,6 +91,26 @@ def test_requests_are_served_once_and_in_order(spark):
     assert found(got, "partner_code", "created_by") == [("P1", "new"), ("P2", "second"), (None, "first")]
 
 
+def test_request_history_names_the_request_that_replaced_each_row(spark):
+    inputs, store = history_inputs(spark), _store(spark)
+
+    def request(i, day, partners=None, cutoff=MAY):
+        return dict(request_id=i, requested_at=dt.datetime(2024, 7, day), cutoff_date=cutoff, partner_list=partners, username=str(i))
+
+    queue = [request(9, 1), request(3, 2, "P2, P9"), request(2, 2, "P1"), request(4, 3, " ,"), request(5, 3, "P2"),
+             request(6, 4, cutoff=APRIL), request(1, 5), request(7, 6, "P1,P1")]
+    requests = table(spark, "run_requests", queue)
+    final = periods.process_requests(spark, inputs, requests, store)
+    got = history.request_history(periods.served_rows(spark, store), requests)
+    ends = set(found(got, "request_id", "partner_code", "replaced_by"))
+    assert ends == {(9, "P1", 2), (9, "P2", 3), (9, None, 1), (2, "P1", 1), (3, "P2", 5), (5, "P2", 1),
+                    (6, "P1", None), (6, "P2", None), (6, None, None), (1, "P1", 7), (1, "P2", None), (1, None, None), (7, "P1", None)}
+    assert all((r["valid_to"] is None) == (r["replaced_by"] is None) and (r["valid_to"] is None or r["valid_to"] >= r["valid_from"])
+               for r in got.collect())
+    columns = ["pay_date", "channel", "partner_code", "ending_balance", "payment_bank_transfer"]
+    assert found(got.where("replaced_by IS NULL"), *columns) == found(final, *columns)
+
+
 def test_a_row_that_only_carries_a_balance_is_named(spark):
     inputs = history_inputs(spark)
     inputs = inputs.replace(partners=table(spark, "partners", [

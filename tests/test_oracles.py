@@ -64,6 +64,7 @@ ORACLES = {
     "partner_scope": audits_sql.PARTNER_SCOPE_SQL,
     "hold_active_periods": audits_sql.HOLD_ACTIVE_PERIODS_SQL,
     "load_inputs": audits_sql.LOAD_INPUTS_SQL,
+    "live_income": audits_sql.LIVE_INCOME_SQL,
 }
 
 

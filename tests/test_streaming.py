@@ -11,12 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from settlekit.plans import jobs
-from settlekit.sources.inputs import read_table
+from settlekit.plans.audits_sql import LIVE_INCOME_SQL
+from settlekit.sources.inputs import load_inputs, read_table
 from settlekit.streaming.adjustment_lines import run_adjustment_lines
 from settlekit.streaming.commission_totals import commission_totals, run_commission_totals
+from settlekit.streaming.live_income import run_live_income
 from settlekit.streaming.rerun_worklist import late_rows, run_rerun_worklist, worklist
 
-from tests.conftest import assert_same_rows
+from tests.conftest import M, assert_same_rows, duck, make_inputs, table
 
 
 def _split(spark, src_dir, name, out_dir, parts, suffixes):
@@ -85,3 +87,56 @@ def test_streams_read_tables_stored_as_folders_and_resume(spark, sf001):
 def test_a_missing_stream_table_is_an_error(spark):
     with pytest.raises(AnalysisException):
         jobs.commission_stream_totals(spark, tempfile.mkdtemp(prefix="stream-"))
+
+
+def _live(spark, feed, work, dimensions):
+    return run_live_income(spark, feed, dimensions, work, os.path.join(work, "ck"), files_per_batch=1)
+
+
+def test_live_income_follows_arrivals_stops_and_repeated_batches(spark, sf001):
+    feed, work = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    for name in ("bonus_results", "commissions", "adjustments"):
+        _split(spark, sf001, name, feed, 2, ["a", "b"])
+    held_back = os.path.join(work, "commissions_b.parquet")
+    os.rename(os.path.join(feed, "commissions_b.parquet"), held_back)
+    dimensions = load_inputs(spark, sf001)
+    before = _live(spark, feed, work, dimensions).toPandas()
+    os.rename(held_back, os.path.join(feed, "commissions_b.parquet"))  # arrives after a stop
+    _live(spark, feed, work, dimensions)
+    # Without the record of its end, the last batch is taken for interrupted and runs again.
+    commits = os.path.join(work, "ck", "state", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    got = _live(spark, feed, work, dimensions).toPandas()
+    expected = duck(sf001).sql(LIVE_INCOME_SQL).df()
+    assert_same_rows(got, expected)
+    assert before["income"].sum() != got["income"].sum()
+
+
+def test_live_income_counts_lines_by_the_rules(spark):
+    feed, work = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    day, arrived = dt.date(2024, 6, 30), dt.datetime(2024, 6, 1)
+    dimensions = make_inputs(
+        spark,
+        schemes=[dict(code="S1", cnb_type=2, partner_code="P1", channel="C", bonus_type="B1")],
+        scheme_calendar=[dict(cnb_code="S1", partner_code="P1", channel="C", cutoff_date=day)],
+        gl_mapping=[dict(type=t, channel="C", type_group=g, tax_nontax="Taxable") for t, g in
+                    (("B1", "COMMISSION"), ("FY_COM", "COMMISSION"), ("A1", "OTHER_INCOME"))])
+    item = dict(id=7, partner_code="P1", channel="C", pay_date=day, cutoff_date=day, component_year=1, com_amount=M(10), created_date=arrived)
+    bonus = dict(result_code="S1", partner_code="P1", channel="C", calculate_date=day, cutoff_date=day, result_value="2.5", created_date=arrived)
+    entry = dict(partner_code="P2", channel="C", cutoff_date=day, type_code="A1", created_date=arrived)
+    facts = dict(
+        commissions=[item, item, {**item, "id": 8, "partner_code": "P2"}],  # a copy, and a partner without a scheme
+        bonus_results=[bonus, bonus, {**bonus, "result_value": "none"}],
+        adjustments=[{**entry, "id": 1}, {**entry, "id": 2, "agent_code": "A", "amount": M(5)}, {**entry, "id": 3, "type_group": "WON", "amount": M(9)}])
+    for name, rows in facts.items():
+        table(spark, name, rows).write.parquet(os.path.join(feed, f"{name}.parquet"))
+    _live(spark, feed, work, dimensions)
+    table(spark, "commissions", [item]).write.mode("append").parquet(os.path.join(feed, "commissions.parquet"))  # a late copy
+    got = {(r["partner_code"], r["income"]) for r in _live(spark, feed, work, dimensions).collect()}
+    assert got == {("P1", M("16.00")), ("P2", M("0.00"))}
+    twice = dimensions.replace(gl_mapping=dimensions.gl_mapping.union(dimensions.gl_mapping.where("type = 'A1'").withColumn("tax_nontax", F.lit("x"))))
+    with pytest.raises(Exception, match="mapped more than once: A1"):
+        _live(spark, feed, tempfile.mkdtemp(prefix="stream-"), twice)
