@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,20 @@ def assert_unique_lookups(lines: DataFrame, partners: DataFrame, gl_mapping: Dat
         if m:
             detail.append(f"mapping key ({m[0]['type']!r}, {m[0]['channel']!r}) has {m[0]['copies']} rows")
         raise DuplicateLookupKey("ambiguous lookup: " + "; ".join(detail))
+
+
+def counted_keys(dimension: DataFrame, keys: Sequence[str], copies: str) -> DataFrame:
+    """One row per key of a lookup table, with the number of its rows in ``copies``."""
+    others = [F.max(c).alias(c) for c in dimension.columns if c not in keys]
+    return dimension.groupBy(*keys).agg(*others, F.count(F.lit(1)).alias(copies))
+
+
+def looked_up_once(copies: str, line_kind: str, *key: str) -> Column:
+    """A filter for lines joined with :func:`counted_keys`: keeps every line, and fails on a repeated key.
+
+    As a filter it is evaluated whatever columns are read later.  It names the line's
+    kind, which only the lines have, so that it cannot move below the join, where keys
+    that no line looks up would fail too.
+    """
+    text = F.concat_ws(" ", F.lit("ambiguous lookup by a line of kind"), line_kind, F.lit("for"), *key)
+    return F.when(F.col(copies) > 1, F.raise_error(text).cast("boolean")).otherwise(F.lit(True))

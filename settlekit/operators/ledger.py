@@ -13,6 +13,7 @@ from settlekit.functions.buckets import TAXABLE
 from settlekit.functions.periods import in_periods
 from settlekit.functions.text import conform, sql_string
 from settlekit.functions.money import one_percent, fraction, money, whole
+from settlekit.operators.keys import counted_keys, looked_up_once
 from settlekit.operators.scope import in_scope, scope_filter
 from settlekit.schemas import LEDGER_SCHEMA, MONEY
 from settlekit.sources.inputs import distinct_items, payable_bonus_results
@@ -183,13 +184,14 @@ def assemble_ledger(parts: Sequence[DataFrame], run: Run) -> DataFrame:
 MAPPED_RATE = "mapped_tax_rate"
 
 
-def enrich_lines(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame) -> DataFrame:
+def enrich_lines(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame, check: bool = False) -> DataFrame:
     """Complete lines from the partner register and the (type, channel) mapping.
 
     Partner name, type group, group name, type name and tax flag are filled only
     where the line has none; ``type_desc`` and ``kpi_type`` are overwritten
     from the mapping (NULL without a match); ``contract_type`` is cleared.
-    The mapping's rate is carried along for :func:`line_tax`.
+    The mapping's rate is carried along for :func:`line_tax`.  With ``check``, reading
+    a line that looks up a repeated partner code or mapping key fails the job.
     """
     p = partners.select(F.col("code").alias("p_code"), F.col("name").alias("p_name"))
     m = gl_mapping.select(
@@ -198,9 +200,14 @@ def enrich_lines(lines: DataFrame, partners: DataFrame, gl_mapping: DataFrame) -
         F.col("type_group_name").alias("m_type_group_name"), F.col("tax_nontax").alias("m_tax_nontax"),
         F.col("tax_rate").alias("m_tax_rate"), F.col("kpi_type").alias("m_kpi_type"),
     )
+    if check:
+        p, m = counted_keys(p, ["p_code"], "p_rows"), counted_keys(m, ["m_type", "m_channel"], "m_rows")
     joined = lines.join(p, lines["partner_code"] == p["p_code"], "left").join(
         m, (lines["type_code"] == m["m_type"]) & (lines["channel"] == m["m_channel"]), "left"
     )
+    if check:
+        joined = joined.where(looked_up_once("p_rows", "data_type", "p_code")).where(
+            looked_up_once("m_rows", "data_type", "m_type", "m_channel"))
     filled = {
         "partner_name": F.col("p_name"),
         "type_group": F.coalesce("type_group", "m_type_group"),

@@ -20,7 +20,7 @@ from settlekit.operators.scope import parse_partner_list
 from settlekit.operators.scope import partner_scope as scope_rows
 from settlekit.plans import analytics, audits, balances, history, partners, periods, reports, restatement
 from settlekit.operators.keys import assert_unique_lookups
-from settlekit.plans.settle import Settlement, line_sets, settle_parts
+from settlekit.plans.settle import Settlement, line_sets, settle_parts, typed_ledger
 from settlekit.plans.settle import settle_period as store_period
 from settlekit.schemas import LEDGER_SCHEMA, SETTLEMENT_INPUTS, SUMMARY_SCHEMA, names
 from settlekit.sources.inputs import load_inputs as read_inputs
@@ -146,16 +146,11 @@ ENRICHED_COLUMNS = [
 def enrich_lines(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
     i = read_inputs(spark, input_dir)
     raw = L.assemble_ledger(line_sets(i, run).all(), run)
-    assert_unique_lookups(raw, i.partners, i.gl_mapping)
-    return L.enrich_lines(raw, i.partners, i.gl_mapping).select(*ENRICHED_COLUMNS)
+    return L.enrich_lines(raw, i.partners, i.gl_mapping, check=True).select(*ENRICHED_COLUMNS)
 
 
 def line_tax(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> DataFrame:
-    i = read_inputs(spark, input_dir)
-    raw = L.assemble_ledger(line_sets(i, run).all(), run)
-    assert_unique_lookups(raw, i.partners, i.gl_mapping)
-    taxed = L.line_tax(L.enrich_lines(raw, i.partners, i.gl_mapping))
-    return taxed.select(
+    return typed_ledger(read_inputs(spark, input_dir), run, check=True).select(
         "data_type", "ref_id", "partner_code", "channel", "type_code", "cutoff_date", "amount",
         "tax_nontax", "tax_rate", "tax_amount",
     )
@@ -165,11 +160,8 @@ def line_tax(spark: SparkSession, input_dir: str, run: Run = SETTLE_RUN) -> Data
 
 
 def checked_parts(inputs, run: Run, policy: Policy = AS_WRITTEN):
-    """The lazily settled cutoff, after failing on ambiguous lookups as a stored run would."""
-    parts = settle_parts(inputs, run, policy)
-    raw = L.assemble_ledger(line_sets(inputs, run, policy).all(), run)
-    assert_unique_lookups(raw, inputs.partners, inputs.gl_mapping)
-    return parts
+    """The lazily settled cutoff; reading it fails on ambiguous lookups as a stored run would."""
+    return settle_parts(inputs, run, policy, check=True)
 
 
 def previous_cutoff(spark: SparkSession, input_dir: str, cutoff: dt.date = CUTOFF) -> DataFrame:

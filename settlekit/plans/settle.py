@@ -58,10 +58,12 @@ def line_sets(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN) -> LineSets
     return LineSets(bonus, commission, adhoc, holds, releases)
 
 
-def typed_ledger(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN) -> DataFrame:
-    """Assembled, enriched and taxed lines of the cutoff (no payout-hold lines)."""
+def typed_ledger(inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, check: bool = False) -> DataFrame:
+    """Assembled, enriched and taxed lines of the cutoff (no payout-hold lines).
+
+    With ``check``, ambiguous lookups fail the job that reads them."""
     raw = assemble_ledger(line_sets(inputs, run, policy).all(), run)
-    return line_tax(enrich_lines(raw, inputs.partners, inputs.gl_mapping))
+    return line_tax(enrich_lines(raw, inputs.partners, inputs.gl_mapping, check))
 
 
 @dataclass(frozen=True)
@@ -121,10 +123,10 @@ class SettlementParts:
 
 
 def settle_parts(
-    inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, history: DataFrame | None = None
+    inputs: Inputs, run: Run, policy: Policy = AS_WRITTEN, history: DataFrame | None = None, check: bool = False
 ) -> SettlementParts:
     history = inputs.prior_summaries if history is None else history
-    typed = typed_ledger(inputs, run, policy)
+    typed = typed_ledger(inputs, run, policy, check)
     closed = _closed_summary(typed, inputs, run, policy, history)
     extra = payout_lines(closed, inputs, run) if policy.partner_holds else None
     ledger = typed if extra is None else typed.unionByName(extra)

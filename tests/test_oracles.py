@@ -84,7 +84,7 @@ ODD_SAFE = sorted(
     if n not in {
         "adhoc_lines", "assemble_ledger", "bank_transfer_list", "bucket_lines", "channel_payout_report", "closing_balance",
         "dormant_partner_balances", "enrich_lines", "ledger_summary_reconciliation", "line_tax",
-        "missing_partner_lookup", "partners_in_debt", "payout_and_debt", "period_summary",
+        "live_income", "missing_partner_lookup", "partners_in_debt", "payout_and_debt", "period_summary",
         "positive_deduction_audit", "settle_period", "settle_period_corrected", "settle_period_corrected_ledger",
         "settle_period_ledger", "tax_by_type_group", "top_partner_payouts", "unmapped_type_lines",
     }
@@ -107,3 +107,9 @@ def test_settlement_fails_on_ambiguous_lookups_and_writes_nothing(spark, data_ro
     with pytest.raises(DuplicateLookupKey):
         settle_period(spark, load_inputs(spark, f"{data_root}/odd"), jobs.SETTLE_RUN, store)
     assert store.ledger.read().count() == 0 and store.summary.read().count() == 0
+
+
+@pytest.mark.parametrize("name", ["enrich_lines", "line_tax", "bucket_lines", "closing_balance", "bank_transfer_list"])
+def test_reading_an_ambiguous_lookup_fails_whatever_columns_are_used(spark, data_root, name):
+    with pytest.raises(Exception, match="ambiguous lookup"):
+        getattr(jobs, name)(spark, f"{data_root}/odd").count()
