@@ -178,3 +178,11 @@ def test_changed_input_files_are_noticed(spark, tmp_path):
     assert input_version(spark, str(tmp_path)) == before
     spark.range(5).write.mode("append").parquet(f"{tmp_path}/commissions.parquet")
     assert input_version(spark, str(tmp_path)) != before
+
+
+def test_lines_of_a_period_lie_in_one_file(spark):
+    store = _store(spark, "files")
+    scattered = history_inputs(spark)
+    scattered = scattered.replace(adjustments=scattered.adjustments.repartition(6, "id"))
+    settle_periods(spark, scattered, [Run(c, "u", TS) for c in CUTS[:2]], store, CORRECTED)
+    assert len(spark.read.parquet(f"{store.root}/lines").inputFiles()) == 2
