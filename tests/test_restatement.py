@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from settlekit.config import CORRECTED, Run
 from settlekit.operators.summary import CHANNEL_KEY
 from settlekit.plans import balances
-from settlekit.plans.periods import settle_periods
+from settlekit.plans.periods import restate, settle_periods
 from settlekit.plans.restatement import repair, restate_at_once
 from settlekit.schemas import SUMMARY_SCHEMA, names
 from settlekit.sources.store import SettlementStore, new_work_dir
@@ -118,3 +118,23 @@ def test_a_period_added_before_others_reopens_them(spark, inputs):
     fresh = settle_periods(spark, inputs, [Run(c, "u", TS) for c in CUTS[:2]], store(spark), CORRECTED)
     assert_same_rows(added.summary.read().toPandas(), fresh.toPandas())
     assert added.completed() == CUTS[:2] and fresh.groupBy(*CHANNEL_KEY).count().where("count > 1").isEmpty()
+
+
+def test_restatement_settles_open_periods_together_and_goes_on_after_a_stop(spark, inputs, monkeypatch):
+    folded, stopped = store(spark), store(spark)
+    one_by_one = settle_periods(spark, inputs, [Run(c, "u", TS) for c in CUTS], folded, CORRECTED).toPandas()
+
+    def stop(cutoff):
+        if cutoff == CUTS[1]:
+            raise InterruptedError(cutoff)
+
+    # No run per period: the work of planning and starting jobs must not grow with each one.
+    monkeypatch.delattr("settlekit.plans.periods.publish_period")
+    with pytest.raises(InterruptedError):
+        restate(spark, inputs, CUTS[0], CUTS[-1], "u", TS, CORRECTED, stopped, on_period=stop)
+    assert stopped.completed() == CUTS[:2]
+    done = []
+    resumed = restate(spark, inputs, CUTS[0], CUTS[-1], "u", TS, CORRECTED, stopped, on_period=done.append)
+    assert done == CUTS[2:]
+    assert_same_rows(resumed.toPandas(), one_by_one)
+    assert_same_rows(stopped.ledger.read().toPandas(), folded.ledger.read().toPandas())
