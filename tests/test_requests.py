@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
+from settlekit.operators.summary import named_sums
 from settlekit.plans.periods import process_requests, served_rows, settle_next
+from settlekit.plans.request_queue import chained_openings
+from settlekit.schemas import BUCKETS
 from settlekit.sources.store import SettlementStore, new_work_dir
 
-from tests.conftest import M, assert_same_rows, make_inputs, table
+from tests.conftest import D, M, assert_same_rows, make_inputs, table
 from tests.test_restatement import CUTS, tables
 
 
@@ -43,3 +48,28 @@ def test_requests_served_together_equal_one_after_the_other(spark, monkeypatch):
     assert_same_rows(together.summary.read().toPandas(), one_by_one.summary.read().toPandas())
     assert_same_rows(together.ledger.read().toPandas(), one_by_one.ledger.read().toPandas())
     assert served_rows(spark, together).select("request_id").distinct().count() == 7
+
+
+def test_openings_of_a_long_chain_of_runs_equal_those_of_one_run_after_the_other(spark):
+    dates = [D(f"2023-{m:02d}-28") for m in range(8, 13)] + [D(f"2024-{m:02d}-28") for m in range(1, 6)]
+    incomes = [[40, -90], [200], [-500, -20, 5], [70], [900, 10], [-30], [15, 25], [-400], [60], [5]]
+    lines = [(d, c, f"{k}:P", M(v)) for k, (d, values) in enumerate(zip(dates, incomes)) for c, v in zip("ABC", values)]
+    bucketed = spark.createDataFrame(lines, "pay_date date, channel string, partner_code string, taxable_income_m decimal(20,2)").withColumns({
+        **{c: F.lit("n") for c in ("channel_name", "partner_name")},
+        **{c: F.lit(None).cast("decimal(20,2)") for c in BUCKETS}})
+    stored = spark.createDataFrame(
+        [(dates[0], "0:P", 2, M(300), M(250), M(50), M(100))],
+        "pay_date date, partner_code string, openings bigint, o_ending_balance decimal(20,2), o_payment_bank_transfer decimal(20,2), "
+        "o_hold_payment_y decimal(20,2), o_taxable_income_y decimal(20,2)")
+    parents = spark.createDataFrame([(f"{k}:P", f"{k - 1}:P") for k in range(1, len(dates))], "partner_code string, parent string")
+
+    expected, opening = [], (2, 300, 250, 50, 100)
+    for d, values in zip(dates, incomes):
+        times, ending, paid, held, year = opening
+        year = 0 if d.month == 1 else year
+        expected.append((d, times, ending, paid, held, year))
+        endings = [ending - paid + v * times for v in values]
+        opening = (len(values), max(endings), max(max(e - held, 0) for e in endings), held, max(year + v * times for v in values))
+
+    got = chained_openings(named_sums(bucketed), parents, stored, len(dates), lambda rows: rows.localCheckpoint())
+    assert sorted((r[0], *map(int, r[2:])) for r in got.collect()) == expected
