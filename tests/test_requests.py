@@ -50,6 +50,29 @@ def test_requests_served_together_equal_one_after_the_other(spark, monkeypatch):
     assert served_rows(spark, together).select("request_id").distinct().count() == 7
 
 
+def test_commission_items_are_summed_once_for_all_requests(spark):
+    made_up = tables()
+    made_up["gl_mapping"] += [dict(type=t, channel="A", type_group="COMMISSION", tax_nontax="Taxable", tax_rate=M(5)) for t in ("COM", "SG_COM")]
+    day = CUTS[2]
+    inputs = make_inputs(
+        spark, **made_up, schemes=[dict(code="S", channel="A", channel_name="N", partner_code="P0", bonus_type="COM", cnb_type=2)],
+        scheme_calendar=[dict(cnb_code="S", partner_code="P0", channel="A", cutoff_date=day, result_type="r")],
+        commissions=[dict(id=n, partner_code="P0", channel="A", cutoff_date=day, pay_date=day, frequency="00", com_amount=M(10)) for n in range(20)])
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(20,2)")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    items = inputs.commissions.withColumn("com_amount", counted("com_amount"))
+    store = SettlementStore(spark, new_work_dir(spark, "requests"))
+    queue = [dict(request_id=1, requested_at=dt.datetime(2024, 3, 1), cutoff_date=day, partner_list=None, username="u")]
+    process_requests(spark, inputs.replace(commissions=items), table(spark, "run_requests", queue), store)
+    assert store.ledger.read().where("type_code = 'SG_COM' AND data_type = 'SYSTEM'").agg(F.sum("amount")).first()[0] == 200
+    assert read.value == 20
+
+
 def test_openings_of_a_long_chain_of_runs_equal_those_of_one_run_after_the_other(spark):
     dates = [D(f"2023-{m:02d}-28") for m in range(8, 13)] + [D(f"2024-{m:02d}-28") for m in range(1, 6)]
     incomes = [[40, -90], [200], [-500, -20, 5], [70], [900, 10], [-30], [15, 25], [-400], [60], [5]]
