@@ -74,6 +74,21 @@ def test_settling_at_once_equals_one_period_after_the_other(spark, inputs):
     assert_same_rows(at_once.ledger.toPandas(), folded.ledger.read().toPandas())
 
 
+def test_lines_of_a_history_are_written_once(spark, inputs, monkeypatch):
+    stage, staged = SettlementStore.stage, Counter()
+
+    def counted(self, rows, schema):
+        path, copy = stage(self, rows, schema)
+        if "data_type" in copy.columns:
+            staged.update(r.data_type for r in copy.collect())
+        return path, copy
+
+    monkeypatch.setattr(SettlementStore, "stage", counted)
+    ledger = restate_at_once(spark, inputs, CUTS[:2], "u", TS, store(spark)).ledger
+    assert {"ADHOC", "HOLD_PARTNER"} <= {r.data_type for r in ledger.collect()}
+    assert "ADHOC" not in staged
+
+
 def test_a_repair_equals_a_fresh_restatement_and_keeps_what_did_not_change(spark, inputs, settled):
     # Two entries arrive late, and the second cutoff was forgotten.
     before = inputs.replace(adjustments=inputs.adjustments.where(~F.col("id").isin(3, 17)))
