@@ -1,10 +1,9 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers say which characters each token covers.  Those spans give the byte
-where a token ends, except inside a character that several tokens share; there the
-tokens' own decoded bytes are counted on from the last sure end.  Wherever a token
-of each side ends at the same byte, a group ends, and the tokens of one group are
-linked.  How many documents link two token ids tells which ids stand for the same
+The decoded bytes of the tokens, one after the other, are the text itself, so their
+lengths add up to the byte at which each token ends, also inside a character that
+several tokens share.  Wherever a token of each side ends at the same byte, a group
+ends, and the tokens of one group are linked.  How many documents link two token ids tells which ids stand for the same
 piece of text.
 """
 
@@ -14,7 +13,6 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -76,18 +74,15 @@ class Aligner:
     def align(self, texts: list[str]) -> Iterator[Alignment | None]:
         """The alignment of each text; None where a tokenizer does not keep every byte."""
         spaced = [f" {t}" for t in texts]
-        ours = self.a.encode_batch(spaced, add_special_tokens=False)
-        theirs = self.b.encode(texts, return_type="offset_mapping", num_threads=1)
-        for text, a, b in zip(spaced, ours, theirs):
-            a_ids, b_ids, raw = a.ids, b["ids"], text.encode()
+        ours = self.a.encode_batch_fast(spaced, add_special_tokens=False)  # no spans, which take long and are not read
+        theirs = self.b.encode(texts, num_threads=1)
+        for text, a, b_ids in zip(spaced, ours, theirs):
+            a_ids, raw = a.ids, text.encode()
             if b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids)) != raw:
                 yield None
                 continue
             a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-            starts = None if len(raw) == len(text) else _char_starts(text)
-            a_ends = _token_ends(a.offsets, 0, self.a_sizes[a_ids], starts)
-            # The second tokenizer adds the blank itself, so its spans lie one character further on.
-            b_ends = _token_ends(b["offsets"], 1, self.b_sizes[b_ids], starts)
+            a_ends, b_ends = np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids])
             ended = np.zeros(len(raw) + 1, dtype=bool)
             ended[b_ends] = True
             ends = a_ends[ended[a_ends]]
@@ -99,29 +94,6 @@ def load_aligner(byte_level_path: str, pieces_path: str) -> Aligner:
     return Aligner(byte_level_path, pieces_path)
 
 
-def _char_starts(text: str) -> np.ndarray:
-    """The byte at which each character starts, and the length of the whole."""
-    points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
-    return np.concatenate(([0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF).astype(np.int64) + (points > 0xFFFF))))
-
-
-def _token_ends(spans: list[tuple[int, int]], shift: int, sizes: np.ndarray, starts: np.ndarray | None) -> np.ndarray:
-    """The byte at which each token ends.
-
-    With single-byte characters only the spans say it all.  Otherwise a token whose
-    span is not as long as its bytes shares a character with its neighbours.
-    """
-    last = np.fromiter(map(itemgetter(1), spans), dtype=np.int64, count=len(spans)) + shift
-    if starts is None:
-        return last
-    first = np.fromiter(map(itemgetter(0), spans), dtype=np.int64, count=len(spans)) + shift
-    first[0] = 0
-    ends, counted = starts[last], np.cumsum(sizes)
-    sure = sizes == ends - starts[first]
-    known = np.maximum.accumulate(np.where(sure, np.arange(len(sizes)), -1))
-    return np.where(sure, ends, counted + np.where(known < 0, 0, ends[known] - counted[known]))
-
-
 def _alignments(batch: pd.DataFrame, aligner: Aligner) -> Iterator[tuple[object, Alignment | None]]:
     """Each row of a batch with the alignment of its ``text``; None for NULL and empty texts."""
     waiting, size = [], 0

@@ -59,6 +59,19 @@ def test_token_groups_and_links_equal_a_plain_count(documents):
     assert token_alignment.link_counts(documents(texts).limit(0), *paths).count() == 0
 
 
+def test_token_ids_alone_are_enough_to_align(monkeypatch):
+    aligner = token_alignment.Aligner(*vocabularies())
+    pieces = aligner.b
+
+    class OnlyIds:
+        def encode(self, texts, num_threads):
+            return pieces.encode(texts, num_threads=num_threads)
+
+    monkeypatch.setattr(aligner, "b", OnlyIds())
+    texts = ["漢字 é", "a river"]
+    assert [found.ends.tolist() for found in aligner.align(texts)] == [[end for end, _, _ in plain_groups(t, token_alignment.load_aligner(*vocabularies()))] for t in texts]
+
+
 def test_links_of_wide_groups_are_counted_by_distinct_ids(monkeypatch):
     rng = np.random.default_rng(2)
     a, b = rng.integers(0, 9, 300), rng.integers(0, 9, 200)
