@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.config import CORRECTED, Run
-from settlekit.operators.summary import CHANNEL_KEY
+from settlekit.operators.summary import CHANNEL_KEY, bucket_lines, channel_sums
 from settlekit.plans import balances
 from settlekit.plans.periods import restate, settle_periods
 from settlekit.plans.restatement import repair, restate_at_once
@@ -153,3 +153,9 @@ def test_restatement_settles_open_periods_together_and_goes_on_after_a_stop(spar
     assert done == CUTS[2:]
     assert_same_rows(resumed.toPandas(), one_by_one)
     assert_same_rows(stopped.ledger.read().toPandas(), folded.ledger.read().toPandas())
+
+
+def test_ledger_lines_are_added_up_without_sorting_them(settled):
+    plan = channel_sums(bucket_lines(settled.ledger))._jdf.queryExecution().executedPlan().toString()
+    first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
