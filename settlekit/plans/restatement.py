@@ -94,6 +94,16 @@ def balance_chains(sums: DataFrame, openings: DataFrame, periods: DataFrame) ->
     return named.where(F.col("opened") | F.col("has_lines").isNotNull())
 
 
+def by_partner(rows: DataFrame) -> DataFrame:
+    """Rows dealt by partner into as many partitions as the session shuffles into.
+
+    Balances are mostly zeros, which take little room while they are shuffled but not
+    when they are sorted.  Spark merges partitions by their size when shuffled, save
+    where their number is given; merged ones may be too large to sort in memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "partner_code")
+
+
 def carried_balances(chains: DataFrame, payout_lines: DataFrame) -> DataFrame:
     """What each opened row of ``chains`` carries over from the period before."""
     sign = F.when(F.col("data_type") == "HOLD_PARTNER", F.col("amount")).otherwise(-F.col("amount"))
@@ -103,7 +113,7 @@ def carried_balances(chains: DataFrame, payout_lines: DataFrame) -> DataFrame:
     def so_far(column: str, window=before):
         return z(F.sum(F.when(own, z(F.col(column)))).over(window))
 
-    rows = chains.join(moves, CHANNEL_KEY, "left").withColumn("year", F.year("pay_date"))
+    rows = by_partner(chains.join(moves, CHANNEL_KEY, "left")).withColumn("year", F.year("pay_date"))
     rows = rows.withColumns({
         "income_before": so_far("income"), "held_before": so_far("moved") + z(F.col("first_held")),
         "income_y": so_far("taxable_income_m", _before(*CHAIN, "year"))
@@ -144,7 +154,7 @@ def follow_balances(store: SettlementStore, typed: DataFrame, inputs: Inputs, ru
         return copy
 
     registered = registered_names(inputs.partners)
-    periods = partner_periods(inputs.cutoff_calendar, run)
+    periods = stage(partner_periods(inputs.cutoff_calendar, run))
     sums = stage(channel_sums(bucket_lines(typed)))
     chains = stage(balance_chains(sums, stored_openings(inputs.prior_summaries, periods), periods))
     # Payout holds only look at the period's own income, so they come before the balances.

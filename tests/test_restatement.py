@@ -13,7 +13,7 @@ from settlekit.config import CORRECTED, Run
 from settlekit.operators.summary import CHANNEL_KEY, bucket_lines, channel_sums
 from settlekit.plans import balances
 from settlekit.plans.periods import restate, settle_periods
-from settlekit.plans.restatement import repair, restate_at_once
+from settlekit.plans.restatement import balance_chains, carried_balances, partner_periods, repair, restate_at_once, stored_openings
 from settlekit.schemas import SUMMARY_SCHEMA, names
 from settlekit.sources.store import SettlementStore, new_work_dir
 
@@ -159,3 +159,11 @@ def test_ledger_lines_are_added_up_without_sorting_them(settled):
     plan = channel_sums(bucket_lines(settled.ledger))._jdf.queryExecution().executedPlan().toString()
     first = [line for line in plan.splitlines() if "Aggregate" in line][-1]
     assert "HashAggregate" in first
+
+
+def test_partitions_of_balances_are_not_merged(spark, inputs, settled):
+    periods = partner_periods(inputs.cutoff_calendar, Run(min(CUTS), "new", TS).for_cutoffs(CUTS))
+    sums = channel_sums(bucket_lines(settled.ledger))
+    chains = balance_chains(sums, stored_openings(inputs.prior_summaries, periods), periods)
+    carried = carried_balances(chains, settled.ledger.where("data_type IN ('HOLD_PARTNER', 'RELEASE_PARTNER')"))
+    assert carried.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
